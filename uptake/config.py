@@ -47,8 +47,10 @@ class Rules:
     excluded_products: tuple[str, ...] = ("Internal Tools", "Training Only")
     # Keywords that mark a priming partner as a programme partner.
     partner_keywords: tuple[str, ...] = ("GO",)
-    # The size group left out of implementer numerators in the snapshot.
-    implementer_excluded_size: str = "SE"
+    # The segment left out of implementer numerators in the snapshot.
+    implementer_excluded_segment: str = "Public Sector"
+    # Phases (beyond the customer list) that do not count as real deployments in the snapshot.
+    snapshot_extra_phases: tuple[str, ...] = ("Pilot",)
     # Migration-recipe phases counted by the recipe usage report.
     migration_recipe_phases: tuple[str, ...] = ("Phase 2", "Phase 3")
     # Deployment start lower bound of the partner report.

@@ -18,6 +18,7 @@ from .plans import builds as bld
 from .plans import catalogs as cat
 from .plans import deployments as dep
 from .plans import logs
+from .plans import penetration as pen
 from .plans import performance as perf
 from .sources import sinks
 from .sources.store import table_location
@@ -309,3 +310,46 @@ def migration_tool_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 def qualifying_tenants(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return act.qualifying_tenants(t.migrations, t.scopes, t.scope_inputs, t.tenants, t.deployments)
+
+
+# ---------------------------------------------------------------- penetration
+
+def _penetration_rows(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return pen.penetration_rows(t.tracker_events, t.compare_events, t.scopes, t.scope_inputs, t.migrations,
+                                t.builds, t.tenants, t.accounts, t.deployments, as_of)
+
+
+def penetration_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _penetration_rows(Tables(spark, source_dir))
+
+
+def snapshot_table(spark: SparkSession, source_dir: str) -> str:
+    """Location of the stored daily snapshots of one input dataset."""
+    return table_location(spark, source_dir, "penetration_snapshots")
+
+
+def store_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, computed_at=None,
+                   dry_run: bool = False) -> DataFrame:
+    """Compute one day's snapshot and replace that day in the stored table; raise if it is incomplete.
+
+    The day's partition is overwritten dynamically, so reruns are idempotent and
+    other days are untouched. With ``dry_run`` the snapshot is returned unstored.
+    """
+    from datetime import datetime
+
+    t = Tables(spark, source_dir)
+    stamp = computed_at or datetime.now().replace(microsecond=0)
+    day = pen.snapshot_day(_penetration_rows(t, as_of), as_of, stamp, _registry(spark, source_dir))
+    path = snapshot_table(spark, source_dir)
+    if not sinks.replace_snapshot(day, path, dry_run=dry_run):
+        return day
+    stored = spark.read.parquet(path)
+    check = pen.snapshot_validation(stored, as_of)
+    if not check.select("complete").first()[0]:
+        raise RuntimeError(f"snapshot of {as_of} is incomplete")
+    return stored.where(F.col("snapshot_date") == F.lit(ReportingWindow.of(as_of).as_of))
+
+
+def penetration_snapshot_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily six-segment snapshot as of the default day, stored idempotently and validated."""
+    return store_snapshot(spark, source_dir)

@@ -29,21 +29,27 @@ def excluded_scope(rules: Rules = DEFAULT_RULES):
 
 
 def deployment_cohorts(deployments: DataFrame, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
-                       standard_active_only: bool = False) -> DataFrame:
+                       snapshot: bool = False) -> DataFrame:
     """Deployments in the standard or the shifted window, with qualification and exclusion flags.
 
     Standard: non-initial or Launch Express deployments started in ``[M(6), cut]``.
     Shifted: other initial deployments started in ``[M(12), cut - 6 months]``,
     since initial projects take longer to show use. The two are disjoint, so one
-    scan with an OR of both serves them.
+    scan with an OR of both serves them. The daily snapshot uses its own bounds:
+    standard ``[M(6), d]`` and Active only, shifted ``[M(12), M(6)]``.
     """
     w = ReportingWindow.of(as_of)
     typ, phase = F.col("type"), F.col("phase")
     standard = (typ != F.lit(INITIAL)) | (phase == F.lit(LAUNCH_EXPRESS))
     shifted = (typ == F.lit(INITIAL)) & (phase != F.lit(LAUNCH_EXPRESS))
     status_ok = F.col("overall_status").isin(*ACTIVE_OR_COMPLETE)
-    in_std = F.coalesce(standard & _between("deployment_start_date", w.month(6), w.cut), F.lit(False))
-    in_shift = F.coalesce(shifted & _between("deployment_start_date", w.month(12), w.shifted_cut()), F.lit(False))
+    if snapshot:
+        std_bounds, shift_bounds = (w.month(6), w.as_of), (w.month(12), w.month(6))
+        standard = standard & (F.col("overall_status") == F.lit("Active"))
+    else:
+        std_bounds, shift_bounds = (w.month(6), w.cut), (w.month(12), w.shifted_cut())
+    in_std = F.coalesce(standard & _between("deployment_start_date", *std_bounds), F.lit(False))
+    in_shift = F.coalesce(shifted & _between("deployment_start_date", *shift_bounds), F.lit(False))
     windowed = deployments.where(status_ok & (in_std | in_shift))
     window = F.when(in_std, F.lit("standard")).otherwise(F.lit("shifted"))
     return windowed.select(
