@@ -32,3 +32,13 @@ CASES = {
 def test_catalog_report_matches_sql(spark, request, name, which):
     root = request.getfixturevalue(which)
     assert_matches(CASES[name](Tables(spark, root)), root, name)
+
+
+def test_load_request_share_matches_sql(spark, sf001, odd):
+    from uptake.plans import load_requests
+
+    for root in (sf001, odd):
+        t = Tables(spark, root)
+        df = load_requests.load_request_share(t.load_requests, catalogs.type_catalog(t.type_payloads),
+                                              catalogs.component_catalog(t.type_payloads))
+        assert_matches(df, root, "load_request_share")

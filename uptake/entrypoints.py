@@ -17,6 +17,9 @@ from .plans import activity as act
 from .plans import builds as bld
 from .plans import catalogs as cat
 from .plans import deployments as dep
+from .plans import fact as fct
+from .plans import load_requests as lrq
+from .plans import usage as usg
 from .plans import logs
 from .plans import penetration as pen
 from .plans import performance as perf
@@ -353,3 +356,102 @@ def store_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, co
 def penetration_snapshot_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily six-segment snapshot as of the default day, stored idempotently and validated."""
     return store_snapshot(spark, source_dir)
+
+
+# ----------------------------------------------------------------------- fact
+
+def _attributed(t: Tables) -> DataFrame:
+    return fct.attributed_events(t.tracker_events, t.compare_events, t.scopes, t.scope_inputs, t.migrations,
+                                 t.builds, t.tenants)
+
+
+def attributed_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _attributed(Tables(spark, source_dir))
+
+
+def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return fct.unified_fact(_attributed(t), t.accounts, t.tenants, t.deployments, _registry(spark, source_dir))
+
+
+def unified_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _fact(spark, source_dir)
+
+
+def usage_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fct.usage_trend(_fact(spark, source_dir))
+
+
+# --------------------------------------------------------- usage and requests
+
+def load_request_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return lrq.load_request_share(t.load_requests, cat.type_catalog(t.type_payloads),
+                                  cat.component_catalog(t.type_payloads))
+
+
+def load_request_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return lrq.load_request_usage(t.load_requests, t.tenants, t.accounts, t.deployments,
+                                  cat.type_catalog(t.type_payloads), cat.component_catalog(t.type_payloads),
+                                  _registry(spark, source_dir))
+
+
+def recipe_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return usg.recipe_usage(t.deployments, t.accounts, t.tenants, t.builds, _registry(spark, source_dir))
+
+
+def partner_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return usg.partner_usage(t.tracker_events, t.compare_events, t.scopes, t.scope_inputs, t.migrations,
+                             t.deployments, t.accounts, t.tenants, _registry(spark, source_dir))
+
+
+# ------------------------------------------------------ performance refresh
+
+def _stored_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = table_location(spark, source_dir, "performance")
+    if sinks.exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], "month date")
+
+
+def performance_incremental_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first month the next refresh rereads, and how many run rows that is."""
+    runs = Tables(spark, source_dir).runs
+    start = perf.incremental_start(_stored_performance(spark, source_dir))
+    months = perf.monthly_runs(runs, perf.retention_floor()).groupBy("month").agg(F.count(F.lit(1)).alias("_n"))
+    reread = months.join(start, F.col("month") >= F.col("start_month")).agg(F.sum("_n").alias("runs_to_read"))
+    return start.join(reread, how="left").select(
+        "latest_stored", "floor", "start_month",
+        F.coalesce(F.col("runs_to_read"), F.lit(0)).cast("bigint").alias("runs_to_read"))
+
+
+def performance_refresh(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Incrementally refresh the stored monthly performance table and keep 24 months.
+
+    Months from the start month on are recomputed (with module, composite flag
+    and per-unit statistics) and replace every stored month from there, present
+    in the new rows or not; months before the retention floor are dropped. The
+    new table is checkpointed in the shared folder before the old one is
+    replaced, so the overwrite never reads its own output. Nothing is written
+    when the reread yields no rows.
+    """
+    path = table_location(spark, source_dir, "performance")
+    stored = _stored_performance(spark, source_dir)
+    start = perf.incremental_start(stored, as_of).first()["start_month"]
+    floor = perf.retention_floor(as_of)
+    fresh = perf.refreshed_rows(Tables(spark, source_dir).runs, type_catalog_refresh(spark, source_dir),
+                                composite_catalog_refresh(spark, source_dir), start)
+    fresh = fresh.where(F.col("month") >= F.lit(floor))
+    if fresh.isEmpty():
+        return stored
+    table = fresh
+    if "implementation_type_name" in stored.columns:
+        kept = stored.where((F.col("month") < F.lit(start)) & (F.col("month") >= F.lit(floor)))
+        table = kept.select(*perf.STORED_COLUMNS).unionByName(fresh)
+    sinks.ensure_checkpoint_dir(spark)
+    table = table.checkpoint(eager=True)
+    sinks.overwrite_table(table, path, ["month"])
+    return spark.read.parquet(path).select(*perf.STORED_COLUMNS)

@@ -37,14 +37,23 @@ def tool_activity(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, sco
     """One row per tool, half-month period, user type, tenant and instance, with a migrated flag.
 
     Window ``[M(6), cut)`` on the day partition, and on event time for the tool
-    logs and scopes. Ad hoc scopes are windowed scopes with no windowed bridge
-    row. A change-tracker or tenant-compare instance is migrated when it feeds
-    (through a windowed bridge row) a pushed scope; an ad hoc scope when it is
-    itself pushed. With ``through_day`` the window ends at the as-of day instead
-    of the half-month cut (the daily snapshot's window).
+    logs and scopes; with ``through_day`` it ends at the as-of day instead (the
+    daily snapshot's window). See ``tool_activity_between``.
     """
     w = ReportingWindow.of(as_of)
-    lo, hi = w.month(6), (w.as_of if through_day else w.cut)
+    return tool_activity_between(tracker, compare, scopes, scope_inputs, migrations, w.month(6),
+                                 w.as_of if through_day else w.cut)
+
+
+def tool_activity_between(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, scope_inputs: DataFrame,
+                          migrations: DataFrame, lo, hi) -> DataFrame:
+    """Tool activity cells of ``[lo, hi)`` with a migrated flag.
+
+    Ad hoc scopes are windowed scopes with no windowed bridge row. A
+    change-tracker or tenant-compare instance is migrated when it feeds
+    (through a windowed bridge row) a pushed scope; an ad hoc scope when it is
+    itself pushed. Only customer and implementer use counts.
+    """
     users = F.col("user_type").isin(*USER_TYPES)
     bridge = scan_window(scope_inputs, lo, hi)
 
