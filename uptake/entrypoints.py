@@ -26,7 +26,8 @@ from .plans import performance as perf
 from .sources import sinks
 from .sources.store import table_location
 from .sources.schemas import SCHEMAS
-from .sources.tables import Tables
+from .sources.tables import Tables, table_path
+from .streaming import jobs as streams
 from .functions.periods import ReportingWindow
 from .config import DEFAULT_AS_OF
 
@@ -455,3 +456,30 @@ def performance_refresh(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     table = table.checkpoint(eager=True)
     sinks.overwrite_table(table, path, ["month"])
     return spark.read.parquet(path).select(*perf.STORED_COLUMNS)
+
+
+# ------------------------------------------------------------------ streaming
+
+def _stream_paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    return table_location(spark, source_dir, name), table_location(spark, source_dir, f"{name}_checkpoint")
+
+
+def stream_tool_usage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the streamed daily runs and instances up to date, then return them."""
+    out, ckpt = _stream_paths(spark, source_dir, "stream_tool_usage")
+    streams.run_tool_usage_counts(spark, table_path(source_dir, "tracker_events"), out, ckpt)
+    return streams.tool_usage_counts(spark, out)
+
+
+def stream_migration_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the streamed, deduplicated migration table up to date, then return it."""
+    out, ckpt = _stream_paths(spark, source_dir, "stream_migrations")
+    streams.run_migration_dedup(spark, table_path(source_dir, "migrations"), out, ckpt)
+    return streams.migration_dedup(spark, out)
+
+
+def stream_first_seen_tenants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the streamed first-seen tenant table up to date, then return it."""
+    out, ckpt = _stream_paths(spark, source_dir, "stream_first_seen")
+    streams.run_first_seen_tenants(spark, table_path(source_dir, "tracker_events"), out, ckpt)
+    return streams.first_seen_tenants(spark, out)
