@@ -289,9 +289,17 @@ def first_migration_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return act.first_migration_period(_activity(t), t.tenants)
 
 
+REGISTRY_PATH_CONF = "uptake.registry.path"
+
+
 def _registry(spark: SparkSession, source_dir: str) -> DataFrame | None:
-    path = table_location(spark, source_dir, "programme_registry")
-    return spark.read.parquet(path) if sinks.exists(spark, path) else None
+    """The programme registry named by the ``uptake.registry.path`` setting, if any.
+
+    Reports mark programme (GO) customers against it; without it the flag is
+    false for every account.
+    """
+    path = spark.conf.get(REGISTRY_PATH_CONF, None)
+    return spark.read.parquet(path) if path and sinks.exists(spark, path) else None
 
 
 def activity_overall(spark: SparkSession, source_dir: str) -> DataFrame:
