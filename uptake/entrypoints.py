@@ -335,6 +335,10 @@ def penetration_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return _penetration_rows(Tables(spark, source_dir))
 
 
+def penetration_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pen.penetration_measures(_penetration_rows(Tables(spark, source_dir)), _registry(spark, source_dir))
+
+
 def snapshot_table(spark: SparkSession, source_dir: str) -> str:
     """Location of the stored daily snapshots of one input dataset."""
     return table_location(spark, source_dir, "penetration_snapshots")

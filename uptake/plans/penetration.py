@@ -306,3 +306,74 @@ def coverage_summary(table: DataFrame, key: str, day: str) -> DataFrame:
     """Row count and first and last date per segment or source."""
     return table.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), F.min(day).alias("first_day"),
                                   F.max(day).alias("last_day"))
+
+
+# ------------------------------------------------------- row-level measures
+
+MEASURE_FLAGS = {
+    "customers": F.col("src") == F.lit("B"),
+    "initial_deployments": (F.col("src") == F.lit("C")) & (F.col("deployment_type") == F.lit(INITIAL)),
+    "phase_x_deployments": (F.col("src") == F.lit("C")) & (F.col("deployment_type") == F.lit(SUBSEQUENT)),
+    "initial_used": (F.col("src") == F.lit("A")) & (F.col("user_type") == F.lit("Implementer"))
+    & (F.col("deployment_type") == F.lit(INITIAL)),
+    "phase_x_used": (F.col("src") == F.lit("A")) & (F.col("user_type") == F.lit("Implementer"))
+    & (F.col("deployment_type") == F.lit(SUBSEQUENT)),
+    "customer_used": (F.col("src") == F.lit("A")) & (F.col("user_type") == F.lit("Customer")),
+}
+
+
+def penetration_measures(rows: DataFrame, registry: DataFrame | None = None,
+                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Distinct-account measures per market, tool group and tool, from the penetration rows.
+
+    Markets are tested per row (unlike the snapshot, where an account belongs
+    if any row matches); the programme registry market is ``GO``. Denominator
+    rows carry no tool and so count under every tool (they pass any tool
+    filter). Rows without an account are not counted. Each account is first
+    reduced to 0/1 flags per (market, tool scope), then summed, so no distinct
+    count is planned per measure.
+    """
+    if registry is None:
+        registry = rows.sparkSession.createDataFrame([], "account_id string")
+    r = mark_membership(rows.where(F.col("sf_account_id").isNotNull()), "sf_account_id", registry, "account_id",
+                        "_go")
+    phase = F.upper(F.coalesce(F.col("deployment_phase"), F.lit("")))
+    markets = F.array(*[F.struct(F.lit(name).alias("market"), cond.alias("_in")) for name, cond in (
+        ("All", F.lit(True)),
+        ("LE", F.col("enterprise_size_group") == F.lit("LE")),
+        ("ME", F.col("enterprise_size_group") == F.lit("ME")),
+        ("Launch/Express", phase.contains("LAUNCH") | phase.contains("EXPRESS")),
+        ("GO Partners", contains_any("deployment_partner", rules.partner_keywords)),
+        ("GO", F.coalesce(F.col("_go"), F.lit(False))),
+    )])
+    tools = [("All", "All"), ("CT_TC_AS", "All"), ("FR_MR", "All")] + \
+        [("CT_TC_AS", t) for t in ("Change Tracker", "Tenant Compare", "Adhoc Scope")] + \
+        [("FR_MR", t) for t in ("Foundation Recipe", "Migration Recipe")]
+    scope_cond = []
+    for group, tool in tools:
+        ok = F.col("tool_type").isNull()
+        if group == "All":
+            ok = F.lit(True)
+        elif tool == "All":
+            ok = ok | (F.col("tool_group") == F.lit(group))
+        else:
+            ok = ok | (F.col("tool_type") == F.lit(tool))
+        scope_cond.append(F.struct(F.lit(group).alias("tool_group_scope"), F.lit(tool).alias("tool_scope"),
+                                   ok.alias("_ok")))
+    expanded = r.select("*", F.inline(markets)).where("_in") \
+                .select("*", F.inline(F.array(*scope_cond))).where("_ok")
+    flags = entity_flags(expanded, ["market", "tool_group_scope", "tool_scope", "sf_account_id"],
+                         {**MEASURE_FLAGS,
+                          **{f"{k}_migrated": p & (F.col("customer_status") == F.lit("Migrated"))
+                             for k, p in MEASURE_FLAGS.items() if k.endswith("_used")}})
+    names = list(MEASURE_FLAGS) + [f"{k}_migrated" for k in MEASURE_FLAGS if k.endswith("_used")]
+    sums = flags.groupBy("market", "tool_group_scope", "tool_scope").agg(
+        *[F.sum(n).cast("bigint").alias(n) for n in names])
+    out = sums
+    for num, den in (("initial_used", "initial_deployments"), ("initial_used_migrated", "initial_deployments"),
+                     ("phase_x_used", "phase_x_deployments"), ("phase_x_used_migrated", "phase_x_deployments"),
+                     ("customer_used", "customers"), ("customer_used_migrated", "customers")):
+        out = out.withColumn(f"{num}_pct", safe_ratio(num, den, 100.0, 2))
+    for den in ("initial_deployments", "phase_x_deployments", "customers"):
+        out = out.withColumn(f"{den}_target", F.round(F.lit(rules.target_share) * F.col(den)).cast("bigint"))
+    return out
