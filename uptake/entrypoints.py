@@ -25,7 +25,6 @@ from .plans import penetration as pen
 from .plans import performance as perf
 from .sources import sinks
 from .sources.store import table_location
-from .sources.schemas import SCHEMAS
 from .sources.tables import Tables, table_path
 from .streaming import jobs as streams
 from .functions.periods import ReportingWindow
@@ -45,10 +44,8 @@ def tracker_events_validated(spark: SparkSession, source_dir: str) -> DataFrame:
     quarantine_path = table_location(spark, source_dir, "tracker_events_quarantine")
     sinks.overwrite_table(checked.where(F.col("reason").isNull()).drop("reason"), valid_path, ["wd_event_date"])
     sinks.overwrite_table(checked.where(F.col("reason").isNotNull()), quarantine_path)
-    valid = spark.read.schema(SCHEMAS["tracker_events"]).parquet(valid_path) \
-                 .withColumn("reason", F.lit(None).cast("string"))
-    rejected = spark.read.parquet(quarantine_path)
-    return valid.unionByName(rejected).select(*logs.TRACKER_COLUMNS, "reason")
+    # The stored copies hold exactly these rows; returning the plan avoids listing every day folder again.
+    return checked
 
 
 def tool_event_union(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -383,8 +380,15 @@ def attributed_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The unified fact over attributed events checkpointed once in the shared folder.
+
+    The fact reads the events twice (its account universe and the event rows),
+    so they are materialised rather than recomputed from the logs.
+    """
     t = Tables(spark, source_dir)
-    return fct.unified_fact(_attributed(t), t.accounts, t.tenants, t.deployments, _registry(spark, source_dir))
+    sinks.ensure_checkpoint_dir(spark)
+    events = _attributed(t).checkpoint(eager=True)
+    return fct.unified_fact(events, t.accounts, t.tenants, t.deployments, _registry(spark, source_dir))
 
 
 def unified_fact(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -205,25 +205,33 @@ def usage_trend(fact: DataFrame) -> DataFrame:
     for usage and adoption; the adoption rate is accounts with a migration over
     accounts with use.
     """
-    ev = fact.where(F.col("tool_category").isNotNull() & F.col("biweekly_period").isNotNull())
+    ev = fact.where(F.col("tool_category").isNotNull())
     tool = F.when(F.col("tool_category") == F.lit("Adhoc Scope"), F.lit("Change Tracker")) \
             .otherwise(F.col("tool_category"))
-    ev = ev.withColumn("tool", tool)
-    counts = ev.groupBy("tool", F.col("biweekly_period").alias("period")).agg(
-        F.count_distinct("tool_instance_id").alias("usage_volume"),
-        F.count_distinct("customer_sf_account_id").alias("adoption_volume"),
-        F.count_distinct(F.when(F.col("migration_id").isNotNull(), F.col("customer_sf_account_id")))
-         .alias("_migrating_accounts"))
-    migrations = ev.where(F.col("migration_id").isNotNull() & F.col("migration_biweekly_period").isNotNull()) \
-        .groupBy("tool", F.col("migration_biweekly_period").alias("period")) \
-        .agg(F.count_distinct("migration_id").alias("migration_volume"))
-    periods = ev.select(F.col("biweekly_period").alias("period")).distinct()
-    tools = ev.select("tool").distinct()
+    # One pass over the fact: each event row is seen once at its own period (use)
+    # and once at its migration's period (migration volume).
+    views = F.array(
+        F.struct(F.lit("use").alias("_view"), F.col("biweekly_period").alias("period")),
+        F.struct(F.lit("migration").alias("_view"), F.col("migration_biweekly_period").alias("period")))
+    ev = ev.select(tool.alias("tool"), "tool_instance_id", "customer_sf_account_id", "migration_id",
+                   F.inline(views)).where(F.col("period").isNotNull())
+    use = F.col("_view") == F.lit("use")
+    counts = ev.groupBy("tool", "period").agg(
+        F.count_distinct(F.when(use, F.col("tool_instance_id"))).alias("usage_volume"),
+        F.count_distinct(F.when(use, F.col("customer_sf_account_id"))).alias("adoption_volume"),
+        F.count_distinct(F.when(use & F.col("migration_id").isNotNull(), F.col("customer_sf_account_id")))
+         .alias("_migrating_accounts"),
+        F.count_distinct(F.when(~use & F.col("migration_id").isNotNull(), F.col("migration_id")))
+         .alias("migration_volume"))
+    # Observed periods and tools come from the small aggregate, not another pass over the fact.
+    observed = counts.where(F.col("usage_volume") > 0)
+    periods = observed.select("period").distinct()
+    tools = observed.select("tool").distinct()
     # Every observed period once per observed tool; the tool list is fixed, so an explode replaces a join.
     grid = periods.select("period", F.explode(F.array(*[F.lit(t) for t in
                           ("Change Tracker", "Tenant Compare", "Foundation Recipe", "Migration Recipe")]))
                           .alias("tool")).join(tools, "tool", "left_semi")
-    s = grid.join(counts, ["tool", "period"], "left").join(migrations, ["tool", "period"], "left")
+    s = grid.join(counts, ["tool", "period"], "left")
     s = s.select("tool", "period", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                      for c in ("usage_volume", "adoption_volume", "migration_volume",
                                                "_migrating_accounts")])

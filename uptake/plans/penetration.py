@@ -103,48 +103,64 @@ def penetration_rows(tracker: DataFrame, compare: DataFrame, scopes: DataFrame,
 
 # ------------------------------------------------------------------ snapshot
 
-def snapshot_metrics(rules: Rules = DEFAULT_RULES) -> list[tuple[str, Column]]:
-    """The 40 snapshot counts as (column name, row predicate), in stored column order."""
-    real = (~F.coalesce(F.col("deployment_phase"), F.lit("")).isin(*rules.snapshot_extra_phases, "No Deployment")
-            & (F.coalesce(F.col("deployment_product_area"), F.lit("")) != F.lit("No Deployment")))
-    src_a = F.col("src") == F.lit("A")
-    implementer = src_a & (F.col("user_type") == F.lit("Implementer")) & real \
-        & (F.coalesce(F.col("segment"), F.lit("")) != F.lit(rules.implementer_excluded_segment))
-    customer = src_a & (F.col("user_type") == F.lit("Customer"))
-    migrated = F.col("customer_status") == F.lit("Migrated")
-    initial = F.col("deployment_type") == F.lit(INITIAL)
-    subsequent = F.col("deployment_type") == F.lit(SUBSEQUENT)
+def snapshot_predicates(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """Atomic row tests of the snapshot, computed once per row as Boolean columns."""
+    phase = F.coalesce(F.col("deployment_phase"), F.lit(""))
+    return {
+        "_a": F.col("src") == F.lit("A"),
+        "_b": F.col("src") == F.lit("B"),
+        "_c": F.col("src") == F.lit("C"),
+        "_real": ~phase.isin(*rules.snapshot_extra_phases, "No Deployment")
+        & (F.coalesce(F.col("deployment_product_area"), F.lit("")) != F.lit("No Deployment")),
+        "_impl": F.coalesce(F.col("user_type") == F.lit("Implementer"), F.lit(False))
+        & (F.coalesce(F.col("segment"), F.lit("")) != F.lit(rules.implementer_excluded_segment)),
+        "_cust": F.coalesce(F.col("user_type") == F.lit("Customer"), F.lit(False)),
+        "_mig": F.coalesce(F.col("customer_status") == F.lit("Migrated"), F.lit(False)),
+        "_init": F.coalesce(F.col("deployment_type") == F.lit(INITIAL), F.lit(False)),
+        "_subs": F.coalesce(F.col("deployment_type") == F.lit(SUBSEQUENT), F.lit(False)),
+        "_ct_tc_as": F.coalesce(F.col("tool_group") == F.lit("CT_TC_AS"), F.lit(False)),
+        "_fr_mr": F.coalesce(F.col("tool_group") == F.lit("FR_MR"), F.lit(False)),
+        **{f"_t_{code.lower()}": F.coalesce(F.col("tool_type") == F.lit(name), F.lit(False))
+           for code, name in TOOL_NAMES.items()},
+        "seg_all": F.lit(True),
+        "seg_launch": F.upper(phase).contains("LAUNCH") | F.upper(phase).contains("EXPRESS"),
+        "seg_le": F.coalesce(F.col("enterprise_size_group") == F.lit("LE"), F.lit(False)),
+        "seg_me": F.coalesce(F.col("enterprise_size_group") == F.lit("ME"), F.lit(False)),
+        "seg_go_partner": contains_any("deployment_partner", rules.partner_keywords),
+    }
+
+
+def snapshot_metrics() -> list[tuple[str, Column]]:
+    """The 40 snapshot counts as (column name, row predicate over the atomic tests), in stored order."""
+    c = F.col
+    implementer = c("_a") & c("_impl") & c("_real")
+    customer = c("_a") & c("_cust")
     metrics: list[tuple[str, Column]] = [
-        ("active_customer_count", F.col("src") == F.lit("B")),
-        ("active_deployment_count_all", (F.col("src") == F.lit("C")) & real),
-        ("active_deployment_count_initial", (F.col("src") == F.lit("C")) & real & initial),
-        ("active_deployment_count_phase_x", (F.col("src") == F.lit("C")) & real & subsequent),
+        ("active_customer_count", c("_b")),
+        ("active_deployment_count_all", c("_c") & c("_real")),
+        ("active_deployment_count_initial", c("_c") & c("_real") & c("_init")),
+        ("active_deployment_count_phase_x", c("_c") & c("_real") & c("_subs")),
     ]
-    # (name fragment, tool filter, whether "used" counts exist, customer names)
+    # (name fragment, tool test, whether "used" counts exist, customer count names)
     families = [
         ("", F.lit(True), True, ("activity_customer_all", "activity_customer_all_migrated")),
-        ("ct_tc_", F.col("tool_group") == F.lit("CT_TC_AS"), True,
-         ("activity_customer_ct_tc", "activity_customer_ct_tc_migrated")),
-        ("fr_mr_", F.col("tool_group") == F.lit("FR_MR"), False, None),
-        ("ct_", F.col("tool_type") == F.lit("Change Tracker"), True,
-         ("activity_customer_ct", "activity_customer_ct_migrated")),
-        ("tc_", F.col("tool_type") == F.lit("Tenant Compare"), True,
-         ("activity_customer_tc", "activity_customer_tc_migrated")),
-        ("as_", F.col("tool_type") == F.lit("Adhoc Scope"), True,
-         ("activity_customer_as", "activity_customer_as_migrated")),
+        ("ct_tc_", c("_ct_tc_as"), True, ("activity_customer_ct_tc", "activity_customer_ct_tc_migrated")),
+        ("fr_mr_", c("_fr_mr"), False, None),
+        ("ct_", c("_t_ct"), True, ("activity_customer_ct", "activity_customer_ct_migrated")),
+        ("tc_", c("_t_tc"), True, ("activity_customer_tc", "activity_customer_tc_migrated")),
+        ("as_", c("_t_as"), True, ("activity_customer_as", "activity_customer_as_migrated")),
     ]
     for frag, tool, used, cust in families:
-        for stage, dep in (("initial", initial), ("phase_x", subsequent)):
+        for stage, dep in (("initial", c("_init")), ("phase_x", c("_subs"))):
             if used:
                 metrics.append((f"activity_{stage}_{frag}tool_usage", implementer & tool & dep))
-            metrics.append((f"activity_{stage}_{frag}migrated", implementer & tool & dep & migrated))
+            metrics.append((f"activity_{stage}_{frag}migrated", implementer & tool & dep & c("_mig")))
         if cust:
             metrics.append((cust[0], customer & tool))
-            metrics.append((cust[1], customer & tool & migrated))
-    for frag, name in (("fr_", "Foundation Recipe"), ("mr_", "Migration Recipe")):
-        tool = F.col("tool_type") == F.lit(name)
-        for stage, dep in (("initial", initial), ("phase_x", subsequent)):
-            metrics.append((f"activity_{stage}_{frag}migrated", implementer & tool & dep & migrated))
+            metrics.append((cust[1], customer & tool & c("_mig")))
+    for frag, tool in (("fr_", c("_t_fr")), ("mr_", c("_t_mr"))):
+        for stage, dep in (("initial", c("_init")), ("phase_x", c("_subs"))):
+            metrics.append((f"activity_{stage}_{frag}migrated", implementer & tool & dep & c("_mig")))
     return metrics
 
 
@@ -157,16 +173,11 @@ def penetration_snapshot(rows: DataFrame, registry: DataFrame | None = None,
     any of its rows matches.
     """
     kept = rows.where(~((F.col("src") == F.lit("C")) & (F.col("any_active_cust") == 1)))
-    metrics = snapshot_metrics(rules)
-    segment_preds = {
-        "seg_all": F.lit(True),
-        "seg_launch": F.upper(F.coalesce(F.col("deployment_phase"), F.lit(""))).contains("LAUNCH")
-        | F.upper(F.coalesce(F.col("deployment_phase"), F.lit(""))).contains("EXPRESS"),
-        "seg_le": F.col("enterprise_size_group") == F.lit("LE"),
-        "seg_me": F.col("enterprise_size_group") == F.lit("ME"),
-        "seg_go_partner": contains_any("deployment_partner", rules.partner_keywords),
-    }
-    flags = entity_flags(kept, "sf_account_id", {**segment_preds, **dict(metrics)})
+    atoms = snapshot_predicates(rules)
+    tests = kept.select("sf_account_id", *[p.alias(n) for n, p in atoms.items()])
+    metrics = snapshot_metrics()
+    segment_preds = {n: F.col(n) for n in atoms if n.startswith("seg_")}
+    flags = entity_flags(tests, "sf_account_id", {**segment_preds, **dict(metrics)})
     if registry is None:
         registry = rows.sparkSession.createDataFrame([], "account_id string")
     flags = mark_membership(flags, "sf_account_id", registry, "account_id", "_go") \
@@ -310,16 +321,18 @@ def coverage_summary(table: DataFrame, key: str, day: str) -> DataFrame:
 
 # ------------------------------------------------------- row-level measures
 
-MEASURE_FLAGS = {
-    "customers": F.col("src") == F.lit("B"),
-    "initial_deployments": (F.col("src") == F.lit("C")) & (F.col("deployment_type") == F.lit(INITIAL)),
-    "phase_x_deployments": (F.col("src") == F.lit("C")) & (F.col("deployment_type") == F.lit(SUBSEQUENT)),
-    "initial_used": (F.col("src") == F.lit("A")) & (F.col("user_type") == F.lit("Implementer"))
-    & (F.col("deployment_type") == F.lit(INITIAL)),
-    "phase_x_used": (F.col("src") == F.lit("A")) & (F.col("user_type") == F.lit("Implementer"))
-    & (F.col("deployment_type") == F.lit(SUBSEQUENT)),
-    "customer_used": (F.col("src") == F.lit("A")) & (F.col("user_type") == F.lit("Customer")),
-}
+def measure_flags() -> dict[str, Column]:
+    """Row tests of the row-level measures."""
+    return {
+        "customers": F.col("src") == F.lit("B"),
+        "initial_deployments": (F.col("src") == F.lit("C")) & (F.col("deployment_type") == F.lit(INITIAL)),
+        "phase_x_deployments": (F.col("src") == F.lit("C")) & (F.col("deployment_type") == F.lit(SUBSEQUENT)),
+        "initial_used": (F.col("src") == F.lit("A")) & (F.col("user_type") == F.lit("Implementer"))
+        & (F.col("deployment_type") == F.lit(INITIAL)),
+        "phase_x_used": (F.col("src") == F.lit("A")) & (F.col("user_type") == F.lit("Implementer"))
+        & (F.col("deployment_type") == F.lit(SUBSEQUENT)),
+        "customer_used": (F.col("src") == F.lit("A")) & (F.col("user_type") == F.lit("Customer")),
+    }
 
 
 def penetration_measures(rows: DataFrame, registry: DataFrame | None = None,
@@ -362,11 +375,12 @@ def penetration_measures(rows: DataFrame, registry: DataFrame | None = None,
                                    ok.alias("_ok")))
     expanded = r.select("*", F.inline(markets)).where("_in") \
                 .select("*", F.inline(F.array(*scope_cond))).where("_ok")
+    base_flags = measure_flags()
     flags = entity_flags(expanded, ["market", "tool_group_scope", "tool_scope", "sf_account_id"],
-                         {**MEASURE_FLAGS,
+                         {**base_flags,
                           **{f"{k}_migrated": p & (F.col("customer_status") == F.lit("Migrated"))
-                             for k, p in MEASURE_FLAGS.items() if k.endswith("_used")}})
-    names = list(MEASURE_FLAGS) + [f"{k}_migrated" for k in MEASURE_FLAGS if k.endswith("_used")]
+                             for k, p in base_flags.items() if k.endswith("_used")}})
+    names = list(base_flags) + [f"{k}_migrated" for k in base_flags if k.endswith("_used")]
     sums = flags.groupBy("market", "tool_group_scope", "tool_scope").agg(
         *[F.sum(n).cast("bigint").alias(n) for n in names])
     out = sums

@@ -47,9 +47,18 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Cluster rows by the partition columns so each output partition gets few files.
+
+    A rebalance (not a plain repartition) lets adaptive execution split a hot
+    partition value across several tasks instead of writing it in one.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a whole table (a lookup) with ``df``."""
-    w = df.write.mode("overwrite")
+    w = _clustered(df, partition_by).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -57,7 +66,7 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; others stay as they are."""
-    (df.repartition(*partition_by).write.mode("overwrite")
+    (_clustered(df, partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
@@ -73,7 +82,7 @@ def replace_snapshot(df: DataFrame, path: str, day_col: str = "snapshot_date", d
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    w = df.write.mode("append")
+    w = _clustered(df, partition_by).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
