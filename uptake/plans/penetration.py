@@ -321,6 +321,12 @@ def coverage_summary(table: DataFrame, key: str, day: str) -> DataFrame:
 
 # ------------------------------------------------------- row-level measures
 
+# (tool group, tool) scopes of the row-level measures; "All" means no tool filter at that level.
+MEASURE_SCOPES = [("All", "All"), ("CT_TC_AS", "All"), ("FR_MR", "All"),
+                  ("CT_TC_AS", "Change Tracker"), ("CT_TC_AS", "Tenant Compare"), ("CT_TC_AS", "Adhoc Scope"),
+                  ("FR_MR", "Foundation Recipe"), ("FR_MR", "Migration Recipe")]
+
+
 def measure_flags() -> dict[str, Column]:
     """Row tests of the row-level measures."""
     return {
@@ -342,9 +348,14 @@ def penetration_measures(rows: DataFrame, registry: DataFrame | None = None,
     Markets are tested per row (unlike the snapshot, where an account belongs
     if any row matches); the programme registry market is ``GO``. Denominator
     rows carry no tool and so count under every tool (they pass any tool
-    filter). Rows without an account are not counted. Each account is first
-    reduced to 0/1 flags per (market, tool scope), then summed, so no distinct
-    count is planned per measure.
+    filter). Rows without an account are not counted. A (market, tool scope)
+    group is reported when at least one row falls in it.
+
+    Rows are expanded by the markets they match only; each (market, account)
+    is then reduced to 0/1 flags per tool scope and measure in one
+    aggregation, summed per market, and the tool scopes are unpacked at the
+    end from that handful of rows. So the shuffle carries at most one row per
+    market and account, and no distinct count is planned per measure.
     """
     if registry is None:
         registry = rows.sparkSession.createDataFrame([], "account_id string")
@@ -359,11 +370,8 @@ def penetration_measures(rows: DataFrame, registry: DataFrame | None = None,
         ("GO Partners", contains_any("deployment_partner", rules.partner_keywords)),
         ("GO", F.coalesce(F.col("_go"), F.lit(False))),
     )])
-    tools = [("All", "All"), ("CT_TC_AS", "All"), ("FR_MR", "All")] + \
-        [("CT_TC_AS", t) for t in ("Change Tracker", "Tenant Compare", "Adhoc Scope")] + \
-        [("FR_MR", t) for t in ("Foundation Recipe", "Migration Recipe")]
-    scope_cond = []
-    for group, tool in tools:
+    scopes = []
+    for group, tool in MEASURE_SCOPES:
         ok = F.col("tool_type").isNull()
         if group == "All":
             ok = F.lit(True)
@@ -371,19 +379,25 @@ def penetration_measures(rows: DataFrame, registry: DataFrame | None = None,
             ok = ok | (F.col("tool_group") == F.lit(group))
         else:
             ok = ok | (F.col("tool_type") == F.lit(tool))
-        scope_cond.append(F.struct(F.lit(group).alias("tool_group_scope"), F.lit(tool).alias("tool_scope"),
-                                   ok.alias("_ok")))
-    expanded = r.select("*", F.inline(markets)).where("_in") \
-                .select("*", F.inline(F.array(*scope_cond))).where("_ok")
+        scopes.append((group, tool, F.coalesce(ok, F.lit(False))))
     base_flags = measure_flags()
-    flags = entity_flags(expanded, ["market", "tool_group_scope", "tool_scope", "sf_account_id"],
-                         {**base_flags,
-                          **{f"{k}_migrated": p & (F.col("customer_status") == F.lit("Migrated"))
-                             for k, p in base_flags.items() if k.endswith("_used")}})
-    names = list(base_flags) + [f"{k}_migrated" for k in base_flags if k.endswith("_used")]
-    sums = flags.groupBy("market", "tool_group_scope", "tool_scope").agg(
-        *[F.sum(n).cast("bigint").alias(n) for n in names])
-    out = sums
+    measures = {**base_flags, **{f"{k}_migrated": p & (F.col("customer_status") == F.lit("Migrated"))
+                                 for k, p in base_flags.items() if k.endswith("_used")}}
+    names = list(measures)
+    expanded = r.select("*", F.inline(markets)).where("_in")
+    # Per (market, account): does any row fall in scope i, and does any such row pass measure k?
+    flags = expanded.groupBy("market", "sf_account_id").agg(*[
+        F.max(F.when(ok & F.coalesce(p, F.lit(False)), F.lit(1)).otherwise(F.lit(0))).alias(f"_s{i}_{k}")
+        for i, (_, _, ok) in enumerate(scopes)
+        for k, p in [("present", F.lit(True)), *measures.items()]])
+    sums = flags.groupBy("market").agg(*[F.sum(c).alias(c) for c in flags.columns
+                                         if c not in ("market", "sf_account_id")])
+    per_scope = F.array(*[
+        F.struct(F.lit(group).alias("tool_group_scope"), F.lit(tool).alias("tool_scope"),
+                 F.col(f"_s{i}_present").alias("_present"),
+                 *[F.col(f"_s{i}_{k}").cast("bigint").alias(k) for k in names])
+        for i, (group, tool, _) in enumerate(scopes)])
+    out = sums.select("market", F.inline(per_scope)).where(F.col("_present") > 0).drop("_present")
     for num, den in (("initial_used", "initial_deployments"), ("initial_used_migrated", "initial_deployments"),
                      ("phase_x_used", "phase_x_deployments"), ("phase_x_used_migrated", "phase_x_deployments"),
                      ("customer_used", "customers"), ("customer_used_migrated", "customers")):
