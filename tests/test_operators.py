@@ -92,3 +92,14 @@ def test_global_sequence_is_dense_and_ordered(spark):
     assert [r["seq"] for r in got] == list(range(1, len(rows) + 1))
     keys = [(r["t"] is None, r["t"] or 0, r["c"] is None, r["c"] or "") for r in got]
     assert keys == sorted(keys)
+
+
+def test_global_sequence_with_a_hot_group_of_identical_rows(spark):
+    # Half of the rows are copies of one row; they must still number densely after the others that sort first.
+    rows = [(1, "a")] * 300 + [(0, f"k{i}") for i in range(150)] + [(2, f"k{i}") for i in range(150)]
+    df = spark.createDataFrame(rows, "t int, c string")
+    got = global_sequence(df, [F.col("t"), F.col("c")], partitions=6).orderBy("seq").collect()
+    assert [r["seq"] for r in got] == list(range(1, len(rows) + 1))
+    assert [(r["t"], r["c"]) for r in got] == sorted(rows)
+    hot = [r["seq"] for r in got if (r["t"], r["c"]) == (1, "a")]
+    assert hot == list(range(151, 451))

@@ -79,19 +79,21 @@ def share_of_total(df: DataFrame, part: Sequence[str], value: str, out: str, dig
 
 
 def global_sequence(df: DataFrame, order: Sequence[Column], out: str = "seq",
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, seed: int = 17) -> DataFrame:
     """Number all rows 1..N in one global order without a single-task window.
 
-    The rows are range-partitioned on the full sort key (so even a hot first
-    key is split by the later keys) and sorted within each partition. A row's
-    number is its position inside its partition plus the row count of all
-    earlier partitions; that offset table has one row per partition, so it is
-    bounded by the partition count and broadcast. Rows equal in every key get
-    consecutive numbers in any order.
+    The rows are range-partitioned on the full sort key plus a seeded random
+    tie-breaker and sorted within each partition, so neither a hot first key
+    nor a large group of identical rows lands in one task; rows equal in every
+    key still get consecutive numbers (in an arbitrary order among
+    themselves). A row's number is its position inside its partition plus the
+    row count of all earlier partitions; that offset table has one row per
+    partition, so it is bounded by the partition count and broadcast.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    keys = [*order, F.col("_tie")]
+    ranged = (df.withColumn("_tie", F.rand(seed)).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -99,4 +101,4 @@ def global_sequence(df: DataFrame, order: Sequence[Column], out: str = "seq",
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(offs_w), F.lit(0)).alias("_off"))
     return (ranged.join(F.broadcast(offsets), "_pid")
                   .withColumn(out, (F.col("_off") + F.col("_local") + 1).cast("bigint"))
-                  .drop("_pid", "_local", "_off"))
+                  .drop("_pid", "_local", "_off", "_tie"))
