@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from uptake.functions.periods import ReportingWindow, half_month_end
 from uptake.functions.text import strip_marker
+from uptake.operators.aggregates import exact_percentiles
 from uptake.operators.joins import mark_membership
 from uptake.operators.windows import (global_sequence, linear_trend, nth_qualifying, period_change,
                                       series_position)
@@ -103,3 +106,21 @@ def test_global_sequence_with_a_hot_group_of_identical_rows(spark):
     assert [(r["t"], r["c"]) for r in got] == sorted(rows)
     hot = [r["seq"] for r in got if (r["t"], r["c"]) == (1, "a")]
     assert hot == list(range(151, 451))
+
+
+def test_exact_percentiles_match_spark_percentile(spark):
+    rng = random.Random(7)
+    rows = [("four", 1, 5), ("four", 2, None), ("four", 3, 5), ("four", 10, None),
+            ("nulls", None, None), ("one", 42, 0), (None, 3, 1), (None, 8, 1)]
+    rows += [("hot", rng.choice([1, 2, 2, 3, 1000]), rng.randint(0, 50)) for _ in range(2000)]
+    rows += [(f"g{i % 9}", rng.randint(-5, 5), rng.choice([None, rng.randint(0, 3)])) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, a bigint, b bigint")
+    outputs = {"a90": ("a", 0.9), "a95": ("a", 0.95), "b90": ("b", 0.9), "b50": ("b", 0.5)}
+    got = {r["k"]: r for r in exact_percentiles(df, ["k"], outputs).collect()}
+    want = {r["k"]: r for r in df.groupBy("k").agg(
+        *[F.percentile(m, p).alias(out) for out, (m, p) in outputs.items()]).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for out in outputs:
+            assert got[k][out] == pytest.approx(w[out]) if w[out] is not None else got[k][out] is None, (k, out)
+    assert got["four"]["a90"] == pytest.approx(7.9)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -87,3 +87,60 @@ def safe_ratio(num, den, scale: float = 1.0, digits: int | None = None) -> Colum
     r = F.try_divide(n.cast("double") * F.lit(scale), d.cast("double"))
     r = F.when(d.cast("double") != 0, r)
     return F.round(r, digits) if digits is not None else r
+
+
+def exact_percentiles(df: DataFrame, keys: Sequence[str], outputs: Mapping[str, tuple[str, float]]) -> DataFrame:
+    """Exact percentiles with linear interpolation between the closest ranks, per group of ``keys``.
+
+    ``outputs`` maps each result column to (measure column, fraction). The
+    result matches Spark's ``percentile``: NULL values are ignored, the
+    position is ``(n - 1) * p``, and a group with no values gets NULL. One row
+    per group present in ``df`` (a NULL key is a group of its own).
+
+    ``percentile`` merges a map of every distinct value of a group inside one
+    task, which a hot group with many distinct values cannot afford. Here the
+    rows are first counted per (group, measure, value), partially on every
+    executor, so a hot group is spread by value; running counts over the
+    sorted distinct values then give each value's rank range, computed by a
+    streaming window that spills rather than a map held in memory. Only the
+    (at most four) values around the wanted ranks reach the final aggregation.
+    """
+    keys = list(keys)
+    measures = list(dict.fromkeys(m for m, _ in outputs.values()))
+    fractions = list(dict.fromkeys(p for _, p in outputs.values()))
+    long = df.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(m).alias("_m"), F.col(m).cast("double").alias("_v")) for m in measures])))
+    counted = long.groupBy(*keys, "_m", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys, "_m")
+    running = group.orderBy(F.col("_v").asc_nulls_last()).rowsBetween(Window.unboundedPreceding,
+                                                                      Window.currentRow)
+    valued = F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(F.lit(0))
+    ranked = counted.select(*keys, "_m", "_v", "_c", F.sum(valued).over(running).alias("_cum"),
+                            F.sum(valued).over(group).alias("_n"))
+    ranked = ranked.withColumn("_start", F.col("_cum") - F.col("_c"))
+    for j, p in enumerate(fractions):
+        pos = (F.col("_n") - F.lit(1)).cast("double") * F.lit(p)
+        ranked = ranked.withColumn(f"_pos{j}", pos) \
+                       .withColumn(f"_lo{j}", F.floor(pos)).withColumn(f"_hi{j}", F.ceil(pos))
+
+    def covers(rank: str) -> Column:
+        return F.col("_v").isNotNull() & (F.col("_start") <= F.col(rank)) & (F.col(rank) < F.col("_cum"))
+
+    needed = F.col("_v").isNull()
+    for j in range(len(fractions)):
+        needed = needed | covers(f"_lo{j}") | covers(f"_hi{j}")
+    aggs = []
+    for out, (m, p) in outputs.items():
+        j = fractions.index(p)
+        this = F.col("_m") == F.lit(m)
+        aggs += [F.max(F.when(this & covers(f"_lo{j}"), F.col("_v"))).alias(f"{out}__lo"),
+                 F.max(F.when(this & covers(f"_hi{j}"), F.col("_v"))).alias(f"{out}__hi"),
+                 F.max(F.when(this, F.col(f"_pos{j}"))).alias(f"{out}__pos")]
+    picked = ranked.where(needed).groupBy(*keys).agg(*aggs)
+    cols = []
+    for out in outputs:
+        lo, hi, pos = F.col(f"{out}__lo"), F.col(f"{out}__hi"), F.col(f"{out}__pos")
+        lower, higher = F.floor(pos), F.ceil(pos)
+        cols.append(F.when((higher == lower) | (lo == hi), lo)
+                     .otherwise((higher - pos) * lo + (pos - lower) * hi).alias(out))
+    return picked.select(*keys, *cols)

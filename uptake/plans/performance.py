@@ -1,10 +1,10 @@
 """Monthly run-time rollups of implementation types, their enrichment and per-unit statistics.
 
 The run log is heavily skewed by type. Every aggregate here is partially
-aggregated before its shuffle: sums, counts and maxima trivially, and the
-exact ``percentile`` aggregate keeps a value-to-count map that is merged
-across partitions, so a hot type costs memory in its distinct values, not in
-its rows.
+aggregated before its shuffle. Sums, counts and maxima are trivially so; the
+exact percentiles count each distinct value per type and month on every
+executor and rank the distinct values with a streaming window, so a hot type
+never holds its values in one in-memory map.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from ..functions.periods import ReportingWindow, add_months, as_date, day_of, month_start
+from ..operators.aggregates import exact_percentiles
 
 KEYS = ["implementation_type_name", "month", "tools", "environment"]
 MEASURES = [("transformation_time", "trans_time", "transformation_time"),
@@ -67,15 +68,11 @@ def performance_monthly(runs: DataFrame, lo=date(2023, 1, 1)) -> DataFrame:
         F.avg("total_time").alias("avg_total_time"), F.max("total_time").alias("max_total_time"),
         F.sum("instance_count").alias("sum_instance_count"), F.max("instance_count").alias("max_instance_count"),
     )
-    ps = F.array(F.lit(0.9), F.lit(0.95))
-    pct = r.groupBy("implementation_type_name", "month").agg(
-        F.percentile("transformation_time", ps).alias("_pt"), F.percentile("ws_time", ps).alias("_pw"),
-        F.percentile("total_time", ps).alias("_pa"), F.percentile("instance_count", ps).alias("_pi"))
-    pct = pct.select("implementation_type_name", "month",
-                     F.col("_pt")[0].alias("p90_trans_time"), F.col("_pt")[1].alias("p95_trans_time"),
-                     F.col("_pw")[0].alias("p90_ws_time"), F.col("_pw")[1].alias("p95_ws_time"),
-                     F.col("_pa")[0].alias("p90_total_time"), F.col("_pa")[1].alias("p95_total_time"),
-                     F.col("_pi")[0].alias("p90_instance_count"), F.col("_pi")[1].alias("p95_instance_count"))
+    pct = exact_percentiles(r, ["implementation_type_name", "month"], {
+        f"p{round(p * 100)}_{short}": (measure, p)
+        for measure, short in (("transformation_time", "trans_time"), ("ws_time", "ws_time"),
+                               ("total_time", "total_time"), ("instance_count", "instance_count"))
+        for p in (0.9, 0.95)})
     return stats.join(pct, ["implementation_type_name", "month"]).select(*MONTHLY_COLUMNS)
 
 
