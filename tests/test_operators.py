@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from uptake.functions.periods import ReportingWindow, half_month_end
-from uptake.functions.text import strip_marker
+from uptake.functions.text import param_filter, strip_marker
 from uptake.operators.aggregates import exact_percentiles
 from uptake.operators.joins import mark_membership
-from uptake.operators.windows import (global_sequence, linear_trend, nth_qualifying, period_change,
-                                      series_position)
+from uptake.operators.windows import (fixed_grain_label, global_sequence, linear_trend, nth_qualifying,
+                                      period_change, series_position)
 from uptake.plans.entitlements import explode_delimited
 from uptake.plans.performance import performance_monthly
+from uptake.sources.external import lower_case_columns
 
 
 def test_half_month_end(spark):
@@ -124,3 +125,28 @@ def test_exact_percentiles_match_spark_percentile(spark):
         for out in outputs:
             assert got[k][out] == pytest.approx(w[out]) if w[out] is not None else got[k][out] is None, (k, out)
     assert got["four"]["a90"] == pytest.approx(7.9)
+
+
+def test_fixed_grain_label(spark):
+    rows = [("a", 1, "Initial Deployment"), ("a", 1, "No Deployment"), ("a", 2, "Initial Deployment"),
+            ("a", 2, None), ("b", 1, None), (None, 1, "Subsequent Deployment"), (None, 1, "Initial Deployment")]
+    df = spark.createDataFrame(rows, "k string, p int, t string")
+    got = {(r["k"], r["p"], r["t"]): r["label"] for r in
+           fixed_grain_label(df, ["k", "p"], "t", "Initial Deployment", "Subsequent Deployment", "label").collect()}
+    assert got[("a", 1, "Initial Deployment")] == "Subsequent Deployment"
+    assert got[("a", 2, None)] == "Initial Deployment"
+    assert got[("b", 1, None)] == "Initial Deployment"
+    assert got[(None, 1, "Initial Deployment")] == "Subsequent Deployment"
+
+
+def test_param_filter(spark):
+    df = spark.createDataFrame([("Customer",), ("Implementer",), (None,)], "u string")
+    assert df.where(param_filter("u", "all")).count() == 3
+    assert [r[0] for r in df.where(param_filter("u", "Customer")).collect()] == ["Customer"]
+    seg = spark.createDataFrame([("All",), ("LE",)], "s string")
+    assert [r[0] for r in seg.where(param_filter("s", "All", all_disables=False)).collect()] == ["All"]
+
+
+def test_lower_case_columns(spark):
+    df = spark.createDataFrame([(1, "x")], "ACCOUNT_ID int, Package_Name string")
+    assert lower_case_columns(df).columns == ["account_id", "package_name"]

@@ -139,6 +139,14 @@ def tenant_details_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return acc.tenant_details_extract(Tables(spark, source_dir).tenants)
 
 
+def account_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return acc.account_attributes(Tables(spark, source_dir).accounts)
+
+
+def deployment_product_areas(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dep.deployment_product_areas(Tables(spark, source_dir).deployments)
+
+
 def tenant_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return acc.tenant_name_conflicts(Tables(spark, source_dir).tenants)
 

@@ -47,6 +47,18 @@ def contains_any(c, keywords: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, tests, F.lit(False))
 
 
+def param_filter(c, value: str, all_disables: bool = True) -> Column:
+    """Equality with a report parameter.
+
+    With ``all_disables`` the value ``All`` (in any case) turns the filter off,
+    as for the user-type parameter; otherwise ``All`` is an ordinary value, as
+    for the market segment, whose rows include an ``All`` segment.
+    """
+    if all_disables and value.upper() == "ALL":
+        return F.lit(True)
+    return F.coalesce(_as_col(c) == F.lit(value), F.lit(False))
+
+
 def strip_marker(c, markers: Sequence[str] = DESCRIPTOR_MARKERS) -> Column:
     """Remove the first marker (in list order) that occurs, with all its occurrences, and right-trim.
 

@@ -25,6 +25,20 @@ def any_in_partition(key: Sequence[str], predicate: Column) -> Column:
     return F.max(F.coalesce(predicate, F.lit(False)).cast("int")).over(w) == 1
 
 
+def fixed_grain_label(df: DataFrame, keys: Sequence[str], type_col: str, initial: str, subsequent: str,
+                      out: str) -> DataFrame:
+    """Label every row of a group ``subsequent`` if any row's type differs from ``initial``, else ``initial``.
+
+    A type that is present but different (a ``No Deployment`` label included)
+    makes the group subsequent; a NULL type does not. The groups are
+    per-entity-and-period slices of dimension-sized rows, so a window over the
+    keys holds one entity's rows at a time.
+    """
+    other = F.when(F.col(type_col) != F.lit(initial), F.lit(1)).otherwise(F.lit(0))
+    flag = F.max(other).over(Window.partitionBy(*keys))
+    return df.withColumn(out, F.when(flag == 1, F.lit(subsequent)).otherwise(F.lit(initial)))
+
+
 def series_position(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add a 1-based ``idx`` and an ``is_last`` flag per series."""
     w = Window.partitionBy(*keys).orderBy(order)

@@ -63,6 +63,17 @@ def tenant_details_extract(tenants: DataFrame) -> DataFrame:
                    .distinct())
 
 
+def account_attributes(accounts: DataFrame) -> DataFrame:
+    """Distinct account attribute rows for dashboard joins; a missing attribute reads ``Unknown``.
+
+    Accounts with a NULL or blank id are left out.
+    """
+    attrs = ["enterprise_size_group", "segment", "super_industry", "industry"]
+    return (accounts.where(F.trim("sf_account_id") != F.lit(""))
+                    .select("sf_account_id", *[F.coalesce(F.col(c), F.lit("Unknown")).alias(c) for c in attrs])
+                    .distinct())
+
+
 def tenant_name_conflicts(tenants: DataFrame) -> DataFrame:
     """Tenant names held by two or more records, with record and account counts and their statuses."""
     return (tenants.groupBy(tenant_key("tenant_name").alias("tenant_key"))

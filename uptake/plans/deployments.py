@@ -133,3 +133,15 @@ def active_customers(accounts: DataFrame, tenants: DataFrame, deployments: DataF
                .join(history, "sf_account_id", "left")
                .where(F.col("_usable").isNull() | (F.col("_usable") == 1))
                .select("sf_account_id", "segment", "enterprise_size_group"))
+
+
+def deployment_product_areas(deployments: DataFrame, trim_blank: bool = True) -> DataFrame:
+    """Distinct (deployment, product area) lookup rows, the area kept as ``old_product_area``.
+
+    NULL and empty areas are left out; with ``trim_blank`` an all-space area
+    counts as empty too.
+    """
+    area = F.trim("product_area") if trim_blank else F.col("product_area")
+    return (deployments.where(area != F.lit(""))
+                       .select("sf_deployment_id", F.col("product_area").alias("old_product_area"))
+                       .distinct())

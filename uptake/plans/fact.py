@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..config import (CT_INPUT, DEFAULT_AS_OF, DEFAULT_RULES, FOUNDATION_BUILD, MATERIALIZED_SCOPE,
                       MIGRATION_RECIPE, PUSH_EVENT, TC_INPUT, USER_TYPES, Rules)
 from ..functions.periods import ReportingWindow, day_of, half_month_end
+from ..functions.text import param_filter
 from ..operators.joins import mark_membership
 from ..operators.windows import (any_in_partition, linear_trend, nth_qualifying, series_position,
                                  trend_variance)
@@ -196,7 +197,7 @@ def unified_fact(events: DataFrame, accounts: DataFrame, tenants: DataFrame, dep
     return rows.select(*FACT_COLUMNS)
 
 
-def usage_trend(fact: DataFrame) -> DataFrame:
+def usage_trend(fact: DataFrame, user_type: str = "All") -> DataFrame:
     """Usage (distinct instances), adoption (distinct accounts) and migrations per period and displayed tool.
 
     Ad hoc scopes are shown with the change tracker. Denominator rows carry no
@@ -204,6 +205,9 @@ def usage_trend(fact: DataFrame) -> DataFrame:
     when idle) and gets a position, a least-squares line and trailing variance
     for usage and adoption; the adoption rate is accounts with a migration over
     accounts with use.
+
+    ``user_type`` narrows use to instances created by that user type and
+    migrations to those migrated by it; ``All`` (any case) keeps everyone.
     """
     ev = fact.where(F.col("tool_category").isNotNull())
     tool = F.when(F.col("tool_category") == F.lit("Adhoc Scope"), F.lit("Change Tracker")) \
@@ -213,9 +217,11 @@ def usage_trend(fact: DataFrame) -> DataFrame:
     views = F.array(
         F.struct(F.lit("use").alias("_view"), F.col("biweekly_period").alias("period")),
         F.struct(F.lit("migration").alias("_view"), F.col("migration_biweekly_period").alias("period")))
-    ev = ev.select(tool.alias("tool"), "tool_instance_id", "customer_sf_account_id", "migration_id",
-                   F.inline(views)).where(F.col("period").isNotNull())
     use = F.col("_view") == F.lit("use")
+    ev = ev.select(tool.alias("tool"), "tool_instance_id", "customer_sf_account_id", "migration_id",
+                   "created_by", "migrated_by", F.inline(views)).where(F.col("period").isNotNull())
+    ev = ev.where(F.when(use, param_filter("created_by", user_type))
+                   .otherwise(param_filter("migrated_by", user_type)))
     counts = ev.groupBy("tool", "period").agg(
         F.count_distinct(F.when(use, F.col("tool_instance_id"))).alias("usage_volume"),
         F.count_distinct(F.when(use, F.col("customer_sf_account_id"))).alias("adoption_volume"),

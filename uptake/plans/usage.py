@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import COMPLETED, DEFAULT_AS_OF, DEFAULT_RULES, FOUNDATION_BUILD, MIGRATION_RECIPE, Rules
+from ..config import (COMPLETED, DEFAULT_AS_OF, DEFAULT_RULES, FOUNDATION_BUILD, INITIAL, MIGRATION_RECIPE,
+                      Rules)
 from ..functions.periods import ReportingWindow, month_start
 from ..functions.text import fill_label
 from ..operators.aggregates import entity_flags
 from ..operators.joins import mark_membership
+from ..operators.windows import fixed_grain_label
 from .activity import tool_activity_between
 
 
@@ -23,7 +25,9 @@ def recipe_usage(deployments: DataFrame, accounts: DataFrame, tenants: DataFrame
     listed phases; NULL phases drop from both. The flag follows the account's
     billing ids (from the tenant map) to a Completed build of that recipe in the
     raw build log. ``usage_share_pct`` is the share of the month's accounts that
-    used the recipe.
+    used the recipe. ``account_deployment_label`` marks an account's month
+    ``Subsequent Deployment`` when any of its deployments there is not an
+    initial one, so a dashboard can filter whole accounts by deployment stage.
     """
     acc = accounts.select("sf_account_id", "account_name", "segment")
     base = (deployments.where(F.col("overall_status").isin("Active", "Complete")
@@ -55,10 +59,13 @@ def recipe_usage(deployments: DataFrame, accounts: DataFrame, tenants: DataFrame
     if registry is None:
         registry = accounts.sparkSession.createDataFrame([], "account_id string")
     rows = mark_membership(rows, "sf_account_id", registry, "account_id", "go_customer")
+    rows = fixed_grain_label(rows, ["sf_account_id", "completion_month"], "type", INITIAL,
+                             "Subsequent Deployment", "account_deployment_label")
     return rows.select("recipe", "sf_deployment_id", "sf_account_id", "account_name", "segment",
                        F.col("type").alias("deployment_type"), F.col("phase").alias("deployment_phase"),
                        F.col("product_area").alias("deployment_product_area"), "deployment_completion_date",
-                       "completion_month", "used_recipe", "usage_share_pct", "go_customer")
+                       "completion_month", "used_recipe", "usage_share_pct", "go_customer",
+                       "account_deployment_label")
 
 
 PARTNER_TOOLS = {"CT": "Change Tracker", "TC": "Tenant Compare", "AS": "Manual Scope"}
