@@ -110,7 +110,8 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], outputs: Mapping[str,
     fractions = list(dict.fromkeys(p for _, p in outputs.values()))
     long = df.select(*keys, F.inline(F.array(*[
         F.struct(F.lit(m).alias("_m"), F.col(m).cast("double").alias("_v")) for m in measures])))
-    counted = long.groupBy(*keys, "_m", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # One shuffle of the distinct values by group serves both the rank window and the final pick.
+    counted = long.groupBy(*keys, "_m", "_v").agg(F.count(F.lit(1)).alias("_c")).repartition(*keys)
     group = Window.partitionBy(*keys, "_m")
     running = group.orderBy(F.col("_v").asc_nulls_last()).rowsBetween(Window.unboundedPreceding,
                                                                       Window.currentRow)
