@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.aggregates import safe_ratio
 from ..operators.joins import join_prefix
 
 
@@ -57,24 +58,38 @@ def customer_deployments(versions: DataFrame, accounts: DataFrame) -> DataFrame:
 def blended_penetration(entitled: DataFrame, tool_accounts: DataFrame) -> DataFrame:
     """Share of accounts that are entitled or used a tool, that used a tool: overall and per tool.
 
-    The two results come from different warehouses and are blended with a full
-    outer join on the 18-character account id.
+    The two results come from different warehouses and are blended on the
+    18-character account id (a full outer join in effect: every account of
+    either side counts once). ``Any tool`` reports the accounts with any tool
+    and all entitled accounts; each tool row the accounts using that tool and
+    how many of them are entitled.
+
+    Both inputs are read once: their rows are tagged and unioned, a window per
+    account (a handful of rows each: its tools and its entitlement) spreads
+    the account's entitled and any-tool flags, and one aggregation counts the
+    overall and per-tool cells. The denominator comes from the overall cell
+    through a window over the few result rows.
     """
     ent = entitled.where(F.col("long_account_id").isNotNull()) \
-                  .select(F.col("long_account_id").alias("sf_account_id")).distinct() \
-                  .withColumn("entitled", F.lit(True))
-    tools = tool_accounts.select("sf_account_id", "tool_type")
-    used = tools.select("sf_account_id").distinct().withColumn("used_tool", F.lit(True))
-    blended = ent.join(used, "sf_account_id", "full")
-    total = blended.agg(F.count_distinct("sf_account_id").alias("accounts"))
-    overall = blended.agg(F.lit("Any tool").alias("tool_type"),
-                          F.count_distinct(F.when(F.col("used_tool"), F.col("sf_account_id"))).alias("tool_accounts"),
-                          F.count_distinct(F.when(F.col("entitled"), F.col("sf_account_id")))
-                           .alias("entitled_accounts"))
-    per_tool = tools.join(ent, "sf_account_id", "left").groupBy("tool_type").agg(
-        F.count_distinct("sf_account_id").alias("tool_accounts"),
-        F.count_distinct(F.when(F.col("entitled"), F.col("sf_account_id"))).alias("entitled_accounts"))
-    rows = overall.unionByName(per_tool)
-    n = total.select("accounts").scalar()
-    return rows.select("tool_type", "tool_accounts", "entitled_accounts", n.alias("accounts"),
-                       F.round(F.lit(100.0) * F.col("tool_accounts") / n, 2).alias("penetration_pct"))
+                  .select(F.col("long_account_id").alias("sf_account_id"), F.lit(None).cast("string")
+                          .alias("tool_type"), F.lit(1).alias("_ent"), F.lit(0).alias("_tool"))
+    used = tool_accounts.where(F.col("sf_account_id").isNotNull()) \
+                        .select("sf_account_id", "tool_type", F.lit(0).alias("_ent"), F.lit(1).alias("_tool"))
+    acct = Window.partitionBy("sf_account_id")
+    tagged = ent.unionByName(used).select(
+        "sf_account_id", "tool_type", "_tool",
+        F.max("_ent").over(acct).alias("entitled"), F.max("_tool").over(acct).alias("any_tool"))
+    cells = tagged.select("sf_account_id", "entitled", F.inline(F.array(
+        F.struct(F.lit(True).alias("_overall"), F.lit(None).cast("string").alias("_tool_type"),
+                 F.col("any_tool").alias("_has"), F.lit(True).alias("_keep")),
+        F.struct(F.lit(False).alias("_overall"), F.col("tool_type").alias("_tool_type"), F.lit(1).alias("_has"),
+                 (F.col("_tool") == 1).alias("_keep"))))).where("_keep").drop("_keep").distinct()
+    counts = cells.groupBy("_overall", "_tool_type").agg(
+        F.sum("_has").cast("bigint").alias("tool_accounts"),
+        F.sum("entitled").cast("bigint").alias("entitled_accounts"),
+        F.count(F.lit(1)).alias("_accounts"))
+    n = F.max(F.when(F.col("_overall"), F.col("_accounts"))).over(Window.partitionBy())
+    return counts.select(
+        F.when(F.col("_overall"), F.lit("Any tool")).otherwise(F.col("_tool_type")).alias("tool_type"),
+        "tool_accounts", "entitled_accounts", n.alias("accounts"),
+        safe_ratio("tool_accounts", n, 100.0, 2).alias("penetration_pct"))
