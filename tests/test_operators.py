@@ -16,7 +16,7 @@ from uptake.operators.windows import (fixed_grain_label, global_sequence, linear
                                       period_change, series_position)
 from uptake.plans.entitlements import explode_delimited
 from uptake.plans.performance import performance_monthly
-from uptake.sources.external import lower_case_columns
+from uptake.sources.external import lower_case_columns, read_external
 
 
 def test_half_month_end(spark):
@@ -150,3 +150,8 @@ def test_param_filter(spark):
 def test_lower_case_columns(spark):
     df = spark.createDataFrame([(1, "x")], "ACCOUNT_ID int, Package_Name string")
     assert lower_case_columns(df).columns == ["account_id", "package_name"]
+
+
+def test_partitioned_external_read_needs_bounds(spark):
+    with pytest.raises(ValueError):
+        read_external(spark, "jdbc:none://unused", "SELECT 1", partition_column="id", num_partitions=4)
