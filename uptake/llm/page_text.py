@@ -2,7 +2,7 @@
 
 Every element gets the text density of its subtree: characters per tag, lowered where much of the text is link text.
 The element whose children have the largest summed density holds the article. The least density on the way from the
-body to it is the threshold for what else belongs to the article. Elements that name themselves as menus, notices,
+body to it is the threshold for what else belongs to the article; headings beside it belong to it too. Elements that name themselves as menus, notices,
 adverts, forms or comments are left out first, for in short articles they can be the denser ones.
 """
 
@@ -21,6 +21,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 NOT_TEXT = frozenset("head script style noscript template svg math canvas iframe object audio video map nav header footer aside form button select textarea input menu dialog".split())
 BLOCK = frozenset("address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Starting one of these ends an open element of the given names.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "tbody": {"tr", "td", "th", "thead", "tbody"}, "tfoot": {"tr", "td", "th", "tbody"}}
 SCOPE = frozenset("ul ol dl table select article section div body html main aside td th".split())
@@ -156,7 +157,8 @@ def main_text(page: str | None) -> str:
             if inside:
                 out.append(html.unescape(node))
             continue
-        inside = inside or node is whole or (not article and node not in above and node.density >= least)
+        beside = not article and node not in above
+        inside = inside or node is whole or (beside and (node.density >= least or (node.tag in HEADINGS and node.parent.tag not in ("html", "body"))))
         around = " " if node.tag in BLOCK else ""
         out.append(around)
         if not node.left_out and (inside or node in above):
