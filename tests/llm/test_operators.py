@@ -77,13 +77,21 @@ def test_near_duplicates_odd_rows(spark):
     assert found.select("row.*").columns == docs.columns
 
 
-def test_odd_sketch_estimates_high_similarity():
-    rng = np.random.default_rng(0)
-    pool = rng.integers(0, 2**63, 1100, dtype=np.uint64)
-    samples = np.array([near_duplicates.min_hashes(pool[a:b]) for a, b in ((0, 1000), (100, 1100), (1000, 1100))])
-    s = near_duplicates.odd_sketches(samples)
-    differ = lambda a, b: sum(bin(int(x) & (2**64 - 1)).count("1") for x in a ^ b)
-    assert differ(s[0], s[1]) <= near_duplicates.sketch_limit(0.8) < differ(s[0], s[2])
+def test_odd_sketches_pass_similar_sets_and_few_others(spark):
+    rng, rows = np.random.default_rng(0), []
+    for n in (3, 40, 500, 600, 9000):
+        for similarity in (0.6, 0.8):
+            for larger in (False, True):  # the second set contains the first, or has its size
+                shared = int(np.ceil(n * similarity * (1 if larger else 2 / (1 + similarity))))
+                for _ in range(20):
+                    pool = rng.integers(0, 2**64, 2 * n, dtype=np.uint64)
+                    a, b = np.sort(pool[:shared if larger else n]), np.sort(pool[:n] if larger else np.r_[pool[:shared], pool[n:2 * n - shared]])
+                    bits = near_duplicates.odd_sketches(np.r_[a, b], np.array([0, len(a), len(a) + len(b)]))
+                    rows.append((n, similarity, (len(a), bits[0].tolist()), (len(b), bits[1].tolist())))
+    pairs = spark.createDataFrame(rows, "n int, similarity double, a struct<size long, bits array<long>>, b struct<size long, bits array<long>>")
+    passed = {(r.n, r.similarity): r.share for r in pairs.groupBy("n", "similarity").agg(F.avg(near_duplicates._look_alike("a", "b", 80).cast("int")).alias("share")).collect()}
+    assert all(share == 1 for (n, s), share in passed.items() if s == 0.8)
+    assert all(share <= 0.1 for (n, s), share in passed.items() if s == 0.6 and n > 3)
 
 
 def test_links_form_long_chains(spark):

@@ -1,8 +1,9 @@
 """Groups of near-copies among whole texts: MinHash bands propose pairs, odd sketches sift them, full sets confirm.
 
-Each distinct shingle set is one node. Its MinHash samples give band keys, and the same samples are folded into a
-parity bitmap (an odd sketch): a sample flips one bit, so the XOR of two bitmaps only holds what differs, and its
-population count estimates a high similarity far more precisely than shared bands do.
+Each distinct shingle set is one node. MinHash minima give its band keys. Its smallest hashes (bottom-k MinHash samples)
+are folded into a parity bitmap, an odd sketch: a sample flips one bit, so the XOR of two bitmaps only holds what differs,
+and its population count estimates a high similarity far more precisely than shared bands do. Sets of up to
+``SAMPLES`` shingles are sampled whole, so that hardly a pair below the wanted similarity passes.
 
 Links are found in two passes, so that a large group of near-copies never becomes all of its pairs:
 
@@ -28,7 +29,7 @@ from .shingles import mix, shingle_sets
 from .staging import small_side, staged
 
 BANDS, ROWS = 36, 5  # a pair at similarity 0.8 shares no band with probability 6e-7
-SKETCH_BITS = 512
+SAMPLES, SKETCH_BITS = 512, 1024
 BROADCAST_ROWS = 500_000  # node numbers of 8 bytes each
 
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -51,20 +52,29 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """Parity bitmaps: every (hash function, minimum) flips one bit. Returned as 64-bit words per row."""
-    n, k = samples.shape
-    bit = (mix(samples + np.arange(1, k + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    flips = np.bincount((bit + np.arange(n)[:, None] * SKETCH_BITS).ravel(), minlength=n * SKETCH_BITS)
+def odd_sketches(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Parity bitmaps of each text's smallest fingerprints (they are sorted), as 64-bit words per row."""
+    n, taken = len(bounds) - 1, np.minimum(np.diff(bounds), SAMPLES)
+    text = np.repeat(np.arange(n), taken)
+    at = np.arange(len(text)) - np.repeat(np.cumsum(taken) - taken, taken) + np.repeat(bounds[:-1], taken)
+    bit = (mix(shingles[at] + np.uint64(1)) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    flips = np.bincount(bit + text * SKETCH_BITS, minlength=n * SKETCH_BITS)
     return np.packbits((flips & 1).astype(np.uint8).reshape(n, SKETCH_BITS), axis=1).view(np.int64)
 
 
-def sketch_limit(similarity: float) -> int:
-    """Most differing bits of a pair at ``similarity``, five standard deviations above what is expected."""
-    k = BANDS * ROWS
-    differ = k * (1 - similarity) + 5 * np.sqrt(k * similarity * (1 - similarity))
-    expected = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * differ))
-    return int(np.ceil(expected + 2 * np.sqrt(expected / 2)))
+def most_differing_bits(a: Column, b: Column, percent: int) -> Column:
+    """Differing bits that two sets of sizes ``a`` and ``b`` can show if they are similar enough; -1 if they can't be.
+
+    Five standard deviations above what is expected at exactly ``percent``, for sampling and for samples on one bit.
+    """
+    shared = (a + b) * percent / (100.0 + percent)
+    of_a, of_b = F.least(a, F.lit(SAMPLES)), F.least(b, F.lit(SAMPLES))
+    part = F.least(of_a / a, of_b / b)
+    common = shared * part
+    spread = F.when(part < 1, F.sqrt(common * F.greatest(F.lit(0.0), 1 - common / F.least(of_a, of_b)) + 1)).otherwise(0.0)
+    differ = of_a + of_b - 2 * common + 10 * spread
+    folded = SKETCH_BITS / 2 * (1 - F.pow(F.lit(1 - 2 / SKETCH_BITS), differ)) + 5 * differ * (2 / SKETCH_BITS) ** 0.5
+    return F.when(F.least(a, b) * 100 >= F.greatest(a, b) * percent, F.least(differ, folded) + 1e-6).otherwise(-1.0)
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -94,7 +104,7 @@ def _sign(docs: DataFrame, text_col: str, size: int) -> DataFrame:
                 sums = np.append(np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64))
                 keys.append(pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64), mask=~full))
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), pa.array(counts), *keys, _lists(band_keys(samples)), _lists(odd_sketches(samples))],
+                [b.column(0), b.column(1), pa.array(counts), *keys, _lists(band_keys(samples)), _lists(odd_sketches(shingles, bounds))],
                 names=["row", "node", "n_shingles", "set_a", "set_b", "bands", "sketch"])
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("node"))
@@ -104,9 +114,11 @@ def _sign(docs: DataFrame, text_col: str, size: int) -> DataFrame:
     return staged(rows.mapInArrow(sign, schema))
 
 
-def _differing_bits(a: str, b: str) -> Column:
+def _look_alike(a: str, b: str, percent: int) -> Column:
+    """Do two sketches (structs of size and bits) allow the wanted similarity?"""
     words = range(SKETCH_BITS // 64)
-    return reduce(lambda x, y: x + y, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in words])
+    differ = reduce(lambda x, y: x + y, [F.bit_count(F.col(a).bits[i].bitwiseXOR(F.col(b).bits[i])) for i in words])
+    return differ <= most_differing_bits(F.col(a).size, F.col(b).size, percent)
 
 
 def _confirmed(pairs: DataFrame, signed: DataFrame, text_col: str, size: int, percent: int) -> DataFrame:
@@ -166,14 +178,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     buckets = staged(banded.join(shared, "band"))
-    sketches = signed.select("node", "sketch")
-    limit = sketch_limit(percent / 100)
+    sketches = signed.select("node", F.struct(F.col("n_shingles").alias("size"), F.col("sketch").alias("bits")).alias("sketch"))
 
     hubs = (buckets.where("node <> hub").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("node").agg(F.max(F.struct("n", "hub"))["hub"].alias("hub")))
     first = staged(hubs.join(sketches, "node").withColumnRenamed("sketch", "of_a")
                    .join(sketches.select(F.col("node").alias("hub"), F.col("sketch").alias("of_b")), "hub")
-                   .where(_differing_bits("of_a", "of_b") <= limit).select(F.col("hub").alias("a"), F.col("node").alias("b")))
+                   .where(_look_alike("of_a", "of_b", percent)).select(F.col("hub").alias("a"), F.col("node").alias("b")))
     links = _confirmed(first, signed, text_col, shingle_words, percent)
     roots = connected(links)
 
@@ -185,7 +196,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     outside = open_.where("root <> main").select("band", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("sketch").alias("of_a"))
     inside = open_.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("sketch").alias("of_b"), (F.col("root") == F.col("main")).alias("in_main"))
     rest = (outside.join(inside, (outside.band == inside.band) & (F.col("root_a") != F.col("root_b"))
-                         & (F.col("in_main") | (F.col("a") < F.col("b"))) & (_differing_bits("of_a", "of_b") <= limit))
+                         & (F.col("in_main") | (F.col("a") < F.col("b"))) & _look_alike("of_a", "of_b", percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     rest = staged(rest.join(first, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
