@@ -85,7 +85,7 @@ def test_explode_delimited(spark):
     got = explode_delimited(df, "areas").groupBy("id").agg(F.count("*").alias("n"),
                                                            F.collect_list("product_area").alias("v"))
     got = {r["id"]: (r["n"], r["v"]) for r in got.collect()}
-    assert got[1] == (2, ["a", "b"]) and 2 not in got and got[3] == (1, []) and got[4][0] == 10
+    assert got[1] == (2, ["a", "b"]) and 2 not in got and got[3] == (1, []) and got[4] == (11, [f"t{i}" for i in range(11)])
 
 
 def test_global_sequence_is_dense_and_ordered(spark):

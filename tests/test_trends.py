@@ -12,31 +12,31 @@ from uptake.plans import fact as fct
 
 FACT_SCHEMA = ("tool_category string, biweekly_period date, migration_biweekly_period date, "
                "tool_instance_id string, customer_sf_account_id string, migration_id string, "
-               "created_by string, migrated_by string")
+               "created_by string, migrated_by string, is_active_customer boolean")
 D1, D2, D3, D4 = date(2024, 7, 15), date(2024, 7, 31), date(2024, 8, 15), date(2024, 8, 31)
 
 # Made-up fact rows for the test: repeated rows, NULL ids and periods, ad hoc scopes shown
 # with the change tracker, a denominator row without a tool, a migration dated later than its use.
 FACT_ROWS = [
-    ("Change Tracker", D1, D2, "i1", "a1", "m1", "Customer", "Customer"),
-    ("Change Tracker", D1, D2, "i1", "a1", "m1", "Customer", "Customer"),
-    ("Adhoc Scope", D1, None, "s1", "a2", None, "Implementer", None),
-    ("Change Tracker", D2, D2, "i2", "a2", "m2", "Implementer", "Customer"),
-    ("Change Tracker", D3, None, None, "a3", None, "Customer", None),
-    ("Tenant Compare", D1, D4, "t1", "a1", "m3", "Customer", "Implementer"),
-    ("Tenant Compare", D3, None, "t2", None, None, "Implementer", None),
-    ("Tenant Compare", None, D3, "t3", "a4", "m4", None, "Customer"),
-    ("Foundation Recipe", D2, D2, "f1", "a5", "m5", "Implementer", "Implementer"),
-    ("Foundation Recipe", D4, D4, "f2", "a5", "m6", "Implementer", "Implementer"),
-    ("Foundation Recipe", D4, D4, "f3", "a6", None, "Customer", None),
-    (None, D4, None, None, "a7", None, None, None),
+    ("Change Tracker", D1, D2, "i1", "a1", "m1", "Customer", "Customer", True),
+    ("Change Tracker", D1, D2, "i1", "a1", "m1", "Customer", "Customer", False),
+    ("Adhoc Scope", D1, None, "s1", "a2", None, "Implementer", None, True),
+    ("Change Tracker", D2, D2, "i2", "a2", "m2", "Implementer", "Customer", False),
+    ("Change Tracker", D3, None, None, "a3", None, "Customer", None, True),
+    ("Tenant Compare", D1, D4, "t1", "a1", "m3", "Customer", "Implementer", False),
+    ("Tenant Compare", D3, None, "t2", None, None, "Implementer", None, True),
+    ("Tenant Compare", None, D3, "t3", "a4", "m4", None, "Customer", False),
+    ("Foundation Recipe", D2, D2, "f1", "a5", "m5", "Implementer", "Implementer", True),
+    ("Foundation Recipe", D4, D4, "f2", "a5", "m6", "Implementer", "Implementer", False),
+    ("Foundation Recipe", D4, D4, "f3", "a6", None, "Customer", None, True),
+    (None, D4, None, None, "a7", None, None, None, False),
 ]
 
 
 def brute_usage_trend(rows, user_type):
     keep_all = user_type.upper() == "ALL"
-    use = defaultdict(lambda: {"inst": set(), "acct": set(), "mig_acct": set(), "mig": set()})
-    for tool_cat, period, mig_period, inst, acct, mig, created, migrated in rows:
+    use = defaultdict(lambda: {"inst": set(), "acct": set(), "mig": set()})
+    for tool_cat, period, mig_period, inst, acct, mig, created, migrated, _ in rows:
         if tool_cat is None:
             continue
         tool = "Change Tracker" if tool_cat == "Adhoc Scope" else tool_cat
@@ -46,11 +46,10 @@ def brute_usage_trend(rows, user_type):
                 cell["inst"].add(inst)
             if acct is not None:
                 cell["acct"].add(acct)
-                if mig is not None:
-                    cell["mig_acct"].add(acct)
         if mig_period is not None and (keep_all or migrated == user_type) and mig is not None:
             use[(tool, mig_period)]["mig"].add(mig)
-    observed = [k for k, c in use.items() if c["inst"]]
+    active = len({r[4] for r in rows if r[8]} - {None})
+    observed = [k for k, c in use.items() if any(c.values())]
     periods = sorted({p for _, p in observed})
     tools = {t for t, _ in observed}
     out = {}
@@ -59,10 +58,10 @@ def brute_usage_trend(rows, user_type):
         for p in periods:
             c = use.get((tool, p))
             usage, adoption = (len(c["inst"]), len(c["acct"])) if c else (0, 0)
-            migrating, migrations = (len(c["mig_acct"]), len(c["mig"])) if c else (0, 0)
+            migrations = len(c["mig"]) if c else 0
             series.append({"tool": tool, "period": p, "usage_volume": usage, "adoption_volume": adoption,
                            "migration_volume": migrations,
-                           "adoption_rate": migrating / adoption if adoption else None})
+                           "adoption_rate": adoption / active})
         n = len(series)
         for i, row in enumerate(series):
             row["idx"], row["is_last"] = i + 1, i + 1 == n

@@ -9,6 +9,8 @@ folder named by ``spark.checkpoint.dir`` and return what they stored.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,14 @@ from .plans import activity as act
 from .plans import builds as bld
 from .plans import catalogs as cat
 from .plans import deployments as dep
+from .plans import entitlements as ent
 from .plans import fact as fct
 from .plans import load_requests as lrq
 from .plans import usage as usg
 from .plans import logs
 from .plans import penetration as pen
 from .plans import performance as perf
+from .plans import registry as reg
 from .sources import sinks
 from .sources.store import table_location
 from .sources.tables import Tables, table_path
@@ -30,6 +34,7 @@ from .streaming import jobs as streams
 from .functions.periods import ReportingWindow
 from .config import DEFAULT_AS_OF
 
+REGISTRY_RUN_AT = datetime(2024, 12, 20, 23, 0, 0)
 LOG_TABLES = ["tracker_events", "compare_events", "scopes", "scope_inputs", "migrations", "builds",
               "load_requests", "runs"]
 
@@ -219,7 +224,7 @@ def recipe_tags(spark: SparkSession, source_dir: str) -> DataFrame:
                     table_location(spark, source_dir, "recipe_tags_csv"))
     exported = bld.foundation_builds(builds).withColumn("recipe_execution_tags", F.to_json("recipe_execution_tags"))
     sinks.write_csv(exported, table_location(spark, source_dir, "recipe_builds_csv"),
-                    sort_by=[F.col("time").asc_nulls_last()])
+                    sort_by=["wd_event_date", F.col("time").asc_nulls_last()])
     return groups
 
 
@@ -294,17 +299,9 @@ def first_migration_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return act.first_migration_period(_activity(t), t.tenants)
 
 
-REGISTRY_PATH_CONF = "uptake.registry.path"
-
-
 def _registry(spark: SparkSession, source_dir: str) -> DataFrame | None:
-    """The programme registry named by the ``uptake.registry.path`` setting, if any.
-
-    Reports mark programme (GO) customers against it; without it the flag is
-    false for every account.
-    """
-    path = spark.conf.get(REGISTRY_PATH_CONF, None)
-    return spark.read.parquet(path) if path and sinks.exists(spark, path) else None
+    """The registry of programme (GO) accounts, if ``source_dir`` holds one; without it no account is marked."""
+    return Tables(spark, source_dir).programme_registry if sinks.exists(spark, table_path(source_dir, "programme_registry")) else None
 
 
 def activity_overall(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -507,3 +504,35 @@ def stream_first_seen_tenants(spark: SparkSession, source_dir: str) -> DataFrame
     out, ckpt = _stream_paths(spark, source_dir, "stream_first_seen")
     streams.run_first_seen_tenants(spark, table_path(source_dir, "tracker_events"), out, ckpt)
     return streams.first_seen_tenants(spark, out)
+
+
+# ----------------------------------------------- entitlements and programmes
+
+def entitled_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return ent.entitled_customers(t.entitlements, t.deployment_versions, t.accounts)
+
+
+def customer_deployments(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return ent.customer_deployments(t.deployment_versions, t.accounts)
+
+
+def blended_penetration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ent.blended_penetration(entitled_customers(spark, source_dir), migration_tool_usage(spark, source_dir))
+
+
+def programme_registry_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add accounts that either warehouse's opportunities newly name to a stored copy of the registry; returns the copy."""
+    t = Tables(spark, source_dir)
+    path = table_location(spark, source_dir, "programme_registry")
+    if not sinks.exists(spark, path):
+        sinks.overwrite_table(t.programme_registry, path)
+    primary, secondary = (reg.programme_accounts(t.opportunities.where(F.col("warehouse") == w)) for w in ("primary", "secondary"))
+    reg.append_new_ids(primary, secondary, path, REGISTRY_RUN_AT)
+    return spark.read.schema(reg.REGISTRY_SCHEMA).parquet(path)
+
+
+def programme_registry_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return reg.registry_summary(t.programme_registry, t.accounts, t.opportunities)

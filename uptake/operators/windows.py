@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.sinks import ensure_checkpoint_dir
+
 
 def nth_qualifying(key: Sequence[str], order: Sequence[Column], predicate: Column) -> Column:
     """Number qualifying rows 1, 2, 3 within the key in ``order``; other rows get NULL."""
@@ -110,6 +112,9 @@ def global_sequence(df: DataFrame, order: Sequence[Column], out: str = "seq",
     ranged = (df.withColumn("_tie", F.rand(seed)).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    # Both uses below must see the same partitions; Spark would draw new range boundaries for each.
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offs_w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(offs_w), F.lit(0)).alias("_off"))

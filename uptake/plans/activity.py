@@ -156,7 +156,7 @@ def first_migration_period(activity: DataFrame, tenants: DataFrame, by_tool: boo
 
 def latest_cohort_combos(deployments: DataFrame, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Latest start per account and deployment attribute combination, over the cohort-windowed deployments."""
-    cohorts = deployment_cohorts(deployments, as_of, rules)
+    cohorts = deployment_cohorts(deployments, as_of, rules, keep_missing_phase=True)
     return cohorts.groupBy("customer_sf_account_id", "product_area", "priming_partner_name", "type", "phase") \
                   .agg(F.max("deployment_start_date").alias("latest_deployment_start"))
 
@@ -183,7 +183,11 @@ def activity_report(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, s
         .select(F.col("customer_sf_account_id").alias("sf_account_id")).distinct() \
         .withColumn("_phase_x", F.lit(True))
     combos = latest_cohort_combos(deployments, as_of, rules).withColumnRenamed("customer_sf_account_id",
-                                                                                "sf_account_id")
+                                                                                "sf_account_id") \
+        .withColumn("_deployed", F.lit(True))
+    # A missing attribute of a deployment is Unknown; without any deployment it says so.
+    deployed = lambda c: F.when(F.col("_deployed"), fill_label(c, "Unknown", blank_is_null=True)) \
+        .otherwise(F.lit("No Deployment"))
     acc = accounts.select("sf_account_id", "account_name", "enterprise_size_group", "segment", "industry",
                           "super_industry", "segment_size_l1")
     dims = (dims.join(acc, "sf_account_id", "left").join(phase_x, "sf_account_id", "left")
@@ -199,10 +203,10 @@ def activity_report(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, s
         fill_label("industry", "Unknown").alias("industry"),
         fill_label("super_industry", "Unknown").alias("super_industry"),
         fill_label("segment_size_l1", "Unknown").alias("segment_size_l1"),
-        fill_label("product_area", "No Deployment").alias("deployment_product_area"),
-        fill_label("priming_partner_name", "No Deployment").alias("deployment_partner"),
-        fill_label("type", "No Deployment").alias("deployment_type"),
-        fill_label("phase", "No Deployment").alias("deployment_phase"),
+        deployed("product_area").alias("deployment_product_area"),
+        deployed("priming_partner_name").alias("deployment_partner"),
+        deployed("type").alias("deployment_type"),
+        deployed("phase").alias("deployment_phase"),
     ).distinct()
     out = first.join(dims, ["billing_id", "user_type", *extra])
     if registry is None:

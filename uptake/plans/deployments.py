@@ -29,19 +29,20 @@ def excluded_scope(rules: Rules = DEFAULT_RULES):
 
 
 def deployment_cohorts(deployments: DataFrame, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
-                       snapshot: bool = False) -> DataFrame:
+                       snapshot: bool = False, keep_missing_phase: bool = False) -> DataFrame:
     """Deployments in the standard or the shifted window, with qualification and exclusion flags.
 
     Standard: non-initial or Launch Express deployments started in ``[M(6), cut]``.
     Shifted: other initial deployments started in ``[M(12), cut - 6 months]``,
     since initial projects take longer to show use. The two are disjoint, so one
     scan with an OR of both serves them. The daily snapshot uses its own bounds:
-    standard ``[M(6), d]`` and Active only, shifted ``[M(12), M(6)]``.
+    standard ``[M(6), d]`` and Active only, shifted ``[M(12), M(6)]``. With
+    ``keep_missing_phase`` an initial deployment without a phase counts as shifted.
     """
     w = ReportingWindow.of(as_of)
     typ, phase = F.col("type"), F.col("phase")
     standard = (typ != F.lit(INITIAL)) | (phase == F.lit(LAUNCH_EXPRESS))
-    shifted = (typ == F.lit(INITIAL)) & (phase != F.lit(LAUNCH_EXPRESS))
+    shifted = (typ == F.lit(INITIAL)) & F.coalesce(phase != F.lit(LAUNCH_EXPRESS), F.lit(keep_missing_phase))
     status_ok = F.col("overall_status").isin(*ACTIVE_OR_COMPLETE)
     if snapshot:
         std_bounds, shift_bounds = (w.month(6), w.as_of), (w.month(12), w.month(6))

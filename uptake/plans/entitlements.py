@@ -9,12 +9,12 @@ from ..operators.aggregates import safe_ratio
 from ..operators.joins import join_prefix
 
 
-def explode_delimited(df: DataFrame, col: str, sep: str = ";", cap: int = 10, out: str = "product_area") -> DataFrame:
-    """One row per trimmed, non-empty token among the first ``cap`` of a delimited list.
+def explode_delimited(df: DataFrame, col: str, sep: str = ";", out: str = "product_area") -> DataFrame:
+    """One row per trimmed, non-empty token of a delimited list.
 
     A NULL list gives one row with a NULL token; an empty list gives none.
     """
-    tokens = F.slice(F.split(F.col(col), F.lit(sep)), 1, cap)
+    tokens = F.split(F.col(col), F.lit(sep))
     exploded = df.select("*", F.posexplode_outer(tokens).alias("_pos", "_tok"))
     tok = F.regexp_replace(F.col("_tok"), r"^\s+|\s+$", "")
     kept = exploded.where(F.col(col).isNull() | (tok != F.lit("")))
@@ -30,28 +30,28 @@ def current_versions(versions: DataFrame) -> DataFrame:
 def entitled_customers(entitlements: DataFrame, versions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Deployed entitlements with a tenant prefix and go-live date x current deployments x product area.
 
-    Entitlements carry the 15-character account id; deployments and accounts the
-    18-character one, matched on its first 15 characters.
+    Deployment versions carry the 15-character account id, entitlements and
+    accounts the 18-character one; they match on the first 15 characters.
     """
     live = entitlements.where((F.col("deployment_status") == F.lit("Deployed"))
                               & F.col("customer_tenant_prefix").isNotNull()
                               & F.col("initial_go_live_date").isNotNull())
-    deps = explode_delimited(current_versions(versions), "product_area_list")
+    deps = explode_delimited(current_versions(versions).withColumnRenamed("product_area", "areas"), "areas")
     joined = join_prefix(live, deps, "account_id", "customer_id")
     acc = accounts.select(F.col("sf_account_id").alias("long_account_id"), "account_name")
     return join_prefix(joined, acc, "account_id", "long_account_id").select(
         "account_id", "long_account_id", "account_name", "customer_tenant_prefix", "initial_go_live_date",
-        "deployments_id", "deployment_type", "deployment_phase", "overall_status", "product_area",
+        "deployment_id", "deployment_type", "deployment_phase", "overall_status", "product_area",
         "area_position").distinct()
 
 
 def customer_deployments(versions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Current deployments x product area, with the 18-character account id when it is known (any status)."""
-    deps = explode_delimited(current_versions(versions), "product_area_list")
+    deps = explode_delimited(current_versions(versions).withColumnRenamed("product_area", "areas"), "areas")
     acc = accounts.select(F.col("sf_account_id").alias("long_account_id"), "account_name")
     return join_prefix(deps, acc, "customer_id", "long_account_id").select(
-        "customer_id", "long_account_id", "account_name", "deployments_id", "deployments_name",
-        "deployment_partner", "deployment_type", "deployment_phase", "overall_status", "product_area",
+        "customer_id", "long_account_id", "account_name", "deployment_id", "deployment_partner_name",
+        "deployment_type", "deployment_phase", "overall_status", "product_area",
         "area_position")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import (CT_INPUT, DEFAULT_AS_OF, DEFAULT_RULES, FOUNDATION_BUILD, MATERIALIZED_SCOPE,
                       MIGRATION_RECIPE, PUSH_EVENT, TC_INPUT, USER_TYPES, Rules)
 from ..functions.periods import ReportingWindow, day_of, half_month_end
-from ..functions.text import param_filter
+from ..functions.text import fill_label, param_filter
 from ..operators.joins import mark_membership
 from ..operators.windows import (any_in_partition, linear_trend, nth_qualifying, series_position,
                                  trend_variance)
@@ -89,13 +89,16 @@ def attributed_events(tracker: DataFrame, compare: DataFrame, scopes: DataFrame,
                    .unionByName(adhoc.select(F.col("instance").alias("source_object_id"))).distinct()
     kinds = bridge.groupBy("source_object_id").agg(
         F.bool_or(F.col("input_type") == F.lit(CT_INPUT)).alias("_ct"),
-        F.bool_or(F.col("input_type") == F.lit(TC_INPUT)).alias("_tc"))
+        F.bool_or(F.col("input_type") == F.lit(TC_INPUT)).alias("_tc"),
+        F.min(F.when(F.col("input_type") == F.lit(CT_INPUT), F.col("input_id"))).alias("_ct_input"),
+        F.min(F.when(F.col("input_type") == F.lit(TC_INPUT), F.col("input_id"))).alias("_tc_input"))
     inferred = F.when(F.coalesce("_ct", F.lit(False)), F.lit("Change Tracker")) \
                 .when(F.coalesce("_tc", F.lit(False)), F.lit("Tenant Compare")).otherwise(F.lit("Adhoc Scope"))
     orphans = pushes.join(covered, "source_object_id", "left_anti").join(kinds, "source_object_id", "left") \
         .select(F.col("cc_tenant").alias("tenant"), F.lit(None).cast("date").alias("biweekly_period"),
                 F.lit(None).cast("timestamp_ntz").alias("interaction_exact_date"),
-                inferred.alias("tool_category"), F.col("source_object_id").alias("tool_instance_id"),
+                inferred.alias("tool_category"),
+                F.coalesce("_ct_input", "_tc_input", "source_object_id").alias("tool_instance_id"),
                 "migration_id", half_month_end("_mtime").alias("migration_biweekly_period"), "migrated_by",
                 F.lit("Migrated").alias("interaction_status"), F.lit(None).cast("string").alias("build_status"),
                 F.lit(None).cast("string").alias("created_by")).distinct()
@@ -143,7 +146,7 @@ def deployment_base(events: DataFrame, accounts: DataFrame, tenants: DataFrame,
     id; an account with no non-excluded deployment gets a placeholder numbered 0.
     """
     w = ReportingWindow.of(as_of)
-    cohorts = deployment_cohorts(deployments, as_of, rules)
+    cohorts = deployment_cohorts(deployments, as_of, rules, keep_missing_phase=True)
     attrs = accounts.select("sf_account_id", "billing_id", "account_name", "enterprise_size_group", "segment",
                             "industry", "super_industry", "segment_size_l1")
     active = active_customers(accounts, tenants, deployments, w.cut, rules) \
@@ -153,13 +156,15 @@ def deployment_base(events: DataFrame, accounts: DataFrame, tenants: DataFrame,
         .where(F.col("segment").isNull() | ~F.col("segment").isin(*rules.excluded_segments)).drop("segment")
     key = ["sf_account_id"]
     order = [F.col("deployment_start_date").asc_nulls_last(), F.col("sf_deployment_id")]
+    counts = F.col("qualifies_as_active") & ~F.col("is_excluded_scope")
+    label = lambda c: fill_label(c, "Unknown", blank_is_null=True)
     numbered = windowed.select(
         "sf_account_id", "sf_deployment_id", "deployment_start_date",
-        F.col("phase").alias("deployment_phase"), F.col("product_area").alias("deployment_product_area"),
-        F.col("priming_partner_name").alias("deployment_partner"), F.col("type").alias("deployment_type"),
+        label("phase").alias("deployment_phase"), label("product_area").alias("deployment_product_area"),
+        label("priming_partner_name").alias("deployment_partner"), label("type").alias("deployment_type"),
         F.col("overall_status").alias("deployment_overall_status"), "qualifies_as_active", "is_excluded_scope",
-        nth_qualifying(key, order, F.col("qualifies_as_active")).alias("nth_active_deployment"),
-        any_in_partition(key, F.col("qualifies_as_active")).alias("has_active_deployment"))
+        nth_qualifying(key, order, counts).alias("nth_active_deployment"),
+        any_in_partition(key, counts).alias("has_active_deployment"))
     universe = (events.select(F.col("customer_sf_account_id").alias("sf_account_id"))
                 .unionByName(active.select("sf_account_id"))
                 .unionByName(numbered.select("sf_account_id")).where(F.col("sf_account_id").isNotNull()).distinct())
@@ -203,8 +208,8 @@ def usage_trend(fact: DataFrame, user_type: str = "All") -> DataFrame:
     Ad hoc scopes are shown with the change tracker. Denominator rows carry no
     tool and are left out. Each tool's series covers every observed period (0
     when idle) and gets a position, a least-squares line and trailing variance
-    for usage and adoption; the adoption rate is accounts with a migration over
-    accounts with use.
+    for usage and adoption; the adoption rate is the share of active
+    customers that the accounts with use come to.
 
     ``user_type`` narrows use to instances created by that user type and
     migrations to those migrated by it; ``All`` (any case) keeps everyone.
@@ -225,12 +230,10 @@ def usage_trend(fact: DataFrame, user_type: str = "All") -> DataFrame:
     counts = ev.groupBy("tool", "period").agg(
         F.count_distinct(F.when(use, F.col("tool_instance_id"))).alias("usage_volume"),
         F.count_distinct(F.when(use, F.col("customer_sf_account_id"))).alias("adoption_volume"),
-        F.count_distinct(F.when(use & F.col("migration_id").isNotNull(), F.col("customer_sf_account_id")))
-         .alias("_migrating_accounts"),
         F.count_distinct(F.when(~use & F.col("migration_id").isNotNull(), F.col("migration_id")))
          .alias("migration_volume"))
     # Observed periods and tools come from the small aggregate, not another pass over the fact.
-    observed = counts.where(F.col("usage_volume") > 0)
+    observed = counts.where((F.col("usage_volume") > 0) | (F.col("adoption_volume") > 0) | (F.col("migration_volume") > 0))
     periods = observed.select("period").distinct()
     tools = observed.select("tool").distinct()
     # Every observed period once per observed tool; the tool list is fixed, so an explode replaces a join.
@@ -239,10 +242,9 @@ def usage_trend(fact: DataFrame, user_type: str = "All") -> DataFrame:
                           .alias("tool")).join(tools, "tool", "left_semi")
     s = grid.join(counts, ["tool", "period"], "left")
     s = s.select("tool", "period", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                     for c in ("usage_volume", "adoption_volume", "migration_volume",
-                                               "_migrating_accounts")])
-    s = s.withColumn("adoption_rate", F.when(F.col("adoption_volume") > 0,
-                                             F.col("_migrating_accounts") / F.col("adoption_volume")))
+                                     for c in ("usage_volume", "adoption_volume", "migration_volume")])
+    active = fact.where("is_active_customer").agg(F.count_distinct("customer_sf_account_id")).scalar()
+    s = s.withColumn("adoption_rate", F.col("adoption_volume") / F.nullif(active, F.lit(0)))
     s = series_position(s, ["tool"], "period")
     out = s
     for measure in ("usage_volume", "adoption_volume"):
@@ -251,4 +253,4 @@ def usage_trend(fact: DataFrame, user_type: str = "All") -> DataFrame:
             .withColumnRenamed("slope", f"{prefix}_slope").withColumnRenamed("intercept", f"{prefix}_intercept") \
             .withColumnRenamed("fitted", f"{prefix}_fitted")
         out = trend_variance(out, ["tool"], "period", measure, f"{prefix}_fitted", out=f"{prefix}_variance")
-    return out.drop("_migrating_accounts")
+    return out

@@ -29,7 +29,7 @@ def validation_reason(now: datetime = DEFAULT_NOW):
     return (F.when(F.col("time").isNull(), F.lit("null_time"))
              .when(F.col("time") > F.lit(now).cast("timestamp_ntz"), F.lit("future_time"))
              .when(~F.coalesce(valid_day, F.lit(False)), F.lit("bad_partition"))
-             .when(~F.coalesce(F.col("change_tracker_wid").rlike(r"^[0-9a-f]{32}$"), F.lit(False)),
+             .when(~F.coalesce(F.col("change_tracker_wid").rlike(r"\A[0-9a-f]{32}\z"), F.lit(False)),
                    F.lit("bad_wid"))
              .when(F.col("tenant").isNull() | (F.trim(F.col("tenant")) == F.lit("")), F.lit("no_tenant")))
 

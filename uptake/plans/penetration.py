@@ -43,10 +43,12 @@ def _tool_name(c: Column) -> Column:
 
 
 def _deployment_attrs(deployments: DataFrame) -> DataFrame:
+    """Attributes of real deployments; a missing one is Unknown, which tells it from an account without deployment."""
+    label = lambda c: fill_label(c, "Unknown", blank_is_null=True)
     return deployments.select(F.col("customer_sf_account_id").alias("sf_account_id"),
-                              F.col("type").alias("deployment_type"), F.col("phase").alias("deployment_phase"),
-                              F.col("product_area").alias("deployment_product_area"),
-                              F.col("priming_partner_name").alias("deployment_partner")).distinct()
+                              label("type").alias("deployment_type"), label("phase").alias("deployment_phase"),
+                              label("product_area").alias("deployment_product_area"),
+                              label("priming_partner_name").alias("deployment_partner")).distinct()
 
 
 def penetration_rows(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, scope_inputs: DataFrame,
@@ -70,7 +72,8 @@ def penetration_rows(tracker: DataFrame, compare: DataFrame, scopes: DataFrame,
     owners = tenants.where(F.col("billing_id").isNotNull()).select("billing_id", "sf_account_id").distinct()
     a = a.join(owners, "billing_id", "left")
     attrs = accounts.select("sf_account_id", "enterprise_size_group", "segment")
-    windowed = deployment_cohorts(deployments, d, rules, snapshot=True)
+    windowed = deployment_cohorts(deployments, d, rules, snapshot=True, keep_missing_phase=True) \
+        .where(~F.col("is_excluded_scope"))
     dep_attrs = _deployment_attrs(windowed)
     a = a.join(attrs, "sf_account_id", "left").join(dep_attrs, "sf_account_id", "left").select(
         F.lit("A").alias("src"), "sf_account_id", "billing_id", "user_type",
@@ -83,12 +86,10 @@ def penetration_rows(tracker: DataFrame, compare: DataFrame, scopes: DataFrame,
         .select(F.lit("B").alias("src"), "sf_account_id", "enterprise_size_group", "segment", "deployment_type",
                 "deployment_phase", "deployment_product_area", "deployment_partner")
     # Section C: windowed deployments outside the excluded segments (a NULL segment stays).
-    c = windowed.withColumnRenamed("customer_sf_account_id", "sf_account_id").join(attrs, "sf_account_id", "left") \
+    c = dep_attrs.join(attrs, "sf_account_id", "left") \
         .where(F.col("segment").isNull() | ~F.col("segment").isin(*rules.excluded_segments)) \
         .select(F.lit("C").alias("src"), "sf_account_id", "enterprise_size_group", "segment",
-                F.col("type").alias("deployment_type"), F.col("phase").alias("deployment_phase"),
-                F.col("product_area").alias("deployment_product_area"),
-                F.col("priming_partner_name").alias("deployment_partner"))
+                "deployment_type", "deployment_phase", "deployment_product_area", "deployment_partner")
     rows = a.unionByName(b, allowMissingColumns=True).unionByName(c, allowMissingColumns=True)
     labelled = rows.select(
         *[c for c in rows.columns if not c.startswith("deployment_")],
@@ -109,7 +110,7 @@ def snapshot_predicates(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     return {
         "_a": F.col("src") == F.lit("A"),
         "_b": F.col("src") == F.lit("B"),
-        "_c": F.col("src") == F.lit("C"),
+        "_deploys": F.col("any_active_deploy") == 1,
         "_real": ~phase.isin(*rules.snapshot_extra_phases, "No Deployment")
         & (F.coalesce(F.col("deployment_product_area"), F.lit("")) != F.lit("No Deployment")),
         "_impl": F.coalesce(F.col("user_type") == F.lit("Implementer"), F.lit(False))
@@ -137,9 +138,9 @@ def snapshot_metrics() -> list[tuple[str, Column]]:
     customer = c("_a") & c("_cust")
     metrics: list[tuple[str, Column]] = [
         ("active_customer_count", c("_b")),
-        ("active_deployment_count_all", c("_c") & c("_real")),
-        ("active_deployment_count_initial", c("_c") & c("_real") & c("_init")),
-        ("active_deployment_count_phase_x", c("_c") & c("_real") & c("_subs")),
+        ("active_deployment_count_all", c("_deploys") & c("_real")),
+        ("active_deployment_count_initial", c("_deploys") & c("_real") & c("_init")),
+        ("active_deployment_count_phase_x", c("_deploys") & c("_real") & c("_subs")),
     ]
     # (name fragment, tool test, whether "used" counts exist, customer count names)
     families = [

@@ -15,10 +15,9 @@ from ..functions.text import contains_any, upper_key
 def programme_accounts(opportunities: DataFrame, keywords: Sequence[str] = DEFAULT_RULES.partner_keywords,
                        exact: Sequence[str] | None = None) -> DataFrame:
     """Distinct account ids whose selected package contains a keyword (or, if ``exact`` is given, equals one)."""
-    pkg = F.col("external_selected_package_s__c")
+    pkg = F.col("selected_package")
     cond = pkg.isin(*exact) if exact else contains_any(pkg, keywords)
-    return opportunities.where(cond & F.col("accountid").isNotNull()).select(F.col("accountid").alias("account_id")) \
-                        .distinct()
+    return opportunities.where(cond & F.col("account_id").isNotNull()).select("account_id").distinct()
 
 
 def _spelled(ids: DataFrame, alias: str) -> DataFrame:
@@ -84,3 +83,15 @@ def append_new_ids(primary: DataFrame, secondary: DataFrame | None, path: str, n
     if n:
         append_rows(rows, path)
     return n
+
+
+def registry_summary(registry: DataFrame, accounts: DataFrame, opportunities: DataFrame, keyword: str = "GO") -> DataFrame:
+    """Per source: registered ids, first and last day, how many are known accounts and how many an opportunity still names."""
+    rows = registry.select("source", "snapshot_date", upper_key("account_id").alias("_key"))
+    for name, ids in (("_known", accounts.select(upper_key("sf_account_id").alias("_key"))),
+                      ("_named", programme_accounts(opportunities, [keyword]).select(upper_key("account_id").alias("_key")))):
+        rows = rows.join(ids.where(F.col("_key").isNotNull()).distinct().withColumn(name, F.lit(1)), "_key", "left")
+    return rows.groupBy("source").agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("snapshot_date").alias("first_date"),
+        F.max("snapshot_date").alias("last_date"), F.count("_known").alias("known_accounts"),
+        F.count("_named").alias("still_named"))

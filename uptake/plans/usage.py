@@ -32,8 +32,7 @@ def recipe_usage(deployments: DataFrame, accounts: DataFrame, tenants: DataFrame
     acc = accounts.select("sf_account_id", "account_name", "segment")
     base = (deployments.where(F.col("overall_status").isin("Active", "Complete")
                               & F.col("deployment_completion_date").isNotNull()
-                              & F.col("product_area").isNotNull()
-                              & ~F.col("product_area").isin(*rules.excluded_products)
+                              & ~F.coalesce(F.col("product_area").isin(*rules.excluded_products), F.lit(False))
                               & F.col("phase").isNotNull())
             .withColumnRenamed("customer_sf_account_id", "sf_account_id")
             .join(acc, "sf_account_id")

@@ -12,6 +12,17 @@ from pyspark.sql import types as T
 _REF = "struct<descriptor:string>"
 
 SCHEMAS: dict[str, str] = {
+    "opportunities": "opportunity_id string, account_id string, selected_package string, warehouse string",
+    "programme_registry": "account_id string, source string, first_seen_at timestamp_ntz, snapshot_date date",
+    "entitlements": (
+        "entitlement_id string, account_id string, customer_tenant_prefix string, deployment_status string, "
+        "initial_go_live_date date"
+    ),
+    "deployment_versions": (
+        "version_id string, deployment_id string, customer_id string, deployment_type string, "
+        "deployment_phase string, overall_status string, deployment_partner_name string, product_area string, "
+        "effective_start_date date, effective_end_date date, current_flag string"
+    ),
     "accounts": (
         "sf_account_id string, billing_id string, account_name string, enterprise_size_group string, "
         "segment string, industry string, super_industry string, segment_size_l1 string, "

@@ -95,7 +95,11 @@ def migration_dedup(spark: SparkSession, out: str) -> DataFrame:
 
 def run_first_seen_tenants(spark: SparkSession, source: str, out: str, checkpoint: str,
                            files_per_trigger: int | None = None) -> None:
-    """Append each new tenant key once, with its earliest time in the batch that first shows it."""
+    """Append each new tenant key once, with its earliest time in the batch that first shows it.
+
+    An earlier time (or the first one, after rows without a time) in a later batch is appended as a correction;
+    :func:`first_seen_tenants` takes the smallest.
+    """
     events = stream_source(spark, source, "tracker_events", files_per_trigger)
     key = F.lower(F.trim(F.col("tenant")))
     keyed = events.where(key.isNotNull() & (key != F.lit(""))).select(key.alias("tenant_key"), "time")
@@ -103,7 +107,9 @@ def run_first_seen_tenants(spark: SparkSession, source: str, out: str, checkpoin
     def append_new(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("tenant_key").agg(F.min("time").alias("first_seen"))
         if exists(spark, out):
-            firsts = firsts.join(spark.read.parquet(out).select("tenant_key"), "tenant_key", "left_anti")
+            known = first_seen_tenants(spark, out).select("tenant_key", F.col("first_seen").alias("_before"), F.lit(True).alias("_known"))
+            earlier = F.col("first_seen") < F.coalesce("_before", F.lit("9999-12-31").cast("timestamp_ntz"))
+            firsts = firsts.join(known, "tenant_key", "left").where(F.col("_known").isNull() | earlier).select("tenant_key", "first_seen")
         firsts.write.mode("append").parquet(out)
 
     q = (keyed.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint)
@@ -112,4 +118,6 @@ def run_first_seen_tenants(spark: SparkSession, source: str, out: str, checkpoin
 
 
 def first_seen_tenants(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema("tenant_key string, first_seen timestamp_ntz").parquet(out)
+    """One row per tenant key with its smallest time so far; NULL while no row had one."""
+    log = spark.read.schema("tenant_key string, first_seen timestamp_ntz").parquet(out)
+    return log.groupBy("tenant_key").agg(F.min("first_seen").alias("first_seen"))
