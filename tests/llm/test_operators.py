@@ -279,14 +279,14 @@ def test_toxicity_finds_held_out_documents(spark):
             text[k] = "grumble" + rng.choice(["", "d", "s", "."]) if toxic else text[k]
         rows.append((i, " ".join(text), int(toxic)))
     data = spark.createDataFrame(rows, "id long, text string, toxic int")
-    model = toxicity.learn(data.where("id % 4 > 0"))
+    model = toxicity.learn(data.drop("toxic"), data.where("id % 4 > 0"))
     held = toxicity.scored(data.where("id % 4 = 0").withColumn("score", F.lit("x")), model).select("row.toxic", F.col("score") > 0.5).collect()
     assert sum(r[0] == int(r[1]) for r in held) > 0.95 * len(held)
     odd = documents(spark, [None, "", " \n", "a " * 100_000, "...", " "])
     assert all(0 <= r.score <= 1 for r in toxicity.scored(odd, model).collect())
     assert toxicity.scored(odd.limit(0), model).count() == 0
     for labels in (data.limit(0), data.where("toxic = 0")):
-        assert all(0 <= r.score <= 0.5 for r in toxicity.scored(odd, toxicity.learn(labels)).collect())
+        assert all(0 <= r.score <= 0.5 for r in toxicity.scored(odd, toxicity.learn(data, labels)).collect())
 
 
 def test_network_gradients():

@@ -66,7 +66,7 @@ def _held_out(doc_id: Column) -> Column:
 def toxicity_model(docs: DataFrame, labels: DataFrame):
     """A model learned from the labelled documents that aren't held out for measuring."""
     labels = labels.select(F.col("doc_id").alias("id"), "toxic").where(~_held_out(F.col("id")))
-    return toxicity.learn(docs.select(F.col("doc_id").alias("id"), "text").join(labels, "id"))
+    return toxicity.learn(docs.select(F.col("doc_id").alias("id"), "text"), labels)
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:

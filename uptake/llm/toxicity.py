@@ -231,15 +231,16 @@ def fit_logistic(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.n
     return beta
 
 
-def learn(labelled: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """A network and its document-level function from rows (id, text, toxic).
+def learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """A network and its document-level function from documents (id, text) and labels (id, toxic).
 
     Learns from ``SAMPLE_DOCS`` documents of each label at most, chosen by a hash of the id and weighted back to their real
     shares. Every fourth one is kept for the document-level function. Without both labels every score is the base rate.
     """
-    known = labelled.where("toxic IN (0, 1)")
+    known = labels.where("id IS NOT NULL AND toxic IN (0, 1)")
     sizes = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
-    picked = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS) for y in (0, 1)]
+    some = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS).select("id", F.lit(y).alias("toxic")) for y in (0, 1)]
+    picked = docs.select("id", "text").join(F.broadcast(some[0].union(some[1])), "id").select("text", "toxic")  # at most two samples of labels
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Only the windows to learn from leave the task, so a very long text is no burden."""
@@ -251,7 +252,7 @@ def learn(labelled: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
                 starts = [min(k * count // taken * STRIDE, max(0, len(words) - WINDOW)) for k in range(taken)]
                 yield pa.RecordBatch.from_arrays([pa.array([[" ".join(words[s:s + WINDOW]) for s in starts]], pa.list_(pa.string())), b.column(1)[i:i + 1]], names=["windows", "toxic"])
 
-    rows = [r for p in picked for r in p.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(excerpt, "windows array<string>, toxic int").collect()]
+    rows = picked.mapInArrow(excerpt, "windows array<string>, toxic int").collect()
     labels = np.array([r[1] for r in rows], dtype=np.float32)
     if len(set(labels)) < 2:
         rate = (sizes.get(1, 0) + 0.1) / (sum(sizes.values()) + 1)
