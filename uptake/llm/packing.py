@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .numbering import number_within
+from .shingles import word_counts
+from .staging import staged
 
 EXACT_LENGTHS = 256  # longer ones are rounded up to a multiple of 1/128 of their power of two
 BUCKETS = 16
 TOKENS_PER_BATCH = 65_536
 
 
-def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+@F.arrow_udf(returnType=T.LongType())
+def word_count(texts: pa.Array) -> pa.Array:
+    """Words of each text, 0 for NULL."""
+    return pa.array(word_counts(texts))
 
 
 def rounded_up(length: Column) -> Column:
@@ -66,7 +72,7 @@ def packed(docs: DataFrame, length: Column, id_col: str = "doc_id", buckets: int
     Returns ``id``, ``n_tokens``, ``padded_length`` (the bucket's bound), ``batch`` (from 0 within its bucket) and ``slot``
     (row in the batch). Repeated ids get a slot each; an empty table gives an empty result.
     """
-    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens"))
+    rows = staged(docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens")))  # texts are read once
     histogram = rows.groupBy(rounded_up(F.col("n_tokens")).alias("bin")).agg(F.count(F.lit(1)), F.sum("n_tokens")).orderBy("bin").collect()
     columns = [np.array([r[i] for r in histogram], dtype=np.int64) for i in range(3)]
     bounds = bucket_bounds(*columns, buckets)

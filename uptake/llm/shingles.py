@@ -48,6 +48,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def word_counts(texts: pa.Array) -> np.ndarray:
+    """The number of words of every text."""
+    data, bounds = text_bytes(texts)
+    starts = ~_IS_SPACE[data]
+    firsts = bounds[:-1][np.diff(bounds) > 0]
+    at_first = starts[firsts]
+    starts[1:] &= _IS_SPACE[data[:-1]]
+    starts[firsts] = at_first
+    return np.diff(np.searchsorted(np.flatnonzero(starts), bounds))
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash per word in text order, and each text's bounds in that list."""
     n = len(data)
