@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from .plans import accounts as acc
 from .plans import activity as act
+from .plans import adoption as adp
 from .plans import builds as bld
 from .plans import catalogs as cat
 from .plans import deployments as dep
 from .plans import entitlements as ent
 from .plans import fact as fct
+from .plans import integrity
 from .plans import load_requests as lrq
 from .plans import usage as usg
 from .plans import logs
@@ -536,3 +538,33 @@ def programme_registry_update(spark: SparkSession, source_dir: str) -> DataFrame
 def programme_registry_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return reg.registry_summary(t.programme_registry, t.accounts, t.opportunities)
+
+
+# --------------------------------------------------- adoption and data quality
+
+def adoption_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return adp.adoption_retention(t.tracker_events, t.compare_events, t.tenants)
+
+
+def idle_entitled_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return adp.idle_entitled_accounts(t.entitlements, t.accounts, t.tenants, t.tracker_events, t.compare_events)
+
+
+def scope_migration_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return adp.scope_migration_funnel(t.scopes, t.scope_inputs, t.migrations)
+
+
+def deployment_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dep.deployment_status_history(Tables(spark, source_dir).deployment_versions)
+
+
+def recipe_build_deployments(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return bld.recipe_build_deployments(t.builds, t.accounts, t.deployments, t.programme_registry)
+
+
+def reference_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.reference_integrity(Tables(spark, source_dir))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import COMPLETED, DEFAULT_AS_OF, FOUNDATION_BUILD, MIGRATION_RECIPE
-from ..functions.periods import ReportingWindow, day_of, half_month_end
-from ..functions.text import synthetic_id, timestamp_text
+from ..functions.periods import ReportingWindow, day_of, half_month_end, month_start
+from ..functions.text import fill_label, synthetic_id, timestamp_text
 from ..operators.aggregates import resolve_status
+from ..operators.joins import mark_membership
 from ..sources.tables import scan_window
+from .deployments import recent_deployments
 
 RECIPE_TYPES = (FOUNDATION_BUILD, MIGRATION_RECIPE)
 
@@ -40,6 +42,29 @@ def recipe_build_events(builds: DataFrame, accounts: DataFrame, as_of=DEFAULT_AS
                          "build_status")
 
 
+def recipe_build_deployments(builds: DataFrame, accounts: DataFrame, deployments: DataFrame, registry: DataFrame,
+                             as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Windowed recipe builds with their account's attributes and recent deployments, a row per build and deployment.
+
+    Accounts are flagged against the registry before they meet the builds.
+    """
+    recent = recent_deployments(deployments, ReportingWindow.of(as_of).month(6))
+    recent = recent.select(F.col("customer_sf_account_id").alias("sf_account_id"), "sf_deployment_id", "product_area",
+                           "priming_partner_name", "phase", "type", month_start("deployment_start_date").alias("deployment_month"))
+    acc = mark_membership(accounts, "sf_account_id", registry, "account_id", "go_customer").select(
+        F.col("billing_id").alias("customer_billing_id"), "sf_account_id", "go_customer", "account_name",
+        *[fill_label(c, "Unknown").alias(c) for c in ("enterprise_size_group", "segment", "super_industry")])
+    recipe = F.when(F.col("build_type") == F.lit(FOUNDATION_BUILD), "Foundation").otherwise("Migration")
+    day = day_of("wd_event_date")
+    return (windowed_recipe_builds(builds, as_of).join(acc, "customer_billing_id").join(recent, "sf_account_id", "left")
+            .select(recipe.alias("recipe_type"), "customer_billing_id", day.alias("wd_event_date"), half_month_end(day).alias("period"),
+                    "build_status", "sf_account_id", "go_customer", "account_name", "enterprise_size_group", "segment", "super_industry",
+                    fill_label("product_area", "No Deployment").alias("deployment_product_area"),
+                    fill_label("priming_partner_name", "No Deployment").alias("deployment_partner"),
+                    fill_label("phase", "No Deployment").alias("deployment_phase"), fill_label("type", "No Deployment").alias("deployment_type"),
+                    "sf_deployment_id", "deployment_month"))
+
+
 def recipe_build_customers(builds: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distinct building and completing customers and build rows per recipe tool and half-month."""
     b = windowed_recipe_builds(builds, as_of)

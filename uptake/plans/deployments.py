@@ -6,13 +6,13 @@ each plus aggregations or windows keyed by account.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, DEFAULT_RULES, INITIAL, LAUNCH_EXPRESS, Rules
-from ..functions.periods import ReportingWindow, as_date
+from ..functions.periods import ReportingWindow, add_months, as_date
 from ..operators.windows import any_in_partition, nth_qualifying
 
 ACTIVE_OR_COMPLETE = ("Active", "Complete")
@@ -146,3 +146,25 @@ def deployment_product_areas(deployments: DataFrame, trim_blank: bool = True) ->
     return (deployments.where(area != F.lit(""))
                        .select("sf_deployment_id", F.col("product_area").alias("old_product_area"))
                        .distinct())
+
+
+def deployment_status_history(versions: DataFrame, first: date = date(2023, 1, 1), last: date = date(2024, 12, 1)) -> DataFrame:
+    """Deployments and accounts per status and type at every month end from ``first``'s month to ``last``'s.
+
+    Of several versions in force the latest start counts, then the greatest version id. ``entered`` counts deployments
+    that were not in force at the month end before, or had another status. Versions are dealt out by deployment once,
+    which serves the choice of the version as well as the look back.
+    """
+    months = (last.year - first.year) * 12 + last.month - first.month
+    ends = [add_months(first.replace(day=1), k) - timedelta(days=1) for k in range(months + 2)]
+    holds = lambda m: (F.col("effective_start_date") <= m) & (F.col("effective_end_date").isNull() | (F.col("effective_end_date") > m))
+    latest = F.max_by(F.struct("overall_status", "deployment_type", "customer_id"), F.struct("effective_start_date", "version_id"))
+    in_force = (versions.repartition("deployment_id")
+                .withColumn("month_end", F.explode(F.filter(F.array(*[F.lit(m) for m in ends]), holds)))
+                .groupBy("deployment_id", "month_end").agg(latest.alias("version")).select("deployment_id", "month_end", "version.*"))
+    before = Window.partitionBy("deployment_id").orderBy("month_end")
+    stayed = ((F.lag("month_end").over(before) == F.last_day(F.add_months("month_end", -1)))
+              & F.lag("overall_status").over(before).eqNullSafe(F.col("overall_status")))
+    return (in_force.withColumn("entered", ~F.coalesce(stayed, F.lit(False))).where(F.col("month_end") > F.lit(ends[0]))
+            .groupBy("month_end", "overall_status", "deployment_type")
+            .agg(F.count(F.lit(1)).alias("deployments"), F.count_distinct("customer_id").alias("accounts"), F.count_if("entered").alias("entered")))
