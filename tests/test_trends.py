@@ -90,7 +90,8 @@ def brute_usage_trend(rows, user_type):
 @pytest.mark.parametrize("user_type", ["All", "all", "Customer", "Implementer"])
 def test_usage_trend_matches_brute_force(spark, user_type):
     fact = spark.createDataFrame(FACT_ROWS, FACT_SCHEMA)
-    got = {(r["tool"], r["period"]): r.asDict() for r in fct.usage_trend(fact, user_type).collect()}
+    customers = fact.where("is_active_customer").select(fact["customer_sf_account_id"].alias("sf_account_id"))
+    got = {(r["tool"], r["period"]): r.asDict() for r in fct.usage_trend(fact, customers, user_type).collect()}
     want = brute_usage_trend(FACT_ROWS, user_type)
     assert set(got) == set(want)
     for key, w in want.items():

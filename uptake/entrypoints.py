@@ -9,7 +9,7 @@ folder named by ``spark.checkpoint.dir`` and return what they stored.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from .plans import logs
 from .plans import penetration as pen
 from .plans import performance as perf
 from .plans import registry as reg
+from .plans import snapshot_history as history
 from .sources import sinks
 from .sources.store import table_location
 from .sources.tables import Tables, table_path
@@ -330,9 +331,12 @@ def qualifying_tenants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- penetration
 
+def _penetration_inputs(t: Tables) -> list[DataFrame]:
+    return [t.tracker_events, t.compare_events, t.scopes, t.scope_inputs, t.migrations, t.builds, t.tenants, t.accounts, t.deployments]
+
+
 def _penetration_rows(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return pen.penetration_rows(t.tracker_events, t.compare_events, t.scopes, t.scope_inputs, t.migrations,
-                                t.builds, t.tenants, t.accounts, t.deployments, as_of)
+    return pen.penetration_rows(*_penetration_inputs(t), as_of)
 
 
 def penetration_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -355,8 +359,6 @@ def store_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, co
     The day's partition is overwritten dynamically, so reruns are idempotent and
     other days are untouched. With ``dry_run`` the snapshot is returned unstored.
     """
-    from datetime import datetime
-
     t = Tables(spark, source_dir)
     stamp = computed_at or datetime.now().replace(microsecond=0)
     day = pen.snapshot_day(_penetration_rows(t, as_of), as_of, stamp, _registry(spark, source_dir))
@@ -370,6 +372,23 @@ def store_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, co
     return stored.where(F.col("snapshot_date") == F.lit(ReportingWindow.of(as_of).as_of))
 
 
+def snapshot_backfill(spark: SparkSession, source_dir: str, first: date | None = None, last: date = DEFAULT_AS_OF,
+                      computed_at: datetime | None = None) -> DataFrame:
+    """Store the snapshot of every day from ``first`` to ``last`` in one run, and return those days as stored.
+
+    ``first`` defaults to the start of the sixth month before ``last``, as far back as the reports look. The logs are
+    read once for the whole range. Days stored before are replaced, others stay.
+    """
+    first = first or ReportingWindow.of(last).month(6)
+    t = Tables(spark, source_dir)
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("snapshot_date"))
+    rows = history.penetration_rows_between(*_penetration_inputs(t), first, last)
+    counts = pen.penetration_snapshot(rows, _registry(spark, source_dir), days=days)
+    path = snapshot_table(spark, source_dir)
+    sinks.replace_snapshot(pen.stored_form(counts, computed_at or datetime.now().replace(microsecond=0)), path, dry_run=False)
+    return spark.read.parquet(path).where(F.col("snapshot_date").between(F.lit(first), F.lit(last)))
+
+
 def penetration_snapshot_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily six-segment snapshot as of the default day, stored idempotently and validated."""
     return store_snapshot(spark, source_dir)
@@ -386,7 +405,7 @@ def attributed_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return _attributed(Tables(spark, source_dir))
 
 
-def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def unified_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The unified fact over attributed events checkpointed once in the shared folder.
 
     The fact reads the events twice (its account universe and the event rows),
@@ -398,12 +417,11 @@ def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return fct.unified_fact(events, t.accounts, t.tenants, t.deployments, _registry(spark, source_dir))
 
 
-def unified_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _fact(spark, source_dir)
-
-
 def usage_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fct.usage_trend(_fact(spark, source_dir))
+    """Trend of the events that belong to an account, against the customers active at the reporting cut."""
+    t = Tables(spark, source_dir)
+    events = _attributed(t).where(F.col("customer_sf_account_id").isNotNull())
+    return fct.usage_trend(events, dep.active_customers(t.accounts, t.tenants, t.deployments, ReportingWindow.of(DEFAULT_AS_OF).cut))
 
 
 # --------------------------------------------------------- usage and requests
@@ -437,7 +455,7 @@ def partner_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 def _stored_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     path = table_location(spark, source_dir, "performance")
     if sinks.exists(spark, path):
-        return spark.read.parquet(path)
+        return sinks.read_newest(spark, path)
     return spark.createDataFrame([], "month date")
 
 
@@ -458,9 +476,9 @@ def performance_refresh(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     Months from the start month on are recomputed (with module, composite flag
     and per-unit statistics) and replace every stored month from there, present
     in the new rows or not; months before the retention floor are dropped. The
-    new table is checkpointed in the shared folder before the old one is
-    replaced, so the overwrite never reads its own output. Nothing is written
-    when the reread yields no rows.
+    table holds a row per type, tool, environment and month, so it is stored
+    whole, beside the copy it replaces. Nothing is written when the reread
+    yields no rows.
     """
     path = table_location(spark, source_dir, "performance")
     stored = _stored_performance(spark, source_dir)
@@ -477,8 +495,28 @@ def performance_refresh(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
         table = kept.select(*perf.STORED_COLUMNS).unionByName(fresh)
     sinks.ensure_checkpoint_dir(spark)
     table = table.checkpoint(eager=True)
-    sinks.overwrite_table(table, path, ["month"])
-    return spark.read.parquet(path).select(*perf.STORED_COLUMNS)
+    sinks.replace_table(table, path)
+    return sinks.read_newest(spark, path).select(*perf.STORED_COLUMNS)
+
+
+def performance_refresh_check(spark: SparkSession, source_dir: str, stored_on: date = date(2024, 9, 10), as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Does an incremental refresh give the table that a full recomputation gives? One row per month.
+
+    Stores the table as of ``stored_on``, refreshes that copy as of ``as_of``, and compares it with a table computed
+    from all runs of the retention period.
+    """
+    runs, path = Tables(spark, source_dir).runs, table_location(spark, source_dir, "performance_refresh_check")
+    floor = perf.retention_floor(as_of)
+    first = perf.performance_table(runs, perf.retention_floor(stored_on), stored_on)
+    sinks.replace_table(first, path)
+    stored = sinks.read_newest(spark, path) if sinks.exists(spark, path) else first
+    start = perf.incremental_start(stored, as_of).first()["start_month"]
+    kept = stored.where((F.col("month") >= F.lit(floor)) & (F.col("month") < F.lit(start)))
+    refreshed = kept.unionByName(perf.performance_table(runs, start, as_of))
+    sinks.replace_table(refreshed, path)
+    if sinks.exists(spark, path):
+        refreshed = sinks.read_newest(spark, path)
+    return perf.compare_months(refreshed, perf.performance_table(runs, floor, as_of))
 
 
 # ------------------------------------------------------------------ streaming

@@ -76,10 +76,3 @@ class ReportingWindow:
     def shifted_cut(self) -> date:
         """The cut moved back six months (upper bound of the shifted deployment window)."""
         return add_months(self.cut, -6)
-
-
-def business_date(ts, zone: str = "America/Los_Angeles", cutoff_hour: int = 22) -> Column:
-    """Snapshot day of a UTC timestamp: local wall-clock date, the previous day before ``cutoff_hour``."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), _as_col(ts).cast("timestamp_ntz"))
-    d = local.cast("date")
-    return F.when(F.hour(local) < cutoff_hour, F.date_sub(d, 1)).otherwise(d)

@@ -26,12 +26,6 @@ def upper_key(c) -> Column:
     return F.when(k != F.lit(""), k)
 
 
-def blank_to_null(c) -> Column:
-    """NULL for NULL or values that are empty after trimming, else the value unchanged."""
-    c = _as_col(c)
-    return F.when(F.trim(c) != F.lit(""), c)
-
-
 def fill_label(c, label: str, blank_is_null: bool = False) -> Column:
     """Replace NULL (and optionally ``''``) with a label."""
     c = _as_col(c)
@@ -74,11 +68,6 @@ def strip_marker(c, markers: Sequence[str] = DESCRIPTOR_MARKERS) -> Column:
     return out
 
 
-def first_non_blank(*cols) -> Column:
-    """First value that is non-empty after lower-casing and trimming, lower-cased and trimmed."""
-    return F.coalesce(*[F.nullif(F.lower(F.trim(_as_col(c))), F.lit("")) for c in cols])
-
-
 def synthetic_id(*parts) -> Column:
     """Join parts with ``_``; NULL if any part is NULL (``concat``, not ``concat_ws``)."""
     pieces = []

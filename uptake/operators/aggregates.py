@@ -8,14 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_distinct_if(id_col, predicate: Column | None = None) -> Column:
-    """Exact distinct count of non-NULL ids, optionally only where ``predicate`` holds."""
-    c = F.col(id_col) if isinstance(id_col, str) else id_col
-    if predicate is not None:
-        c = F.when(predicate, c)
-    return F.count_distinct(c)
-
-
 def entity_flags(df: DataFrame, key: Sequence[str] | str, predicates: Mapping[str, Column]) -> DataFrame:
     """One row per entity with a 0/1 "any row matches" flag per predicate.
 
@@ -28,9 +20,11 @@ def entity_flags(df: DataFrame, key: Sequence[str] | str, predicates: Mapping[st
 
 
 def segment_counts(flags: DataFrame, segments: Sequence[tuple[str, str]], counts: Sequence[str],
-                   label: str = "market_segment") -> DataFrame:
+                   label: str = "market_segment", groups: DataFrame | None = None) -> DataFrame:
     """Sum 0/1 flags per overlapping segment; a segment with no members still gets a row of zeros.
 
+    With ``groups`` (a row per group, its columns also in ``flags``) that holds for each group, say for every day.
+
     ``segments`` pairs a segment label with the 0/1 membership column in ``flags``.
     The entity table is expanded to one row per (entity, segment) it belongs to by
     an ``inline`` of a literal array (no join), then summed per segment; the
@@ -40,14 +34,15 @@ def segment_counts(flags: DataFrame, segments: Sequence[tuple[str, str]], counts
         F.struct(F.lit(name).alias(label), F.col(member).alias("_member"), F.lit(i).alias("_order"))
         for i, (name, member) in enumerate(segments)
     ])
-    exploded = flags.select(F.inline(seg_structs), *[F.col(c) for c in counts]) \
+    by = [] if groups is None else groups.columns
+    exploded = flags.select(*by, F.inline(seg_structs), *[F.col(c) for c in counts]) \
                     .where(F.col("_member") == 1)
-    summed = exploded.groupBy(label).agg(*[F.sum(F.col(c)).cast("bigint").alias(c) for c in counts])
-    spark = flags.sparkSession
-    names = spark.createDataFrame([(n, i) for i, (n, _) in enumerate(segments)], f"{label} string, _order int")
-    out = names.join(summed, label, "left")
-    return out.select(label, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
-                      "_order").orderBy("_order").drop("_order")
+    summed = exploded.groupBy(*by, label).agg(*[F.sum(F.col(c)).cast("bigint").alias(c) for c in counts])
+    names = F.array(*[F.struct(F.lit(n).alias(label), F.lit(i).alias("_order")) for i, (n, _) in enumerate(segments)])
+    wanted = (flags.sparkSession.range(1) if groups is None else groups).select(*by, F.inline(names))
+    out = wanted.join(summed, [*by, label], "left")
+    return out.select(*by, label, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+                      "_order").orderBy(*by, "_order").drop("_order")
 
 
 def resolve_status(df: DataFrame, keys: Sequence[str], status: str, preferred: str,
@@ -60,17 +55,6 @@ def resolve_status(df: DataFrame, keys: Sequence[str], status: str, preferred: s
     )
 
 
-def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, the values of the row that comes first by ``order`` (``min_by`` over a struct).
-
-    One aggregation; no window sort of the whole group.
-    """
-    ordering = F.struct(*[F.col(o) for o in order])
-    payload = F.struct(*[F.col(v) for v in values])
-    agg = df.groupBy(*keys).agg(F.min_by(payload, ordering).alias("_first"))
-    return agg.select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values])
-
-
 def period_rollup(snapshots: DataFrame, keys: Sequence[str], denominators: Sequence[str],
                   numerators: Sequence[str]) -> DataFrame:
     """AVG of denominators and MAX of numerators over the days present."""

@@ -6,8 +6,6 @@ never multiplies the left side's rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,29 +36,6 @@ def mark_membership(df: DataFrame, key, registry: DataFrame, registry_key: str,
     return joined.withColumn(out, flag).drop("_probe", "_mkey")
 
 
-def exists_flag(df: DataFrame, keys: Sequence[str], other: DataFrame, other_keys: Sequence[str] | None = None,
-                out: str = "exists") -> DataFrame:
-    """Two-valued existence flag: does some row of ``other`` carry the same keys?"""
-    other_keys = list(other_keys or keys)
-    tag = "_exists_tag"
-    right = other.select(*[F.col(o).alias(f"_ek{i}") for i, o in enumerate(other_keys)]).distinct() \
-                 .withColumn(tag, F.lit(True))
-    cond = [F.col(k) == F.col(f"_ek{i}") for i, k in enumerate(keys)]
-    out_df = df.join(right, cond, "left").withColumn(out, F.coalesce(F.col(tag), F.lit(False)))
-    return out_df.drop(tag, *[f"_ek{i}" for i in range(len(keys))])
-
-
-def uncovered(df: DataFrame, key: str, *covers: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``key`` appears in none of the covering frames (each has one key column)."""
-    if not covers:
-        return df
-    union = covers[0].toDF("_cover")
-    for c in covers[1:]:
-        union = union.unionByName(c.toDF("_cover"))
-    union = union.where(F.col("_cover").isNotNull()).distinct()
-    return df.join(union, F.col(key) == F.col("_cover"), "left_anti")
-
-
 def join_prefix(left: DataFrame, right: DataFrame, left_key: str, right_key: str, n: int = 15,
                 how: str = "left") -> DataFrame:
     """Join a long id to a short (or long) id on their first ``n`` characters."""

@@ -105,24 +105,25 @@ def deployment_bucket(accounts: DataFrame, deployments: DataFrame) -> DataFrame:
                          F.coalesce(F.col("deployments"), F.lit(0)).cast("bigint").alias("deployments"))
 
 
+def production_tenants(tenants: DataFrame) -> DataFrame:
+    """Active production tenants with a prefix, whatever their dates."""
+    return tenants.where((F.col("tenant_type") == F.lit("Production")) & (F.col("status") == F.lit("Active"))
+                         & F.col("tenant_prefix").isNotNull())
+
+
 def live_production_tenants(tenants: DataFrame, day) -> DataFrame:
     """Active production tenants with a prefix, valid on ``day`` (timestamps compared with its midnight)."""
     midnight = F.lit(as_date(day)).cast("timestamp_ntz")
-    return tenants.where(
-        (F.col("tenant_type") == F.lit("Production")) & (F.col("status") == F.lit("Active"))
-        & F.col("tenant_prefix").isNotNull() & (F.col("tenant_start_date") <= midnight)
+    return production_tenants(tenants).where(
+        (F.col("tenant_start_date") <= midnight)
         & (F.col("tenant_expire_date").isNull() | (F.col("tenant_expire_date") >= midnight)))
 
 
-def active_customers(accounts: DataFrame, tenants: DataFrame, deployments: DataFrame, as_of=DEFAULT_AS_OF,
-                     rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Accounts in the customer denominator on ``as_of``.
+def eligible_accounts(accounts: DataFrame, deployments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Accounts with a go-live date, an allowed segment, and no deployment at all or at least one usable one.
 
-    A live production tenant, a go-live date, an allowed segment, and either no
-    deployment at all or at least one usable one (Active or Complete, allowed
-    phase and product, any start date).
+    Usable means Active or Complete, with an allowed phase and product, whatever its start date.
     """
-    live = live_production_tenants(tenants, as_of).select("sf_account_id")
     usable = (F.col("overall_status").isin(*ACTIVE_OR_COMPLETE)
               & F.col("phase").isNotNull() & ~F.col("phase").isin(*rules.excluded_phases)
               & F.col("product_area").isNotNull() & ~F.col("product_area").isin(*rules.excluded_products))
@@ -130,12 +131,18 @@ def active_customers(accounts: DataFrame, tenants: DataFrame, deployments: DataF
                           .agg(F.max(F.coalesce(usable, F.lit(False)).cast("int")).alias("_usable")))
     acc = accounts.where(F.col("assumed_enterprise_go_live_date").isNotNull() & F.col("segment").isNotNull()
                          & ~F.col("segment").isin(*rules.excluded_segments))
-    return (acc.join(live, "sf_account_id", "left_semi")
-               .join(history, "sf_account_id", "left")
+    return (acc.join(history, "sf_account_id", "left")
                .where(F.col("_usable").isNull() | (F.col("_usable") == 1))
                .select("sf_account_id", "segment", "enterprise_size_group"))
 
 
+def active_customers(accounts: DataFrame, tenants: DataFrame, deployments: DataFrame, as_of=DEFAULT_AS_OF,
+                     rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Accounts in the customer denominator on ``as_of``: eligible ones with a live production tenant."""
+    live = live_production_tenants(tenants, as_of).select("sf_account_id")
+    return eligible_accounts(accounts, deployments, rules).join(live, "sf_account_id", "left_semi")
+
+
 def deployment_product_areas(deployments: DataFrame, trim_blank: bool = True) -> DataFrame:
     """Distinct (deployment, product area) lookup rows, the area kept as ``old_product_area``.
 

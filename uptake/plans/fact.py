@@ -4,9 +4,8 @@ Only distinct counts are meaningful on this fact; the fan-out is the result.
 Attribution reduces the bridge and the pushes to distinct (instance, migration)
 links before meeting the events, and the deployment base is one row per
 account and deployment, so the only large join is events x base on the account
-key. That join is left to the planner: adaptive execution broadcasts the base
-when its runtime size allows and otherwise splits a hot account's event
-partition (skew join), since one account can hold a large share of events.
+key. One account can hold a large share of the events, so its events are spread
+over ``SALTS`` tasks and the base, a dimension, is repeated for each.
 """
 
 from __future__ import annotations
@@ -126,6 +125,8 @@ def attributed_events(tracker: DataFrame, compare: DataFrame, scopes: DataFrame,
     return resolved.unionByName(built.select(*EVENT_COLUMNS))
 
 
+SALTS = 16  # tasks that share the events of one account
+
 FACT_COLUMNS = [
     "biweekly_period", "customer_sf_account_id", "go_customer", "billing_id", "account_name", "is_active_customer",
     "has_active_deployment", "nth_active_deployment", "sf_deployment_id", "deployment_start_date",
@@ -185,10 +186,15 @@ def unified_fact(events: DataFrame, accounts: DataFrame, tenants: DataFrame, dep
     """Event rows (base x the account's events) and denominator rows (dated at the cut, no event columns)."""
     w = ReportingWindow.of(as_of)
     base = deployment_base(events, accounts, tenants, deployments, as_of, rules)
+    if registry is None:
+        registry = accounts.sparkSession.createDataFrame([], "account_id string")
+    base = mark_membership(base, "sf_account_id", registry, "account_id", "go_customer")
     ev = events.withColumnRenamed("customer_sf_account_id", "sf_account_id") \
-               .withColumnRenamed("billing_id", "_event_billing")
-    event_rows = base.join(ev, "sf_account_id").withColumn(
-        "billing_id", F.coalesce("_event_billing", "billing_id")).drop("_event_billing")
+               .withColumnRenamed("billing_id", "_event_billing") \
+               .withColumn("_salt", F.pmod(F.hash("tool_instance_id", "migration_id", "interaction_exact_date"), F.lit(SALTS)))
+    salted = base.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    event_rows = salted.join(ev, ["sf_account_id", "_salt"]).withColumn(
+        "billing_id", F.coalesce("_event_billing", "billing_id")).drop("_event_billing", "_salt")
     denominators = base.where(F.col("is_active_customer") | F.col("has_active_deployment")) \
                        .withColumn("biweekly_period", F.lit(w.cut))
     rows = event_rows.unionByName(denominators, allowMissingColumns=True)
@@ -196,28 +202,26 @@ def unified_fact(events: DataFrame, accounts: DataFrame, tenants: DataFrame, dep
                    F.lit("CT_TC_AS")) \
              .when(F.col("tool_category").isin("Foundation Recipe", "Migration Recipe"), F.lit("FR_MR"))
     rows = rows.withColumn("tool_group", group).withColumnRenamed("sf_account_id", "customer_sf_account_id")
-    if registry is None:
-        registry = accounts.sparkSession.createDataFrame([], "account_id string")
-    rows = mark_membership(rows, "customer_sf_account_id", registry, "account_id", "go_customer")
     return rows.select(*FACT_COLUMNS)
 
 
-def usage_trend(fact: DataFrame, user_type: str = "All") -> DataFrame:
+def usage_trend(events: DataFrame, customers: DataFrame, user_type: str = "All") -> DataFrame:
     """Usage (distinct instances), adoption (distinct accounts) and migrations per period and displayed tool.
 
-    Ad hoc scopes are shown with the change tracker. Denominator rows carry no
-    tool and are left out. Each tool's series covers every observed period (0
-    when idle) and gets a position, a least-squares line and trailing variance
-    for usage and adoption; the adoption rate is the share of active
-    customers that the accounts with use come to.
+    Counts come straight from the attributed events: joining deployments would
+    repeat them without changing a distinct count. Ad hoc scopes are shown with
+    the change tracker; events without a tool are left out. Each tool's series
+    covers every observed period (0 when idle) and gets a position, a
+    least-squares line and trailing variance for usage and adoption. The
+    adoption rate divides the accounts with use by the active ``customers``.
 
     ``user_type`` narrows use to instances created by that user type and
     migrations to those migrated by it; ``All`` (any case) keeps everyone.
     """
-    ev = fact.where(F.col("tool_category").isNotNull())
+    ev = events.where(F.col("tool_category").isNotNull())
     tool = F.when(F.col("tool_category") == F.lit("Adhoc Scope"), F.lit("Change Tracker")) \
             .otherwise(F.col("tool_category"))
-    # One pass over the fact: each event row is seen once at its own period (use)
+    # One pass over the events: each row is seen once at its own period (use)
     # and once at its migration's period (migration volume).
     views = F.array(
         F.struct(F.lit("use").alias("_view"), F.col("biweekly_period").alias("period")),
@@ -232,7 +236,7 @@ def usage_trend(fact: DataFrame, user_type: str = "All") -> DataFrame:
         F.count_distinct(F.when(use, F.col("customer_sf_account_id"))).alias("adoption_volume"),
         F.count_distinct(F.when(~use & F.col("migration_id").isNotNull(), F.col("migration_id")))
          .alias("migration_volume"))
-    # Observed periods and tools come from the small aggregate, not another pass over the fact.
+    # Observed periods and tools come from the small aggregate, not another pass over the events.
     observed = counts.where((F.col("usage_volume") > 0) | (F.col("adoption_volume") > 0) | (F.col("migration_volume") > 0))
     periods = observed.select("period").distinct()
     tools = observed.select("tool").distinct()
@@ -243,7 +247,7 @@ def usage_trend(fact: DataFrame, user_type: str = "All") -> DataFrame:
     s = grid.join(counts, ["tool", "period"], "left")
     s = s.select("tool", "period", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                      for c in ("usage_volume", "adoption_volume", "migration_volume")])
-    active = fact.where("is_active_customer").agg(F.count_distinct("customer_sf_account_id")).scalar()
+    active = customers.agg(F.count_distinct("sf_account_id")).scalar()
     s = s.withColumn("adoption_rate", F.col("adoption_volume") / F.nullif(active, F.lit(0)))
     s = series_position(s, ["tool"], "period")
     out = s

@@ -70,10 +70,13 @@ def load_request_usage(load_requests: DataFrame, tenants: DataFrame, accounts: D
         F.col("customer_sf_account_id").alias("sf_account_id"), "sf_deployment_id",
         F.col("type").alias("deployment_type"), F.col("phase").alias("deployment_phase"),
         F.col("product_area").alias("deployment_product_area"))
-    out = r.join(tmap, "customer", "left").join(acc, "sf_account_id", "left").join(deps, "sf_account_id", "left")
     if registry is None:
         registry = accounts.sparkSession.createDataFrame([], "account_id string")
-    out = mark_membership(out, "sf_account_id", registry, "account_id", "go_customer")
+    # Dimensions meet first, so requests are shuffled once, by tenant, and those of unknown tenants don't gather under a NULL account.
+    known = tmap.join(acc, "sf_account_id", "left").join(deps, "sf_account_id", "left")
+    known = mark_membership(known, "sf_account_id", registry, "account_id", "go_customer")
+    nobody = registry.select(F.count(F.lit(1))).scalar() == 0
+    out = r.join(known, "customer", "left").withColumn("go_customer", F.when(nobody, F.lit(False)).otherwise(F.col("go_customer")))
     return out.select("request_id", month_start("time").alias("month"), "time", "customer", "correlation_id",
                       "originator", "implementation_type", "implementation_component", "type_migrateable",
                       "component_migrateable", "billing_id", "sf_account_id", "account_name", "go_customer",

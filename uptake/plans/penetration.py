@@ -16,7 +16,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import (COMPLETED, DEFAULT_AS_OF, DEFAULT_RULES, FOUNDATION_BUILD, INITIAL, MIGRATION_RECIPE,
+from ..config import (DEFAULT_AS_OF, DEFAULT_RULES, FOUNDATION_BUILD, INITIAL, MIGRATION_RECIPE,
                       SNAPSHOT_SEGMENTS, TREND_METRICS, Rules)
 from ..functions.periods import ReportingWindow, as_date
 from ..functions.text import contains_any, fill_label
@@ -42,64 +42,67 @@ def _tool_name(c: Column) -> Column:
     return out
 
 
-def _deployment_attrs(deployments: DataFrame) -> DataFrame:
-    """Attributes of real deployments; a missing one is Unknown, which tells it from an account without deployment."""
+def recipe_code() -> Column:
+    """Tool code of a recipe build; NULL for other builds."""
+    return F.when(F.col("build_type") == F.lit(FOUNDATION_BUILD), F.lit("FR")) \
+            .when(F.col("build_type") == F.lit(MIGRATION_RECIPE), F.lit("MR"))
+
+
+def deployment_attrs(deployments: DataFrame) -> DataFrame:
+    """Attributes of each day's real deployments; a missing one is Unknown, which tells it from an account without deployment."""
     label = lambda c: fill_label(c, "Unknown", blank_is_null=True)
-    return deployments.select(F.col("customer_sf_account_id").alias("sf_account_id"),
+    return deployments.select("snapshot_date", F.col("customer_sf_account_id").alias("sf_account_id"),
                               label("type").alias("deployment_type"), label("phase").alias("deployment_phase"),
                               label("product_area").alias("deployment_product_area"),
                               label("priming_partner_name").alias("deployment_partner")).distinct()
 
 
+def sections(used: DataFrame, dep_attrs: DataFrame, customers: DataFrame, tenants: DataFrame, accounts: DataFrame,
+             rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Activity (A), active-customer (B) and active-deployment (C) rows of each day with account-wide flags."""
+    key = ["snapshot_date", "sf_account_id"]
+    deployed = ["deployment_type", "deployment_phase", "deployment_product_area", "deployment_partner"]
+    owners = tenants.where(F.col("billing_id").isNotNull()).select("billing_id", "sf_account_id").distinct()
+    attrs = accounts.select("sf_account_id", "enterprise_size_group", "segment")
+    a = used.join(owners, "billing_id", "left").join(attrs, "sf_account_id", "left").join(dep_attrs, key, "left").select(
+        F.lit("A").alias("src"), *key, "billing_id", "user_type",
+        _tool_name(F.col("_code")).alias("tool_type"),
+        F.when(F.col("_code").isin("FR", "MR"), F.lit("FR_MR")).otherwise(F.lit("CT_TC_AS")).alias("tool_group"),
+        "customer_status", "enterprise_size_group", "segment", *deployed)
+    b = customers.join(dep_attrs, key, "left") \
+        .select(F.lit("B").alias("src"), *key, "enterprise_size_group", "segment", *deployed)
+    # Deployments outside the excluded segments (a NULL segment stays).
+    c = dep_attrs.join(attrs, "sf_account_id", "left") \
+        .where(F.col("segment").isNull() | ~F.col("segment").isin(*rules.excluded_segments)) \
+        .select(F.lit("C").alias("src"), *key, "enterprise_size_group", "segment", *deployed)
+    rows = a.unionByName(b, allowMissingColumns=True).unionByName(c, allowMissingColumns=True)
+    labelled = rows.withColumns({name: fill_label(name, "No Deployment") for name in deployed})
+    # Rows without an account share no flags; their billing ids keep them from meeting in one task.
+    acct = Window.partitionBy(*key, F.when(F.col("sf_account_id").isNull(), F.col("billing_id")))
+    return labelled.select(*ROW_COLUMNS,
+                           F.max((F.col("src") == "B").cast("int")).over(acct).alias("any_active_cust"),
+                           F.max((F.col("src") == "C").cast("int")).over(acct).alias("any_active_deploy"))
+
+
 def penetration_rows(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, scope_inputs: DataFrame,
                      migrations: DataFrame, builds: DataFrame, tenants: DataFrame, accounts: DataFrame,
                      deployments: DataFrame, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Activity (A), active-customer (B) and active-deployment (C) rows with account-wide flags."""
-    d = as_of_date = as_date(as_of)
+    """The sections of one day: tool activity and recipe builds in ``[M(6), d)``, customers and deployments as of ``d``."""
+    d = as_date(as_of)
     w = ReportingWindow.of(d)
-    # Section A: tool activity per billing id, user type and tool in [M(6), d), plus recipe builds.
     activity = tool_activity(tracker, compare, scopes, scope_inputs, migrations, d, through_day=True)
     tools = first_migration_period(activity, tenants, by_tool=True) \
         .select("billing_id", "user_type", F.col("tool").alias("_code"), F.col("status").alias("customer_status"))
-    recipe = F.when(F.col("build_type") == F.lit(FOUNDATION_BUILD), F.lit("FR")) \
-              .when(F.col("build_type") == F.lit(MIGRATION_RECIPE), F.lit("MR"))
     built = (scan_window(builds, w.month(6), d)
-             .where(recipe.isNotNull() & F.col("customer_billing_id").isNotNull())
+             .where(recipe_code().isNotNull() & F.col("customer_billing_id").isNotNull())
              .select(F.col("customer_billing_id").alias("billing_id"), F.lit("Implementer").alias("user_type"),
-                     recipe.alias("_code"), F.lit("Migrated").alias("customer_status"))
+                     recipe_code().alias("_code"), F.lit("Migrated").alias("customer_status"))
              .distinct())
-    a = tools.unionByName(built)
-    owners = tenants.where(F.col("billing_id").isNotNull()).select("billing_id", "sf_account_id").distinct()
-    a = a.join(owners, "billing_id", "left")
-    attrs = accounts.select("sf_account_id", "enterprise_size_group", "segment")
     windowed = deployment_cohorts(deployments, d, rules, snapshot=True, keep_missing_phase=True) \
         .where(~F.col("is_excluded_scope"))
-    dep_attrs = _deployment_attrs(windowed)
-    a = a.join(attrs, "sf_account_id", "left").join(dep_attrs, "sf_account_id", "left").select(
-        F.lit("A").alias("src"), "sf_account_id", "billing_id", "user_type",
-        _tool_name(F.col("_code")).alias("tool_type"),
-        F.when(F.col("_code").isin("FR", "MR"), F.lit("FR_MR")).otherwise(F.lit("CT_TC_AS")).alias("tool_group"),
-        "customer_status", "enterprise_size_group", "segment", "deployment_type", "deployment_phase",
-        "deployment_product_area", "deployment_partner")
-    # Section B: customers in the denominator, with their windowed deployment attributes.
-    b = active_customers(accounts, tenants, deployments, d, rules).join(dep_attrs, "sf_account_id", "left") \
-        .select(F.lit("B").alias("src"), "sf_account_id", "enterprise_size_group", "segment", "deployment_type",
-                "deployment_phase", "deployment_product_area", "deployment_partner")
-    # Section C: windowed deployments outside the excluded segments (a NULL segment stays).
-    c = dep_attrs.join(attrs, "sf_account_id", "left") \
-        .where(F.col("segment").isNull() | ~F.col("segment").isin(*rules.excluded_segments)) \
-        .select(F.lit("C").alias("src"), "sf_account_id", "enterprise_size_group", "segment",
-                "deployment_type", "deployment_phase", "deployment_product_area", "deployment_partner")
-    rows = a.unionByName(b, allowMissingColumns=True).unionByName(c, allowMissingColumns=True)
-    labelled = rows.select(
-        *[c for c in rows.columns if not c.startswith("deployment_")],
-        *[fill_label(c, "No Deployment").alias(c) for c in ("deployment_type", "deployment_phase",
-                                                          "deployment_product_area", "deployment_partner")],
-        F.lit(as_of_date).alias("snapshot_date"))
-    acct = Window.partitionBy("sf_account_id")
-    return labelled.select(*ROW_COLUMNS,
-                           F.max((F.col("src") == "B").cast("int")).over(acct).alias("any_active_cust"),
-                           F.max((F.col("src") == "C").cast("int")).over(acct).alias("any_active_deploy"))
+    on_day = lambda df: df.withColumn("snapshot_date", F.lit(d))
+    return sections(on_day(tools.unionByName(built)), deployment_attrs(on_day(windowed)),
+                    on_day(active_customers(accounts, tenants, deployments, d, rules)), tenants, accounts, rules)
 
 
 # ------------------------------------------------------------------ snapshot
@@ -166,37 +169,42 @@ def snapshot_metrics() -> list[tuple[str, Column]]:
 
 
 def penetration_snapshot(rows: DataFrame, registry: DataFrame | None = None,
-                         rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Six overlapping market segments x 40 distinct-account counts for the rows' day.
+                         rules: Rules = DEFAULT_RULES, days: DataFrame | None = None) -> DataFrame:
+    """Six overlapping market segments x 40 distinct-account counts for the rows' day, or for each of ``days``.
 
     Deployment rows (C) of accounts that are active customers (B) are dropped
     after the account-wide flags were set; an account belongs to a segment if
-    any of its rows matches.
+    any of its rows matches. Rows without an account are not counted.
     """
-    kept = rows.where(~((F.col("src") == F.lit("C")) & (F.col("any_active_cust") == 1)))
+    by = [] if days is None else ["snapshot_date"]
+    kept = rows.where(F.col("sf_account_id").isNotNull() & ~((F.col("src") == F.lit("C")) & (F.col("any_active_cust") == 1)))
     atoms = snapshot_predicates(rules)
-    tests = kept.select("sf_account_id", *[p.alias(n) for n, p in atoms.items()])
+    tests = kept.select(*by, "sf_account_id", *[p.alias(n) for n, p in atoms.items()])
     metrics = snapshot_metrics()
     segment_preds = {n: F.col(n) for n in atoms if n.startswith("seg_")}
-    flags = entity_flags(tests, "sf_account_id", {**segment_preds, **dict(metrics)})
+    flags = entity_flags(tests, [*by, "sf_account_id"], {**segment_preds, **dict(metrics)})
     if registry is None:
         registry = rows.sparkSession.createDataFrame([], "account_id string")
     flags = mark_membership(flags, "sf_account_id", registry, "account_id", "_go") \
         .withColumn("seg_go_customer", F.coalesce(F.col("_go"), F.lit(False)).cast("int"))
     segments = list(zip(SNAPSHOT_SEGMENTS, ["seg_all", "seg_launch", "seg_le", "seg_me", "seg_go_partner",
                                             "seg_go_customer"]))
-    return segment_counts(flags, segments, [m for m, _ in metrics])
+    return segment_counts(flags, segments, [m for m, _ in metrics], groups=days)
+
+
+def stored_form(snapshot: DataFrame, computed_at: datetime) -> DataFrame:
+    """Daily snapshots as they are stored: counts plus comment, window start, compute time and day."""
+    day = F.col("snapshot_date")
+    return snapshot.select(
+        *[c for c in snapshot.columns if c != "snapshot_date"], F.lit("rolling 6-month window").alias("comments"),
+        F.add_months(F.trunc(day, "MM"), -5).alias("window_start"),
+        F.lit(computed_at).cast("timestamp").alias("computed_at"), day)
 
 
 def snapshot_day(rows: DataFrame, as_of, computed_at: datetime, registry: DataFrame | None = None,
                  rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The stored form of one day's snapshot: counts plus comment, window start, compute time and day."""
-    w = ReportingWindow.of(as_of)
-    return penetration_snapshot(rows, registry, rules).select(
-        "*", F.lit("rolling 6-month window").alias("comments"),
-        F.lit(w.month(5)).alias("window_start"),
-        F.lit(computed_at).cast("timestamp").alias("computed_at"),
-        F.lit(w.as_of).alias("snapshot_date"))
+    """The stored form of one day's snapshot."""
+    return stored_form(penetration_snapshot(rows, registry, rules).withColumn("snapshot_date", F.lit(as_date(as_of))), computed_at)
 
 
 # ------------------------------------------------------- reports on snapshots
@@ -277,7 +285,7 @@ def adoption_trend(snapshots: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 DRIFT_METRICS = ["active_customer_count", "active_deployment_count_all", "activity_initial_tool_usage",
-                 "activity_customer_all"]
+                 "activity_initial_migrated"]
 
 
 def snapshot_validation(snapshots: DataFrame, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -302,24 +310,20 @@ def snapshot_validation(snapshots: DataFrame, as_of=DEFAULT_AS_OF, rules: Rules
             F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias(value)) for m in DRIFT_METRICS
         ])).alias("_m")).select("market_segment", "_m.metric", f"_m.{value}")
 
-    cur = longform(day, "value")
+    # Every expected segment and metric gets a row, so that a missing day shows as incomplete.
+    wanted = snapshots.sparkSession.createDataFrame([(s, m) for s in SNAPSHOT_SEGMENTS for m in DRIFT_METRICS], "market_segment string, metric string")
+    cur = wanted.join(longform(day, "value"), ["market_segment", "metric"], "full")
     old = longform(prev, "prev_value")
     joined = cur.join(old, ["market_segment", "metric"], "left")
     change = F.when(F.col("prev_value") != 0,
                     F.round(F.lit(100.0) * (F.col("value") - F.col("prev_value")) / F.col("prev_value"), 2))
-    flagged = F.when(F.col("prev_value").isNull(), F.lit(None).cast("boolean")) \
+    flagged = F.when(F.col("prev_value").isNull() | F.col("value").isNull(), F.lit(None).cast("boolean")) \
                .when(F.col("prev_value") == 0, F.lit(True)) \
                .otherwise(F.abs(F.col("value") - F.col("prev_value")) > F.lit(rules.drift_threshold) * F.col("prev_value"))
     return joined.select(F.lit(d).alias("snapshot_date"), "market_segment", "metric", "value", "prev_value",
                          change.alias("change_pct"), flagged.alias("flagged"), complete.alias("complete"))
 
 
-def coverage_summary(table: DataFrame, key: str, day: str) -> DataFrame:
-    """Row count and first and last date per segment or source."""
-    return table.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), F.min(day).alias("first_day"),
-                                  F.max(day).alias("last_day"))
-
-
 # ------------------------------------------------------- row-level measures
 
 # (tool group, tool) scopes of the row-level measures; "All" means no tool filter at that level.

@@ -43,9 +43,11 @@ STORED_COLUMNS = [
 ]
 
 
-def monthly_runs(runs: DataFrame, lo=date(2023, 1, 1)) -> DataFrame:
-    """Runs whose day partition is on or after ``lo``, with their month and grouping columns."""
+def monthly_runs(runs: DataFrame, lo=date(2023, 1, 1), through: date | None = None) -> DataFrame:
+    """Runs whose day partition is from ``lo`` to ``through`` (no bound: NULL), with their month and grouping columns."""
     lo = as_date(lo)
+    if through is not None:
+        runs = runs.where(F.col("wd_event_date") <= F.lit(str(through)))
     return (runs.where(F.col("wd_event_date") >= F.lit(str(lo)))
                 .where(day_of("wd_event_date") >= F.lit(lo))
                 .select(F.col("implementation_type_name"), month_start(day_of("wd_event_date")).alias("month"),
@@ -53,13 +55,13 @@ def monthly_runs(runs: DataFrame, lo=date(2023, 1, 1)) -> DataFrame:
                         "transformation_time", "ws_time", "total_time", "instance_count"))
 
 
-def performance_monthly(runs: DataFrame, lo=date(2023, 1, 1)) -> DataFrame:
+def performance_monthly(runs: DataFrame, lo=date(2023, 1, 1), through: date | None = None) -> DataFrame:
     """Counts, averages and maxima per type, month, tool and environment; p90/p95 per type and month.
 
     The percentiles pool all tools and environments of a type and month and are
     attached by an inner join on type and month, so rows without a type drop out.
     """
-    r = monthly_runs(runs, lo)
+    r = monthly_runs(runs, lo, through)
     stats = r.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("transformation_time").alias("avg_transformation_time"),
@@ -145,3 +147,41 @@ def refreshed_rows(runs: DataFrame, type_catalog: DataFrame, composite_catalog:
 
 def retention_floor(as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> date:
     return add_months(as_date(as_of).replace(day=1), -rules.retention_months)
+
+
+TYPE_STATS = ["mean_trans", "std_trans", "mean_ws", "std_ws", "mean_total", "std_total"]
+
+
+def performance_table(runs: DataFrame, lo: date, through: date) -> DataFrame:
+    """Monthly statistics and each type's per-unit mean and deviation, from the runs of ``[lo, through]`` alone."""
+    return per_unit_stats(performance_monthly(runs, lo, through)).select(*MONTHLY_COLUMNS, *TYPE_STATS)
+
+
+def compare_months(refreshed: DataFrame, full: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Per month, how a refreshed performance table differs from a full recomputation.
+
+    Rows pair on their key, NULLs included. A differing monthly column or a row without a partner flags the month;
+    differing type statistics only count, since a refresh computes them from fewer months. One shuffle by key pairs
+    both sides.
+    """
+    def side(df, name):
+        return df.select(*KEYS, F.lit(name).alias("_side"), F.struct(*[c for c in df.columns if c not in KEYS]).alias("_row"))
+
+    pairs = side(refreshed, "refreshed").unionByName(side(full, "full")).groupBy(*KEYS).agg(
+        *[F.max(F.when(F.col("_side") == F.lit(s), F.col("_row"))).alias(s) for s in ("refreshed", "full")])
+
+    def differs(column):
+        a, b = F.col(f"refreshed.{column}"), F.col(f"full.{column}")
+        gap = F.abs(a.cast("double") - b.cast("double"))
+        far = (gap > tolerance) & (gap > tolerance * F.greatest(F.abs(a.cast("double")), F.abs(b.cast("double"))))
+        return (a.isNull() != b.isNull()) | F.coalesce(far, F.lit(False))
+
+    def any_differs(columns):
+        return F.exists(F.array(*[differs(c) for c in columns]), lambda x: x)
+
+    paired = F.col("refreshed").isNotNull() & F.col("full").isNotNull()
+    out = pairs.groupBy("month").agg(
+        F.count("refreshed").alias("refreshed_rows"), F.count("full").alias("full_rows"), F.count_if(~paired).alias("unpaired_rows"),
+        F.count_if(paired & any_differs([c for c in MONTHLY_COLUMNS if c not in KEYS])).alias("monthly_diffs"),
+        F.count_if(paired & any_differs(TYPE_STATS)).alias("type_diffs"))
+    return out.withColumn("differs", (F.col("unpaired_rows") > 0) | (F.col("monthly_diffs") > 0))

@@ -8,14 +8,16 @@ the writer for path writes, so partitions absent from the new rows are kept.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for materialised state, from ``spark.checkpoint.dir``.
@@ -88,22 +90,6 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     w.parquet(path)
 
 
-def append_stamped(df: DataFrame, path: str, now: datetime, stamp_col: str = "first_seen_at",
-                   day_col: str = "snapshot_date") -> int:
-    """Append rows with a first-seen timestamp and date; no write when there are none.
-
-    Returns the number of appended rows (one count of the new rows).
-    """
-    stamped = df.withColumns({
-        stamp_col: F.lit(now).cast("timestamp_ntz"),
-        day_col: F.lit(now.date()),
-    })
-    n = stamped.count()
-    if n:
-        append_rows(stamped, path)
-    return n
-
-
 def write_csv(df: DataFrame, path: str, sort_by: Sequence | None = None) -> None:
     """Export with a header row to a folder of CSV part files (sorted globally when asked)."""
     if sort_by:
@@ -111,26 +97,42 @@ def write_csv(df: DataFrame, path: str, sort_by: Sequence | None = None) -> None
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace a small stored table while its last complete copy stays readable.
+
+    Two copies take turns: rows go to the older one and carry a higher generation, so a write that fails leaves the
+    newer copy untouched. An empty ``df`` stores nothing. Read the table with :func:`read_newest`.
+    """
+    spark = df.sparkSession
+    newest = spark.read.parquet(path).agg(F.max("_generation")).first()[0] if exists(spark, path) else 0
+    copy = df.withColumns({"_generation": F.lit(newest + 1), "_copy": F.lit((newest + 1) % 2)})
+    overwrite_partitions(copy, path, ["_copy"])
+
+
+def read_newest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete copy of a table stored by :func:`replace_table`."""
+    copies = spark.read.parquet(path)
+    newest = copies.agg(F.max("_generation")).first()[0]
+    return copies.where((F.col("_copy") == newest % 2) & (F.col("_generation") == newest)).drop("_generation", "_copy")
+
+
 def refresh_or_fallback(spark: SparkSession, load: Callable[[], DataFrame], path: str) -> DataFrame:
     """Use and store fresh data; keep using it if storing fails; serve the stored copy if loading fails.
 
-    The fresh frame is checkpointed to the shared folder before the stored copy
-    is touched, so a bad source fails here rather than half-way through the
-    overwrite. Raises only when both the fresh load and the stored copy fail.
+    The fresh frame is checkpointed to the shared folder before it is stored, so a bad source fails here. Raises only
+    when both the fresh load and the stored copy fail.
     """
     try:
         ensure_checkpoint_dir(spark)
         fresh = load().checkpoint(eager=True)
     except Exception as load_error:  # the source is unreadable or malformed
         try:
-            stored = spark.read.parquet(path)
-            stored.schema
-            return stored
+            return read_newest(spark, path)
         except Exception as stored_error:
             raise RuntimeError(f"fresh load failed ({load_error}); stored copy failed ({stored_error})") \
                 from stored_error
     try:
-        overwrite_table(fresh, path)
-    except Exception:
-        return fresh
-    return spark.read.parquet(path)
+        replace_table(fresh, path)
+    except Exception as error:
+        log.warning("could not store %s: %s", path, error)
+    return fresh
