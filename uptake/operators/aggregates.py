@@ -46,13 +46,16 @@ def segment_counts(flags: DataFrame, segments: Sequence[tuple[str, str]], counts
 
 
 def resolve_status(df: DataFrame, keys: Sequence[str], status: str, preferred: str,
-                   otherwise: str) -> DataFrame:
-    """The preferred value wins if any row has it; else ``otherwise`` if any status is set; else NULL."""
+                   otherwise: str, *also: Column) -> DataFrame:
+    """The preferred value wins if any row has it; else ``otherwise`` if any status is set; else NULL.
+
+    ``also`` are further aggregates of the same groups.
+    """
     return df.groupBy(*keys).agg(
         F.when(F.bool_or(F.col(status) == F.lit(preferred)), F.lit(preferred))
          .when(F.count(F.col(status)) > 0, F.lit(otherwise))
-         .alias(status)
-    )
+         .alias(status),
+        *also)
 
 
 def period_rollup(snapshots: DataFrame, keys: Sequence[str], denominators: Sequence[str],

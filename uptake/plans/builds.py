@@ -81,10 +81,8 @@ def build_status_resolution(builds: DataFrame) -> DataFrame:
     """One status per billing id and recipe type: Completed, else Not Completed, NULL if no status is known."""
     b = builds.where(F.col("customer_billing_id").isNotNull() & F.col("build_type").isin(*RECIPE_TYPES))
     keys = ["customer_billing_id", "build_type"]
-    status = resolve_status(b, keys, "build_status", COMPLETED, "Not Completed") \
+    return resolve_status(b, keys, "build_status", COMPLETED, "Not Completed", F.max("time").alias("last_build")) \
         .withColumnRenamed("build_status", "status")
-    last = b.groupBy(*keys).agg(F.max("time").alias("last_build"))
-    return status.join(last, keys).select(*keys, "status", "last_build")
 
 
 def foundation_builds(builds: DataFrame) -> DataFrame:
