@@ -29,14 +29,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order that mixes their sources by target weights."""
+    """All documents with the ``position`` that mixes their sources by target weights, in that order."""
     weights = mixing.tempered_weights(docs, "source", TEMPERATURE)
-    return mixing.interleaved(docs, weights).orderBy("position").select("row.*")
+    return mixing.interleaved(docs, weights).orderBy("position").select("row.*", "position")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The batch and slot of every document."""
-    return packing.packed(docs, packing.word_count(F.col("text"))).withColumnRenamed("id", "doc_id")
+    """The batch and slot of every document; batches fill in the mixed order."""
+    return packing.packed(docs, packing.word_count(F.col("text")), order=F.col("position")).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

@@ -14,7 +14,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from uptake.llm import exact_duplicates, mixing, near_duplicates, nearest, packing, page_text, sharding, token_files, tool_calls, toxicity
+from uptake.llm.staging import staged
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string, kept string, node long"
 
@@ -166,6 +168,18 @@ def test_packing_fills_batches(spark):
     assert packing.packed(docs.limit(0), packing.word_count(F.col("text"))).count() == 0
 
 
+def test_batches_follow_the_mixed_order(spark):
+    sources = ["big"] * 3000 + ["small"] * 300
+    docs = documents(spark, ["w " * (i % 7 * 20) for i in range(3300)], sources=sources).drop("row", "kept", "node")
+    mixed = staged(corpus_pipeline.mix_sources(spark, docs, ""))
+    position = {r.doc_id: r.position for r in mixed.select("doc_id", "position").collect()}
+    rows = corpus_pipeline.pack(spark, mixed.repartition(5), "").orderBy("padded_length", "batch", "slot").collect()
+    assert len(rows) == 3300
+    for _, bucket in itertools.groupby(rows, key=lambda r: r.padded_length):
+        at = [position[r.doc_id] for r in bucket]
+        assert at == sorted(at)
+
+
 def test_shards_are_even_and_move_few_rows(spark):
     rows = spark.range(4001).select(F.col("id").alias("doc_id"))
     at = {}

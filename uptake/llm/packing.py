@@ -61,24 +61,26 @@ def bucket_bounds(lengths: np.ndarray, counts: np.ndarray, totals: np.ndarray, b
     return bounds[::-1]
 
 
-def packed(docs: DataFrame, length: Column, id_col: str = "doc_id", buckets: int = BUCKETS, tokens_per_batch: int = TOKENS_PER_BATCH) -> DataFrame:
+def packed(docs: DataFrame, length: Column, id_col: str = "doc_id", buckets: int = BUCKETS, tokens_per_batch: int = TOKENS_PER_BATCH, order: Column | None = None) -> DataFrame:
     """Assign every document to a batch of documents of similar length.
 
     ``length`` gives a document's tokens (NULL: 0). The histogram of all lengths decides the bucket bounds; it has a few
-    thousand bins at most, since long lengths are rounded up. Within a bucket, documents fill batches in
-    pseudo-random order, each with as many rows as fit ``tokens_per_batch`` after padding, and one at least: a document
+    thousand bins at most, since long lengths are rounded up. Within a bucket, documents fill batches by
+    ``order``, or in pseudo-random order without it, each with as many rows as fit ``tokens_per_batch`` after padding, and one at least: a document
     longer than that has a batch of its own and stays whole.
 
     Returns ``id``, ``n_tokens``, ``padded_length`` (the bucket's bound), ``batch`` (from 0 within its bucket) and ``slot``
     (row in the batch). Repeated ids get a slot each; an empty table gives an empty result.
     """
-    rows = staged(docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens")))  # texts are read once
+    rows = staged(docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens"),
+                              *[] if order is None else [order.alias("place")]))  # texts are read once
     histogram = rows.groupBy(rounded_up(F.col("n_tokens")).alias("bin")).agg(F.count(F.lit(1)), F.sum("n_tokens")).orderBy("bin").collect()
     columns = [np.array([r[i] for r in histogram], dtype=np.int64) for i in range(3)]
     bounds = bucket_bounds(*columns, buckets)
     padded = F.lit(bounds[-1] if bounds else 0).cast("long")
     for bound in reversed(bounds[:-1]):
         padded = F.when(F.col("n_tokens") <= bound, F.lit(bound).cast("long")).otherwise(padded)
-    rows = number_within(rows.withColumn("padded_length", padded), "padded_length", [F.col("id"), F.col("n_tokens")], "number", int(columns[1].sum()))
+    rows = number_within(rows.withColumn("padded_length", padded), "padded_length", [F.col("id"), F.col("n_tokens")], "number", int(columns[1].sum()),
+                         None if order is None else F.col("place"))
     per_batch = F.greatest(F.floor(F.lit(tokens_per_batch) / F.greatest("padded_length", F.lit(1))), F.lit(1)).cast("long")
     return rows.select("id", "n_tokens", "padded_length", F.floor(F.col("number") / per_batch).alias("batch"), F.pmod("number", per_batch).alias("slot"))
