@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import mixing, packing, toxicity
+from uptake.llm import mixing, packing, token_files, toxicity
 from uptake.llm.exact_duplicates import exact_duplicates
 from uptake.llm.near_duplicates import near_duplicates
-from uptake.llm.queries import TEMPERATURE, TOXIC_FROM, toxicity_model
+from uptake.llm.queries import TEMPERATURE, TOKENIZER, TOXIC_FROM, toxicity_model
 from uptake.llm.staging import staged
 
 
@@ -36,7 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The batch and slot of every document; batches fill in the mixed order."""
-    return packing.packed(docs, packing.word_count(F.col("text")), order=F.col("position")).withColumnRenamed("id", "doc_id")
+    length = token_files.token_count(F.col("text"), token_files.default_tokenizer(TOKENIZER))
+    return packing.packed(docs, length, order=F.col("position")).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

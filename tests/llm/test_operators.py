@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from uptake.llm import exact_duplicates, mixing, near_duplicates, nearest, packing, page_text, sharding, token_files, tool_calls, toxicity
+from uptake.llm import exact_duplicates, mixing, near_duplicates, nearest, packing, page_text, queries, sharding, token_files, tool_calls, toxicity
 from uptake.llm.staging import staged
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string, kept string, node long"
@@ -168,6 +168,18 @@ def test_packing_fills_batches(spark):
     assert packing.packed(docs.limit(0), packing.word_count(F.col("text"))).count() == 0
 
 
+def test_batches_are_packed_by_tokens(spark, scratch_dir):
+    from tokenizers import Tokenizer
+    plain = Tokenizer.from_file(token_files.default_tokenizer("word_bpe_49k.json"))
+    texts = ["unbelievably  long-winded, isn't it?", None, "", " \n", "日本語のテキスト" * 40, *corpus()[-30:]]
+    docs = documents(spark, texts)
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    want = {i: len(plain.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.n_tokens for r in queries.length_packing(spark, scratch_dir).collect()} == want
+    packed = corpus_pipeline.pack(spark, docs.withColumn("position", F.col("doc_id")), "")
+    assert {r.doc_id: r.n_tokens for r in packed.collect()} == want
+
+
 def test_batches_follow_the_mixed_order(spark):
     sources = ["big"] * 3000 + ["small"] * 300
     docs = documents(spark, ["w " * (i % 7 * 20) for i in range(3300)], sources=sources).drop("row", "kept", "node")

@@ -13,6 +13,7 @@ from .staging import staging_path
 TEMPERATURE = 0.5  # target weight of a source: its rows to this power
 TOXIC_FROM = 0.7
 SHARDS = 40
+TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
 
@@ -27,9 +28,9 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def length_packing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Padded batches of documents, their length counted in words."""
+    """Padded batches of documents, their length counted in tokens."""
     docs = _table(spark, source_dir, "documents")
-    return packing.packed(docs, packing.word_count(F.col("text"))).withColumnRenamed("id", "doc_id")
+    return packing.packed(docs, token_files.token_count(F.col("text"), token_files.default_tokenizer(TOKENIZER))).withColumnRenamed("id", "doc_id")
 
 
 def article_text(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def ring_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token ids of all documents, written to bit-plane files and read back."""
     docs, folder = _table(spark, source_dir, "documents"), staging_path(spark)
-    files = token_files.write_token_files(docs, folder, token_files.default_tokenizer("word_bpe_49k.json"), END_ID)
+    files = token_files.write_token_files(docs, folder, token_files.default_tokenizer(TOKENIZER), END_ID)
     return token_files.read_token_files(spark, folder, files)
 
 

@@ -21,8 +21,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK_IDS = 65_536
 MARK = b"BPIDS001"
@@ -137,8 +138,8 @@ class WordEncoder:
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, and the number of ids of every text."""
+    def _find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The place of every word among the known ones, and each text's bounds in that list."""
         words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
         per_text = words.value_lengths().to_numpy()
         coded = words.flatten().dictionary_encode()
@@ -148,17 +149,40 @@ class WordEncoder:
         if new := [w for w in known if w not in self.places]:
             self._learn(new)
         places = np.fromiter((self.places[w] for w in known), np.int64, len(known))[coded.indices.to_numpy()]
+        return places, np.append(0, np.cumsum(per_text))
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of ids of every text."""
+        places, bounds = self._find(texts)
+        return np.diff(np.append(0, np.cumsum(self.lengths[places]))[bounds])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids end to end, and the number of ids of every text."""
+        places, bounds = self._find(texts)
         lengths = self.lengths[places]
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(self.starts[places] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        sums = np.append(0, ends)
-        bounds = np.append(0, np.cumsum(per_text))
-        return ids, sums[bounds[1:]] - sums[bounds[:-1]]
+        return ids, np.diff(np.append(0, ends)[bounds])
 
 
 _encoders: dict[str, WordEncoder] = {}
 
 
+def _token_counts(texts: pa.Array, tokenizer_file: str) -> pa.Array:
+    """Found by name in a worker process, so that its later tasks know the words of earlier ones."""
+    encoder = _encoders.get(tokenizer_file) or _encoders.setdefault(tokenizer_file, WordEncoder(tokenizer_file))
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *(encoder.count(texts.slice(at, 2000)) for at in range(0, len(texts), 2000))]))
+
+
+def token_count(text: Column, tokenizer_file: str) -> Column:
+    """Tokens of each text, 0 for NULL; the tokenizer must split at white space first, as in :func:`write_token_files`."""
+    @F.arrow_udf(returnType=T.LongType())
+    def count(texts: pa.Array) -> pa.Array:
+        return _token_counts(texts, tokenizer_file)
+
+    return count(text)
+
+
 def _with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> np.ndarray:
     return np.insert(ids, np.cumsum(lengths), np.uint32(end_id))
 
