@@ -168,6 +168,12 @@ def test_packing_fills_batches(spark):
     assert packing.packed(docs.limit(0), packing.word_count(F.col("text"))).count() == 0
 
 
+def test_buckets_end_at_a_real_length(spark):
+    docs = documents(spark, ["w " * n for n in (3, 300, 301, 70_001)])
+    rows = packing.packed(docs, packing.word_count(F.col("text")), buckets=2).collect()
+    assert {r.padded_length for r in rows} == {301, 70_001}
+
+
 def test_batches_are_packed_by_tokens(spark, scratch_dir):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(token_files.default_tokenizer("word_bpe_49k.json"))

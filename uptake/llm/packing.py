@@ -12,7 +12,7 @@ from .numbering import number_within
 from .shingles import word_counts
 from .staging import staged
 
-EXACT_LENGTHS = 256  # longer ones are rounded up to a multiple of 1/128 of their power of two
+EXACT_LENGTHS = 256  # longer ones share a bin up to a multiple of 1/128 of their power of two
 BUCKETS = 16
 TOKENS_PER_BATCH = 65_536
 
@@ -24,7 +24,7 @@ def word_count(texts: pa.Array) -> pa.Array:
 
 
 def rounded_up(length: Column) -> Column:
-    """The padded length considered for a length; above ``EXACT_LENGTHS`` it is at most 1/128 longer."""
+    """The histogram bin of a length; above ``EXACT_LENGTHS`` it is at most 1/128 longer."""
     step = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(length, F.lit(1)))) - 7)
     return F.when(length <= EXACT_LENGTHS, length).otherwise((F.ceil(length / step) * step).cast("long"))
 
@@ -32,8 +32,8 @@ def rounded_up(length: Column) -> Column:
 def bucket_bounds(lengths: np.ndarray, counts: np.ndarray, totals: np.ndarray, buckets: int) -> list[int]:
     """Upper bounds of at most ``buckets`` length buckets with the least padding, by dynamic programming.
 
-    ``lengths`` are the ascending padded lengths of the histogram, with the number of texts and the sum of their real
-    lengths for each. A bucket pads all its texts to its upper bound.
+    ``lengths`` are the longest real lengths of the histogram's bins, ascending, with the number of texts and the sum of
+    their lengths for each. A bucket pads all its texts to its upper bound.
     """
     n = len(lengths)
     if not n:
@@ -65,8 +65,8 @@ def packed(docs: DataFrame, length: Column, id_col: str = "doc_id", buckets: int
     """Assign every document to a batch of documents of similar length.
 
     ``length`` gives a document's tokens (NULL: 0). The histogram of all lengths decides the bucket bounds; it has a few
-    thousand bins at most, since long lengths are rounded up. Within a bucket, documents fill batches by
-    ``order``, or in pseudo-random order without it, each with as many rows as fit ``tokens_per_batch`` after padding, and one at least: a document
+    thousand bins at most, since long lengths share bins, and a bound is the longest length in its bucket. Within a
+    bucket, documents fill batches by ``order``, or in pseudo-random order without it, each with as many rows as fit ``tokens_per_batch`` after padding, and one at least: a document
     longer than that has a batch of its own and stays whole.
 
     Returns ``id``, ``n_tokens``, ``padded_length`` (the bucket's bound), ``batch`` (from 0 within its bucket) and ``slot``
@@ -74,8 +74,8 @@ def packed(docs: DataFrame, length: Column, id_col: str = "doc_id", buckets: int
     """
     rows = staged(docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens"),
                               *[] if order is None else [order.alias("place")]))  # texts are read once
-    histogram = rows.groupBy(rounded_up(F.col("n_tokens")).alias("bin")).agg(F.count(F.lit(1)), F.sum("n_tokens")).orderBy("bin").collect()
-    columns = [np.array([r[i] for r in histogram], dtype=np.int64) for i in range(3)]
+    histogram = rows.groupBy(rounded_up(F.col("n_tokens")).alias("bin")).agg(F.max("n_tokens"), F.count(F.lit(1)), F.sum("n_tokens")).orderBy("bin").collect()
+    columns = [np.array([r[i] for r in histogram], dtype=np.int64) for i in (1, 2, 3)]
     bounds = bucket_bounds(*columns, buckets)
     padded = F.lit(bounds[-1] if bounds else 0).cast("long")
     for bound in reversed(bounds[:-1]):
