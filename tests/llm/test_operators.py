@@ -321,6 +321,20 @@ def test_toxicity_finds_held_out_documents(spark):
         assert all(0 <= r.score <= 0.5 for r in toxicity.scored(odd, toxicity.learn(data, labels)).collect())
 
 
+def test_all_windows_of_long_labelled_texts_count(spark, monkeypatch):
+    """Made-up texts of 60 windows, in which one word marks what is labelled toxic."""
+    seen, plain = [], toxicity.train
+    monkeypatch.setattr(toxicity, "train", lambda windows, *rest: seen.append(len(windows)) or plain(windows, *rest, steps=2))
+    counted, fit = [], toxicity.fit_logistic
+    monkeypatch.setattr(toxicity, "fit_logistic", lambda x, *rest: counted.append(x) or fit(x, *rest))
+    texts = [" ".join(["grumble" if i % 2 and k == 1500 else f"w{(i * k) % 97}" for k in range(64 + 59 * 48)]) for i in range(16)]
+    data = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(texts)], "id long, text string, toxic int")
+    net, _ = toxicity.learn(data.drop("toxic"), data.drop("text"))
+    assert seen == [12 * 60]
+    whole = toxicity.text_features(net, __import__("pyarrow").array(texts))
+    assert len(counted[0]) == 4 and all(np.isclose(whole, x, atol=1e-5).all(axis=1).any() for x in counted[0])
+
+
 def test_network_gradients():
     words, codes, counts = toxicity.windows_of(__import__("pyarrow").array(["a b bad c " * 3, "d e f", "", None, "x " * 100]))
     assert list(counts) == [1, 1, 1, 1, 2]

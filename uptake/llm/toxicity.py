@@ -13,17 +13,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .shingles import mix, text_bytes, word_hashes
+from .staging import staged
 
 WINDOW, STRIDE = 64, 48
 WORD_ROWS, GRAM_ROWS, WIDTH, HIDDEN = 1 << 14, 1 << 15, 8, 8
 GRAMS = (4, 7)  # bytes
 SAMPLE_DOCS = 3_000  # labelled documents learned from, of each label
-SAMPLE_WINDOWS = 12  # windows learned from in one document
 EDGES = ".,;:!?\"'()[]{}<>*_-"
 
 
@@ -171,11 +171,16 @@ def gradients(net: dict[str, np.ndarray], words: Words, codes: np.ndarray, label
 
 
 def train(windows: np.ndarray, words: Words, labels: np.ndarray, weights: np.ndarray, steps: int = 240, batch: int = 256, rate: float = 0.02, seed: int = 5) -> dict[str, np.ndarray]:
-    """Fit a new network with Adam; the rate falls to zero over the steps."""
+    """Fit a new network with Adam; the rate falls to zero over the steps.
+
+    Windows come in shuffled rounds, and there are at least as many steps as one round of all windows takes.
+    """
     net, rng = new_network(seed), np.random.default_rng(seed)
     first, second = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
-    for step in range(steps if len(windows) else 0):
-        some = rng.integers(0, len(windows), batch)
+    steps = max(steps, -(-len(windows) // batch)) if len(windows) else 0
+    order = np.concatenate([np.zeros(0, int), *(rng.permutation(len(windows)) for _ in range(-(-steps * batch // max(1, len(windows)))))])
+    for step in range(steps):
+        some = order[step * batch:(step + 1) * batch]
         known, codes = np.unique(windows[some], return_inverse=True)
         codes = codes.reshape(batch, -1)
         if known[-1] != len(words.rows):  # padding must be the last code
@@ -189,10 +194,10 @@ def train(windows: np.ndarray, words: Words, labels: np.ndarray, weights: np.nda
     return net
 
 
-def windows_of(texts: pa.Array, most: int | None = None) -> tuple[Words, np.ndarray, np.ndarray]:
+def windows_of(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     """The different words of texts, all overlapping windows as word numbers, and the number of windows of each text.
 
-    Every text has a window at least; the last one ends with the text. ``most`` spreads that many over a longer text.
+    Every text has a window at least; the last one ends with the text.
     """
     split = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
     coded = pc.filter(split.flatten(), pc.not_equal(split.flatten(), "")).dictionary_encode()
@@ -200,21 +205,19 @@ def windows_of(texts: pa.Array, most: int | None = None) -> tuple[Words, np.ndar
     blank = np.add.reduceat(np.append(pc.equal(split.flatten(), "").to_numpy(zero_copy_only=False), False).astype(np.int64), np.minimum(np.cumsum(filled) - filled, filled.sum())) if len(filled) else filled
     lengths = filled - np.where(filled > 0, blank, 0)
     counts = np.maximum(1, -(-(lengths - WINDOW) // STRIDE) + 1)
-    taken = np.minimum(counts, most) if most else counts
-    nth = np.arange(taken.sum()) - np.repeat(np.cumsum(taken) - taken, taken)
-    nth = nth * np.repeat(counts, taken) // np.repeat(taken, taken)
-    n = np.repeat(lengths, taken)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    n = np.repeat(lengths, counts)
     starts = np.minimum(nth * STRIDE, np.maximum(0, n - WINDOW))
     place = starts[:, None] + np.arange(WINDOW)
     words = Words(coded.dictionary)
     numbers = np.append(coded.indices.to_numpy(), len(words.rows)).astype(np.int32)
-    firsts = np.repeat(np.cumsum(lengths) - lengths, taken)
-    return words, numbers[np.where(place < n[:, None], firsts[:, None] + place, len(numbers) - 1)], taken
+    firsts = np.repeat(np.cumsum(lengths) - lengths, counts)
+    return words, numbers[np.where(place < n[:, None], firsts[:, None] + place, len(numbers) - 1)], counts
 
 
-def text_features(net: dict[str, np.ndarray], texts: pa.Array, most: int | None = None) -> np.ndarray:
+def text_features(net: dict[str, np.ndarray], texts: pa.Array) -> np.ndarray:
     """Mean and highest window output of every text."""
-    words, codes, counts = windows_of(texts, most)
+    words, codes, counts = windows_of(texts)
     if not len(texts):
         return np.zeros((0, 2))
     outputs, starts = window_outputs(net, words, codes), np.cumsum(counts) - counts
@@ -235,39 +238,33 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, np.ndarray], np
     """A network and its document-level function from documents (id, text) and labels (id, toxic).
 
     Learns from ``SAMPLE_DOCS`` documents of each label at most, chosen by a hash of the id and weighted back to their real
-    shares. Every fourth one is kept for the document-level function. Without both labels every score is the base rate.
+    shares. Every fourth one is kept for the document-level function. All windows of these documents count, as in
+    :func:`scored`. Without both labels every score is the base rate.
     """
     known = labels.where("id IS NOT NULL AND toxic IN (0, 1)")
     sizes = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
     some = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS).select("id", F.lit(y).alias("toxic")) for y in (0, 1)]
-    picked = docs.select("id", "text").join(F.broadcast(some[0].union(some[1])), "id").select("text", "toxic")  # at most two samples of labels
-
-    def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Only the windows to learn from leave the task, so a very long text is no burden."""
-        for b in batches:
-            for i in range(b.num_rows):
-                words = (b.column(0)[i].as_py() or "").split()
-                count = max(1, -(-(len(words) - WINDOW) // STRIDE) + 1)
-                taken = min(count, SAMPLE_WINDOWS)
-                starts = [min(k * count // taken * STRIDE, max(0, len(words) - WINDOW)) for k in range(taken)]
-                yield pa.RecordBatch.from_arrays([pa.array([[" ".join(words[s:s + WINDOW]) for s in starts]], pa.list_(pa.string())), b.column(1)[i:i + 1]], names=["windows", "toxic"])
-
-    rows = picked.mapInArrow(excerpt, "windows array<string>, toxic int").collect()
-    labels = np.array([r[1] for r in rows], dtype=np.float32)
+    turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id"))
+    sample = some[0].union(some[1]).withColumn("held", turn % 4 == 0)  # at most two samples of labels
+    picked = staged(docs.select("id", "text").join(F.broadcast(sample), "id").select("text", "toxic", "held"))
+    learned = picked.where("NOT held").select("text", "toxic").toArrow()
+    labels = learned["toxic"].to_numpy().astype(np.float32)
     if len(set(labels)) < 2:
         rate = (sizes.get(1, 0) + 0.1) / (sum(sizes.values()) + 1)
         return new_network(), np.array([0.0, 0.0, np.log(rate / (1 - rate))])
-    real = np.array([sizes[int(y)] / (labels == y).sum() for y in labels])
-    parts = np.array([len(r[0]) for r in rows])
-    words, windows, _ = windows_of(pa.array([w for r in rows for w in r[0]], pa.string()))
-    held = np.arange(len(rows)) % 4 == 3
-    of = np.repeat(np.arange(len(rows)), parts)
-    fit = ~held[of]
+    words, windows, parts = windows_of(pa.concat_arrays(learned["text"].chunks))
     even = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
-    net = train(windows[fit], words, labels[of][fit], (even / parts)[of][fit])
-    outputs, starts = window_outputs(net, words, windows), np.cumsum(parts) - parts
-    features = np.stack([np.add.reduceat(outputs, starts) / parts, np.maximum.reduceat(outputs, starts)], axis=1)
-    return net, fit_logistic(features[held], labels[held], real[held] / real[held].mean())
+    net = train(windows, words, np.repeat(labels, parts), np.repeat(even / parts, parts))
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Two numbers for each text, so a very long one is no burden outside its task."""
+        for b in batches:
+            mean, highest = text_features(net, b.column(0)).T
+            yield pa.RecordBatch.from_arrays([pa.array(mean.astype(float)), pa.array(highest.astype(float)), b.column(1)], names=["mean", "highest", "toxic"])
+
+    held = np.array(picked.where("held").select("text", "toxic").mapInArrow(features, "mean double, highest double, toxic int").collect(), dtype=float).reshape(-1, 3)
+    real = np.array([sizes[int(y)] / (held[:, 2] == y).sum() for y in held[:, 2]])
+    return net, fit_logistic(held[:, :2], held[:, 2], real / real.mean() if len(real) else real)
 
 
 def scored(docs: DataFrame, model: tuple[dict[str, np.ndarray], np.ndarray], text_col: str = "text") -> DataFrame:
