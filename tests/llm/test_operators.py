@@ -250,6 +250,7 @@ PAGES = {
     "<html><body><nav><ul><li><a href=/x>Menu</a></li></ul></nav><div class='ad'>Buy this long advert text now, buy it, buy it.</div><article><h1>A  title.</h1><p><b>Bold<br>line &amp; more</p><p>Sec<i>ond</i></article><footer>&copy; x</footer>": "A title. Bold line & more Second",
     "<body><div id=header>Site</div><div id=main-col><h2>Head</h2><div class=text><p>" + "Long text here. " * 20 + "<p>" + "More of it. " * 20 + "</div></div><div id=comments><p>" + "A reader's remark. " * 60 + "</div><script>var a='<p>no</p>'</script></body>": "Head " + ("Long text here. " * 20 + "More of it. " * 20).strip(),
     "<p>Only a paragraph": "Only a paragraph", "plain &lt;text&gt;": "plain <text>", "<div><a href=x": "", "": "",
+    "<body><h1>Title</h1><article>" + "<p>First part, with more to say." * 5 + "</article><article><p>Second part.</article><div><a href=/a>More</a> <a href=/b>pages</a></div></body>": "Title " + "First part, with more to say. " * 5 + "Second part.",
     "<!-- no --><main><ul><li>one<li>two</ul><form>Name</form><div hidden>h</div></main>": "one two",
 }
 

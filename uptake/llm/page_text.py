@@ -1,9 +1,12 @@
 """Main text of web pages by composite text density.
 
 Every element gets the text density of its subtree: characters per tag, lowered where much of the text is link text.
-The element whose children have the largest summed density holds the article. The least density on the way from the
-body to it is the threshold for what else belongs to the article; headings beside it belong to it too. Elements that name themselves as menus, notices,
-adverts, forms or comments are left out first, for in short articles they can be the denser ones.
+The element whose children have the largest summed density holds the article; if that is a paragraph or lies in one, the
+element around the paragraph does. The least density on the way from the body to it is the threshold for what else
+belongs to the article; headings beside it belong to it too. Short passages miss that threshold, so markup adds to what
+the densities choose: the rest of an article or main element around it, and other article elements that aren't mostly
+links. Elements that name themselves as menus, notices, adverts, forms or comments are left out first, for in short
+articles they can be the denser ones.
 """
 
 from __future__ import annotations
@@ -146,10 +149,14 @@ def main_text(page: str | None) -> str:
     while node is not None:
         path.append(node)
         node = node.parent
+    least = min(n.density for n in path)
+    paragraphs = [i for i, n in enumerate(path) if n.tag == "p" or n.tag in HEADINGS]
+    if paragraphs:  # formatted words make a paragraph look dense, but it is a part of an article
+        path = path[paragraphs[-1] + 1:]
     article = [n for n in path if n.tag in ("article", "main")]
-    least = min((n.density for n in path), default=0.0)
-    whole = article[-1] if article else best
+    whole = article[-1] if article else path[0]
     above = set(path[path.index(whole) + 1:])
+    titled = whole.parent if article else None  # a heading beside an article element is the article's, not the site's
     out, waiting = [], [(nodes[0], False)]
     while waiting:
         node, inside = waiting.pop()
@@ -157,8 +164,9 @@ def main_text(page: str | None) -> str:
             if inside:
                 out.append(html.unescape(node))
             continue
-        beside = not article and node not in above
-        inside = inside or node is whole or (beside and (node.density >= least or (node.tag in HEADINGS and node.parent.tag not in ("html", "body"))))
+        heading = node.tag in HEADINGS and (node.parent is titled or node.parent.tag not in ("html", "body"))
+        another = node.tag == "article" and 2 * node.link_chars < node.chars
+        inside = inside or node is whole or (node not in above and (node.density >= least or heading or another))
         around = " " if node.tag in BLOCK else ""
         out.append(around)
         if not node.left_out and (inside or node in above):
