@@ -272,14 +272,29 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, 5, "c1", "add", '{"a": 3}', ["c2"]), (1, 7, "c2", "add", '{"b":1, "a": 10}', []), (1, 8, "c3", "add", "[1]", ["c4"]), (1, 9, "c4", "sub", '{"é": 1, "a": [2]}', ["c3"]),
         (1, 9, None, None, None, None), (2, 1, "c1", "add", '{"a": true}', ["c1x"])], "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
     results = spark.createDataFrame([(1, 9, "c1", "late"), (1, 6, "c1", "first"), (3, 1, "c1", "other"), (1, 2, None, "x"), (2, 2, "c1", None)], "conv_id long, turn long, call_id string, content string")
-    rows = {(r.conv_id, r.call_id): r for r in tool_calls.linked_tool_calls(calls, results, schemas).collect()}
+    found = tool_calls.linked_tool_calls(calls, results, schemas).collect()
+    others = {(r.conv_id, r.turn, r.call_id, r.status, r.valid, json.loads(r.json)["result"]) for r in found if r.status.endswith("_result")}
+    assert others == {(1, 9, "c1", "further_result", None, "late"), (3, 1, "c1", "unmatched_result", None, "other"), (1, 2, None, "unmatched_result", None, "x")}
+    assert len(found) == 9
+    rows = {(r.conv_id, r.call_id): r for r in found if not r.status.endswith("_result")}
     assert len(rows) == 6
     assert rows[1, "c1"].json == '{"arguments":{"a":3},"id":"c1","name":"add","result":"first"}' and rows[1, "c1"].valid
     assert [rows[1, c].level for c in ("c1", "c2", "c3", "c4")] == [1, 0, None, None] and rows[2, "c1"].level == 0
     assert rows[1, "c2"].problems == ["$.b: unknown", "$.a: out of bounds"] and rows[1, "c3"].problems == ["$: not a JSON object"]
     assert rows[1, "c4"].status == "unanswered" and json.loads(rows[1, "c4"].json)["arguments"] == {"é": 1, "a": [2]}
     assert rows[2, "c1"].status == "answered" and not rows[2, "c1"].valid and not rows[1, None].valid
-    assert tool_calls.linked_tool_calls(calls.limit(0), results, schemas).count() == 0
+    assert tool_calls.linked_tool_calls(calls.limit(0), results.limit(0), schemas).count() == 0
+    assert {r.status for r in tool_calls.linked_tool_calls(calls.limit(0), results, schemas).collect()} == {"unmatched_result"}
+
+
+def test_schema_keywords_are_checked_or_refused():
+    for schema, good, bad in (({"maxLength": 2}, "ab", "abc"), ({"maxItems": 1}, [1], [1, 2]), ({"pattern": "^a"}, "ab", "ba"), ({"const": 1}, 1, True),
+                              ({"anyOf": [{"type": "string"}, {"type": "null"}]}, None, 3), ({"exclusiveMinimum": 0}, 1, 0), ({"exclusiveMaximum": 5}, 4, 5)):
+        tool_calls.require_supported(schema)
+        assert not tool_calls.problems(good, schema) and tool_calls.problems(bad, schema)
+    for schema in ({"properties": {"a": {"not": {}}}}, {"items": {"format": "date"}}, {"type": ["string", "null"]}):
+        with pytest.raises(ValueError):
+            tool_calls.require_supported(schema)
 
 
 @pytest.mark.parametrize("scale", [1, 1e8])

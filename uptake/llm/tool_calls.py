@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from .staging import staged
 
 _TYPES = {"string": str, "boolean": bool, "array": list, "object": dict, "null": type(None)}
+_CHECKED = frozenset("type enum const minimum maximum exclusiveMinimum exclusiveMaximum minLength maxLength pattern minItems maxItems items properties required additionalProperties anyOf".split())
+_REMARKS = frozenset("$schema $id $comment title description default examples deprecated".split())
 
 
 def canonical(value) -> str:
@@ -19,8 +22,21 @@ def canonical(value) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def require_supported(schema: Mapping, path: str = "$") -> None:
+    """Raise an error for what :func:`problems` can't check, since calls that break it would pass as valid."""
+    if not isinstance(schema, Mapping):
+        raise ValueError(f"{path}: a schema must be an object")
+    if unknown := sorted(schema.keys() - _CHECKED - _REMARKS):
+        raise ValueError(f"{path}: unsupported keywords {', '.join(unknown)}")
+    if schema.get("type") not in (None, "integer", "number", *_TYPES) or not isinstance(schema.get("additionalProperties", True), bool):
+        raise ValueError(f"{path}: unsupported type or additionalProperties")
+    inner = {f"{path}.{k}": v for k, v in schema.get("properties", {}).items()} | {f"{path}|{i}": v for i, v in enumerate(schema.get("anyOf", ()))}
+    for at, part in (inner | ({f"{path}[]": schema["items"]} if "items" in schema else {})).items():
+        require_supported(part, at)
+
+
 def problems(value, schema: Mapping, path: str = "$") -> list[str]:
-    """Where ``value`` breaks a JSON schema (type, enum, bounds, lengths, items, properties, required)."""
+    """Where ``value`` breaks a JSON schema of the keywords that :func:`require_supported` lets pass."""
     kind = schema.get("type")
     if kind in ("integer", "number"):
         fits = isinstance(value, (int, float) if kind == "number" else int) and not isinstance(value, bool)
@@ -31,11 +47,22 @@ def problems(value, schema: Mapping, path: str = "$") -> list[str]:
     out = []
     if "enum" in schema and value not in schema["enum"]:
         out.append(f"{path}: not an allowed value")
+    if "const" in schema and canonical(value) != canonical(schema["const"]):
+        out.append(f"{path}: not the allowed value")
+    if "anyOf" in schema and all(problems(value, s, path) for s in schema["anyOf"]):
+        out.append(f"{path}: fits no alternative")
     if isinstance(value, (int, float)) and not isinstance(value, bool):
-        if value < schema.get("minimum", value) or value > schema.get("maximum", value):
+        if (value < schema.get("minimum", value) or value > schema.get("maximum", value)
+                or value <= schema.get("exclusiveMinimum", float("-inf")) or value >= schema.get("exclusiveMaximum", float("inf"))):
             out.append(f"{path}: out of bounds")
-    if isinstance(value, (str, list)) and not schema.get("minLength" if isinstance(value, str) else "minItems", 0) <= len(value):
-        out.append(f"{path}: too short")
+    if isinstance(value, (str, list)):
+        unit = "Length" if isinstance(value, str) else "Items"
+        if len(value) < schema.get(f"min{unit}", 0):
+            out.append(f"{path}: too short")
+        if len(value) > schema.get(f"max{unit}", len(value)):
+            out.append(f"{path}: too long")
+    if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
+        out.append(f"{path}: not of the pattern")
     if isinstance(value, list) and "items" in schema:
         out += [p for i, v in enumerate(value) for p in problems(v, schema["items"], f"{path}[{i}]")]
     if isinstance(value, dict):
@@ -70,16 +97,25 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str
     """Link calls with results by identifier and write each as canonical JSON.
 
     ``calls`` has ``conv_id``, ``turn``, ``call_id``, ``name``, ``arguments`` (JSON text) and ``needs`` (call ids whose results
-    the arguments use); ``results`` has ``conv_id``, ``turn``, ``call_id`` and ``content``. Returns a row per call:
+    the arguments use); ``results`` has ``conv_id``, ``turn``, ``call_id`` and ``content``. Returns a row per call, and one per
+    result that answers none:
     ``conv_id``, ``level`` and ``turn`` (sorting by both puts every call behind those that it needs; NULL level: needs
     itself in a circle), ``call_id``, ``status`` (``answered``, ``unanswered``), ``valid``, ``problems`` and ``json``.
 
-    The first result by turn counts if several share an identifier; results without a call are left out. A NULL
-    identifier links with nothing. Calls of unknown tools, or whose arguments aren't a JSON object, are invalid and keep
+    The first result by turn counts if several share an identifier. The others have the status ``further_result``, and
+    results without a call ``unmatched_result``; their ``level`` and ``valid`` are NULL. A NULL identifier links with nothing.
+    Schemas with keywords that can't be checked raise an error. Calls of unknown tools, or whose arguments aren't a JSON object, are invalid and keep
     their arguments as text. Repeated calls keep a row each. Rows are linked by conversation and call, so a very long
     conversation is spread over tasks.
     """
-    answer = results.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "content")).alias("answer"))
+    for tool in schemas.values():
+        require_supported(tool)
+    key = ["conv_id", "call_id"]
+    results = staged(results.select("conv_id", "turn", "call_id", "content", F.monotonically_increasing_id().alias("n")))
+    answer = results.where("call_id IS NOT NULL").groupBy(key).agg(F.min(F.struct("turn", "content", "n")).alias("answer"))
+    called = calls.select(*key, F.lit(True).alias("called")).distinct()
+    others = (results.join(answer.select(*key, F.col("answer.n").alias("first")), key, "left").join(called, key, "left")
+              .where("called IS NULL OR n <> first"))
     rows = (calls.select("conv_id", "turn", "call_id", "name", "arguments")
             .join(answer, ["conv_id", "call_id"], "left")
             .join(_levels(calls.select("conv_id", "call_id", "needs")), ["conv_id", "call_id"], "left"))
@@ -88,6 +124,9 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str
         for b in batches:
             out = []
             for r in b.to_pylist():
+                if r["status"].endswith("_result"):
+                    out.append({**r, "valid": None, "problems": [], "json": canonical({"id": r["call_id"], "result": r["content"]})})
+                    continue
                 try:
                     arguments = json.loads(r["arguments"])
                 except (TypeError, ValueError):
@@ -99,14 +138,17 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str
                 else:
                     wrong = problems(arguments, schemas[r["name"]])
                 line = {"id": r["call_id"], "name": r["name"], "arguments": arguments}
-                if r["answered"]:
+                if r["status"] == "answered":
                     line["result"] = r["content"]
-                out.append({**{k: r[k] for k in ("conv_id", "level", "turn", "call_id")}, "status": "answered" if r["answered"] else "unanswered",
+                out.append({**{k: r[k] for k in ("conv_id", "level", "turn", "call_id", "status")},
                             "valid": not wrong, "problems": wrong, "json": canonical(line)})
             yield pa.RecordBatch.from_pylist(out, schema)
 
     schema = pa.schema([("conv_id", pa.int64()), ("level", pa.int32()), ("turn", pa.int64()), ("call_id", pa.string()), ("status", pa.string()),
                         ("valid", pa.bool_()), ("problems", pa.list_(pa.string())), ("json", pa.string())])
     flat = rows.select(F.col("conv_id").cast("long"), "level", F.col("turn").cast("long"), "call_id", "name", "arguments",
-                       F.col("answer").isNotNull().alias("answered"), F.col("answer.content").alias("content"))
+                       F.when(F.col("answer").isNotNull(), "answered").otherwise("unanswered").alias("status"), F.col("answer.content").alias("content"))
+    nothing = F.lit(None).cast("string")
+    flat = flat.union(others.select(F.col("conv_id").cast("long"), F.lit(None).cast("int"), F.col("turn").cast("long"), "call_id", nothing, nothing,
+                                    F.when(F.col("called"), "further_result").otherwise("unmatched_result"), "content"))
     return flat.mapInArrow(write, "conv_id long, level int, turn long, call_id string, status string, valid boolean, problems array<string>, json string")
