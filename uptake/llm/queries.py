@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import exact_duplicates as exact
-from . import mixing, nearest, packing, page_text, sharding, token_files, toxicity
+from . import filter_audit, mixing, nearest, packing, page_text, sharding, token_counts, token_files, toxicity
 from . import near_duplicates as near
 from .staging import staging_path
 
@@ -15,6 +15,7 @@ TOXIC_FROM = 0.7
 SHARDS = 40
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+TOKEN_LIMIT = 2048
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -89,3 +90,20 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = _table(spark, source_dir, "embeddings").select("vec_id", F.transform("embedding", lambda x: F.when(
         F.isnan(x) | (F.abs(x) == float("inf")), x.cast("double")).otherwise(F.floor(x.cast("double") * 256).cast("double"))).alias("embedding"))
     return nearest.top_products(vectors, 5, lambda vec_id: vec_id % 50 == 0)
+
+
+def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is over the limit of 2,048 tokens."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    found = token_counts.with_token_counts(docs, token_files.default_tokenizer(TOKENIZER))
+    return found.select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def filter_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five quality filters remove of each language, in every order of the filters."""
+    text = F.coalesce("text", F.lit(""))
+    fails = {letter: fails.alias(letter) for letter, fails in filter_audit.text_filters(text).items()}
+    docs = _table(spark, source_dir, "documents").select("doc_id", "lang", *fails.values(), F.unhex(F.sha2(text, 256)).alias("digest"))
+    labels = _table(spark, source_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    return filter_audit.filter_interactions(docs.join(labels, "doc_id", "left"), F.col("lang"), {letter: F.col(letter) for letter in fails},
+                                            F.col("quality") == 1, F.col("toxic") == 1, ("E", F.col("digest"), F.col("doc_id")))
