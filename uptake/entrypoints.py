@@ -25,7 +25,7 @@ from .plans import fact as fct
 from .plans import integrity
 from .plans import load_requests as lrq
 from .plans import usage as usg
-from .plans import logs
+from .plans import logs, measures
 from .plans import penetration as pen
 from .plans import performance as perf
 from .plans import registry as reg
@@ -344,7 +344,7 @@ def penetration_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def penetration_measures(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pen.penetration_measures(_penetration_rows(Tables(spark, source_dir)), _registry(spark, source_dir))
+    return measures.penetration_measures(_penetration_rows(Tables(spark, source_dir)), _registry(spark, source_dir))
 
 
 def snapshot_table(spark: SparkSession, source_dir: str) -> str:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import (CT_INPUT, DEFAULT_AS_OF, DEFAULT_RULES, MATERIALIZED_SCOPE, PUSH_EVENT, TC_INPUT,
@@ -154,6 +154,22 @@ def first_migration_period(activity: DataFrame, tenants: DataFrame, by_tool: boo
                               F.coalesce("first_migrated_period", "first_period").alias("report_period"))
 
 
+def customer_activity(activity: DataFrame, tenants: DataFrame, by_tool: bool = False) -> DataFrame:
+    """The periods and status of :func:`first_migration_period`, with each account and tenant type behind them.
+
+    The activity is read once: a customer's first periods are minima over the rows of its tenants.
+    """
+    extra = ["tool"] if by_tool else []
+    per_tenant = activity.groupBy(F.lower("tenant").alias("_tkey"), "user_type", *extra).agg(
+        F.min("period").alias("_first"), F.min(F.when(F.col("migrated"), F.col("period"))).alias("_migrated"))
+    customer = Window.partitionBy("billing_id", "user_type", *extra)
+    found = per_tenant.join(tenant_billing(tenants), "_tkey").select(
+        "billing_id", "user_type", *extra, "sf_account_id", F.col("tenant_type").alias("tenant_env_type"),
+        F.min("_first").over(customer).alias("first_created_period"), F.min("_migrated").over(customer).alias("first_migrated_period"))
+    status = F.when(F.col("first_migrated_period").isNotNull(), F.lit("Migrated")).otherwise(F.lit("Created Only"))
+    return found.distinct().withColumns({"customer_status": status, "biweekly_period": F.coalesce("first_migrated_period", "first_created_period")})
+
+
 def latest_cohort_combos(deployments: DataFrame, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Latest start per account and deployment attribute combination, over the cohort-windowed deployments."""
     cohorts = deployment_cohorts(deployments, as_of, rules, keep_missing_phase=True)
@@ -173,12 +189,8 @@ def activity_report(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, s
     attributes; distinct counts over it give customers per period and dimension.
     """
     activity = tool_activity(tracker, compare, scopes, scope_inputs, migrations, as_of)
-    first = first_migration_period(activity, tenants, by_tool)
     extra = ["tool"] if by_tool else []
-    # Dimensions reachable from the activity: tenant -> tenant record -> account and deployments.
-    touched = activity.select(F.lower("tenant").alias("_tkey"), "user_type", *extra).distinct()
-    tmap = tenant_billing(tenants)
-    dims = touched.join(tmap, "_tkey")
+    used = customer_activity(activity, tenants, by_tool)
     phase_x = deployments.where(F.col("type") != F.lit("Initial Deployment")) \
         .select(F.col("customer_sf_account_id").alias("sf_account_id")).distinct() \
         .withColumn("_phase_x", F.lit(True))
@@ -190,12 +202,11 @@ def activity_report(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, s
         .otherwise(F.lit("No Deployment"))
     acc = accounts.select("sf_account_id", "account_name", "enterprise_size_group", "segment", "industry",
                           "super_industry", "segment_size_l1")
-    dims = (dims.join(acc, "sf_account_id", "left").join(phase_x, "sf_account_id", "left")
+    used = (used.join(acc, "sf_account_id", "left").join(phase_x, "sf_account_id", "left")
                 .join(combos, "sf_account_id", "left"))
-    dims = dims.select(
-        "billing_id", "user_type", *extra, "sf_account_id",
-        fill_label("account_name", "Unknown").alias("account_name"),
-        F.col("tenant_type").alias("tenant_env_type"),
+    out = used.select(
+        "biweekly_period", "billing_id", "user_type", *extra, "customer_status", "first_created_period", "first_migrated_period",
+        "sf_account_id", fill_label("account_name", "Unknown").alias("account_name"), "tenant_env_type",
         fill_label("enterprise_size_group", "Unknown").alias("enterprise_size_group"),
         F.when(F.col("_phase_x"), F.lit("Phase X Deployment")).otherwise(F.lit("Initial Deployment"))
          .alias("deployment_bucket"),
@@ -208,13 +219,10 @@ def activity_report(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, s
         deployed("type").alias("deployment_type"),
         deployed("phase").alias("deployment_phase"),
     ).distinct()
-    out = first.join(dims, ["billing_id", "user_type", *extra])
     if registry is None:
         registry = accounts.sparkSession.createDataFrame([], "account_id string")
     out = mark_membership(out, "sf_account_id", registry, "account_id", "go_customer")
-    return out.select(F.col("report_period").alias("biweekly_period"), "billing_id", "user_type", *extra,
-                      F.col("status").alias("customer_status"),
-                      F.col("first_period").alias("first_created_period"), "first_migrated_period",
+    return out.select("biweekly_period", "billing_id", "user_type", *extra, "customer_status", "first_created_period", "first_migrated_period",
                       "sf_account_id", "go_customer", "account_name", "tenant_env_type", "enterprise_size_group",
                       "deployment_bucket", "segment", "industry", "super_industry", "segment_size_l1",
                       "deployment_product_area", "deployment_partner", "deployment_type", "deployment_phase")

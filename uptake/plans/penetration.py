@@ -16,15 +16,15 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import (DEFAULT_AS_OF, DEFAULT_RULES, FOUNDATION_BUILD, INITIAL, MIGRATION_RECIPE,
+from ..config import (COMPLETED, DEFAULT_AS_OF, DEFAULT_RULES, FOUNDATION_BUILD, INITIAL, MIGRATION_RECIPE,
                       SNAPSHOT_SEGMENTS, TREND_METRICS, Rules)
-from ..functions.periods import ReportingWindow, as_date
+from ..functions.periods import ReportingWindow, as_date, day_of, half_month_end
 from ..functions.text import contains_any, fill_label
-from ..operators.aggregates import entity_flags, period_rollup, safe_ratio, segment_counts
+from ..operators.aggregates import entity_flags, period_rollup, resolve_status, safe_ratio, segment_counts
 from ..operators.joins import mark_membership
 from ..operators.windows import period_change
 from ..sources.tables import scan_window
-from .activity import first_migration_period, tool_activity
+from .activity import customer_activity, tool_activity
 from .deployments import active_customers, deployment_cohorts
 
 SUBSEQUENT = "Subsequent Deployment"
@@ -33,6 +33,9 @@ TOOL_NAMES = {"CT": "Change Tracker", "TC": "Tenant Compare", "AS": "Adhoc Scope
 ROW_COLUMNS = ["src", "sf_account_id", "billing_id", "user_type", "tool_type", "tool_group", "customer_status",
                "enterprise_size_group", "segment", "deployment_type", "deployment_phase", "deployment_product_area",
                "deployment_partner", "snapshot_date"]
+# Further columns of the rows of a single day.
+USE_DETAILS = ["biweekly_period", "build_status", "first_created_period", "first_migrated_period", "tenant_env_type"]
+ACCOUNT_DETAILS = ["account_name", "industry", "super_industry", "segment_size_l1"]
 
 
 def _tool_name(c: Column) -> Column:
@@ -48,40 +51,48 @@ def recipe_code() -> Column:
             .when(F.col("build_type") == F.lit(MIGRATION_RECIPE), F.lit("MR"))
 
 
-def deployment_attrs(deployments: DataFrame) -> DataFrame:
+def deployment_attrs(deployments: DataFrame, with_status: bool = False) -> DataFrame:
     """Attributes of each day's real deployments; a missing one is Unknown, which tells it from an account without deployment."""
     label = lambda c: fill_label(c, "Unknown", blank_is_null=True)
     return deployments.select("snapshot_date", F.col("customer_sf_account_id").alias("sf_account_id"),
                               label("type").alias("deployment_type"), label("phase").alias("deployment_phase"),
                               label("product_area").alias("deployment_product_area"),
-                              label("priming_partner_name").alias("deployment_partner")).distinct()
+                              label("priming_partner_name").alias("deployment_partner"),
+                      *([label("overall_status").alias("deployment_overall_status")] if with_status else [])).distinct()
 
 
 def sections(used: DataFrame, dep_attrs: DataFrame, customers: DataFrame, tenants: DataFrame, accounts: DataFrame,
              rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Activity (A), active-customer (B) and active-deployment (C) rows of each day with account-wide flags."""
+    """Activity (A), active-customer (B) and active-deployment (C) rows of each day with account-wide flags.
+
+    If ``used`` has the columns of ``USE_DETAILS``, rows carry them and more about the account: a customer or deployment row
+    is dated with its day, and its tenant type says what it stands for.
+    """
     key = ["snapshot_date", "sf_account_id"]
-    deployed = ["deployment_type", "deployment_phase", "deployment_product_area", "deployment_partner"]
+    deployed = [c for c in dep_attrs.columns if c.startswith("deployment_")]
+    details = USE_DETAILS if set(USE_DETAILS) <= set(used.columns) else []
+    about = ["enterprise_size_group", "segment", *(ACCOUNT_DETAILS if details else [])]
     owners = tenants.where(F.col("billing_id").isNotNull()).select("billing_id", "sf_account_id").distinct()
-    attrs = accounts.select("sf_account_id", "enterprise_size_group", "segment")
+    attrs = accounts.select("sf_account_id", *about)
     a = used.join(owners, "billing_id", "left").join(attrs, "sf_account_id", "left").join(dep_attrs, key, "left").select(
         F.lit("A").alias("src"), *key, "billing_id", "user_type",
         _tool_name(F.col("_code")).alias("tool_type"),
         F.when(F.col("_code").isin("FR", "MR"), F.lit("FR_MR")).otherwise(F.lit("CT_TC_AS")).alias("tool_group"),
-        "customer_status", "enterprise_size_group", "segment", *deployed)
-    b = customers.join(dep_attrs, key, "left") \
-        .select(F.lit("B").alias("src"), *key, "enterprise_size_group", "segment", *deployed)
+        "customer_status", *about, *deployed, *details)
+    dated = lambda kind: [F.col("snapshot_date").alias("biweekly_period"), F.lit(kind).alias("tenant_env_type")] if details else []
+    b = customers.select(*key).join(attrs, "sf_account_id", "left").join(dep_attrs, key, "left") \
+        .select(F.lit("B").alias("src"), *key, *about, *deployed, *dated("Production"))
     # Deployments outside the excluded segments (a NULL segment stays).
     c = dep_attrs.join(attrs, "sf_account_id", "left") \
         .where(F.col("segment").isNull() | ~F.col("segment").isin(*rules.excluded_segments)) \
-        .select(F.lit("C").alias("src"), *key, "enterprise_size_group", "segment", *deployed)
+        .select(F.lit("C").alias("src"), *key, *about, *deployed, *dated("N/A - Deployment"))
     rows = a.unionByName(b, allowMissingColumns=True).unionByName(c, allowMissingColumns=True)
     labelled = rows.withColumns({name: fill_label(name, "No Deployment") for name in deployed})
     # Rows without an account share no flags; their billing ids keep them from meeting in one task.
     acct = Window.partitionBy(*key, F.when(F.col("sf_account_id").isNull(), F.col("billing_id")))
-    return labelled.select(*ROW_COLUMNS,
-                           F.max((F.col("src") == "B").cast("int")).over(acct).alias("any_active_cust"),
-                           F.max((F.col("src") == "C").cast("int")).over(acct).alias("any_active_deploy"))
+    flags = {"any_activity": "A", "any_active_cust": "B", "any_active_deploy": "C"}
+    columns = [*ROW_COLUMNS, *[c for c in labelled.columns if c not in ROW_COLUMNS]]
+    return labelled.select(*columns, *[F.max((F.col("src") == src).cast("int")).over(acct).alias(name) for name, src in flags.items()])
 
 
 def penetration_rows(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, scope_inputs: DataFrame,
@@ -91,22 +102,28 @@ def penetration_rows(tracker: DataFrame, compare: DataFrame, scopes: DataFrame,
     d = as_date(as_of)
     w = ReportingWindow.of(d)
     activity = tool_activity(tracker, compare, scopes, scope_inputs, migrations, d, through_day=True)
-    tools = first_migration_period(activity, tenants, by_tool=True) \
-        .select("billing_id", "user_type", F.col("tool").alias("_code"), F.col("status").alias("customer_status"))
-    built = (scan_window(builds, w.month(6), d)
-             .where(recipe_code().isNotNull() & F.col("customer_billing_id").isNotNull())
-             .select(F.col("customer_billing_id").alias("billing_id"), F.lit("Implementer").alias("user_type"),
-                     recipe_code().alias("_code"), F.lit("Migrated").alias("customer_status"))
-             .distinct())
+    tools = customer_activity(activity, tenants, by_tool=True).withColumnRenamed("tool", "_code").drop("sf_account_id")
+    recipes = (scan_window(builds, w.month(6), d).where(recipe_code().isNotNull() & F.col("customer_billing_id").isNotNull())
+               .withColumns({"_code": recipe_code(), "billing_id": F.col("customer_billing_id")}))
+    first_built = F.min(half_month_end(day_of("wd_event_date"))).alias("biweekly_period")
+    built = resolve_status(recipes, ["billing_id", "_code"], "build_status", COMPLETED, "Not Completed", first_built).withColumns({
+        "user_type": F.lit("Implementer"), "customer_status": F.lit("Migrated"), "tenant_env_type": F.lit("N/A - Build"),
+        "first_created_period": F.col("biweekly_period"), "first_migrated_period": F.col("biweekly_period")})
     windowed = deployment_cohorts(deployments, d, rules, snapshot=True, keep_missing_phase=True) \
         .where(~F.col("is_excluded_scope"))
     on_day = lambda df: df.withColumn("snapshot_date", F.lit(d))
-    return sections(on_day(tools.unionByName(built)), deployment_attrs(on_day(windowed)),
+    return sections(on_day(tools.unionByName(built, allowMissingColumns=True).distinct()), deployment_attrs(on_day(windowed), with_status=True),
                     on_day(active_customers(accounts, tenants, deployments, d, rules)), tenants, accounts, rules)
 
 
 # ------------------------------------------------------------------ snapshot
 
+def real_deployment(rules: Rules = DEFAULT_RULES) -> Column:
+    """Does the row have a deployment, of a phase that counts?"""
+    return (~F.coalesce(F.col("deployment_phase"), F.lit("")).isin(*rules.snapshot_extra_phases, "No Deployment")
+            & (F.coalesce(F.col("deployment_product_area"), F.lit("")) != F.lit("No Deployment")))
+
+
 def snapshot_predicates(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """Atomic row tests of the snapshot, computed once per row as Boolean columns."""
     phase = F.coalesce(F.col("deployment_phase"), F.lit(""))
@@ -114,8 +131,7 @@ def snapshot_predicates(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
         "_a": F.col("src") == F.lit("A"),
         "_b": F.col("src") == F.lit("B"),
         "_deploys": F.col("any_active_deploy") == 1,
-        "_real": ~phase.isin(*rules.snapshot_extra_phases, "No Deployment")
-        & (F.coalesce(F.col("deployment_product_area"), F.lit("")) != F.lit("No Deployment")),
+        "_real": real_deployment(rules),
         "_impl": F.coalesce(F.col("user_type") == F.lit("Implementer"), F.lit(False))
         & (F.coalesce(F.col("segment"), F.lit("")) != F.lit(rules.implementer_excluded_segment)),
         "_cust": F.coalesce(F.col("user_type") == F.lit("Customer"), F.lit(False)),
@@ -211,8 +227,16 @@ def snapshot_day(rows: DataFrame, as_of, computed_at: datetime, registry: DataFr
 
 DENOMINATORS = ["active_customer_count", "active_deployment_count_all", "active_deployment_count_initial",
                 "active_deployment_count_phase_x"]
-# KPI numerators and the denominator each is a share of.
+# KPI numerators and the denominator each is a share of: all tools, the group of change tools, single tools and recipes.
 KPI_NUMERATORS = [
+    ("activity_initial_tool_usage", "active_deployment_count_initial"),
+    ("activity_initial_migrated", "active_deployment_count_initial"),
+    ("activity_phase_x_tool_usage", "active_deployment_count_phase_x"),
+    ("activity_phase_x_migrated", "active_deployment_count_phase_x"),
+    ("activity_initial_ct_tc_tool_usage", "active_deployment_count_initial"),
+    ("activity_initial_ct_tc_migrated", "active_deployment_count_initial"),
+    ("activity_phase_x_ct_tc_tool_usage", "active_deployment_count_phase_x"),
+    ("activity_phase_x_ct_tc_migrated", "active_deployment_count_phase_x"),
     ("activity_initial_ct_tool_usage", "active_deployment_count_initial"),
     ("activity_initial_tc_tool_usage", "active_deployment_count_initial"),
     ("activity_initial_as_tool_usage", "active_deployment_count_initial"),
@@ -225,6 +249,7 @@ KPI_NUMERATORS = [
     ("activity_customer_tc", "active_customer_count"),
     ("activity_customer_as", "active_customer_count"),
     ("activity_customer_ct_tc", "active_customer_count"),
+    ("activity_customer_ct_tc_migrated", "active_customer_count"),
 ]
 
 
@@ -322,91 +347,3 @@ def snapshot_validation(snapshots: DataFrame, as_of=DEFAULT_AS_OF, rules: Rules
                .otherwise(F.abs(F.col("value") - F.col("prev_value")) > F.lit(rules.drift_threshold) * F.col("prev_value"))
     return joined.select(F.lit(d).alias("snapshot_date"), "market_segment", "metric", "value", "prev_value",
                          change.alias("change_pct"), flagged.alias("flagged"), complete.alias("complete"))
-
-
-# ------------------------------------------------------- row-level measures
-
-# (tool group, tool) scopes of the row-level measures; "All" means no tool filter at that level.
-MEASURE_SCOPES = [("All", "All"), ("CT_TC_AS", "All"), ("FR_MR", "All"),
-                  ("CT_TC_AS", "Change Tracker"), ("CT_TC_AS", "Tenant Compare"), ("CT_TC_AS", "Adhoc Scope"),
-                  ("FR_MR", "Foundation Recipe"), ("FR_MR", "Migration Recipe")]
-
-
-def measure_flags() -> dict[str, Column]:
-    """Row tests of the row-level measures."""
-    return {
-        "customers": F.col("src") == F.lit("B"),
-        "initial_deployments": (F.col("src") == F.lit("C")) & (F.col("deployment_type") == F.lit(INITIAL)),
-        "phase_x_deployments": (F.col("src") == F.lit("C")) & (F.col("deployment_type") == F.lit(SUBSEQUENT)),
-        "initial_used": (F.col("src") == F.lit("A")) & (F.col("user_type") == F.lit("Implementer"))
-        & (F.col("deployment_type") == F.lit(INITIAL)),
-        "phase_x_used": (F.col("src") == F.lit("A")) & (F.col("user_type") == F.lit("Implementer"))
-        & (F.col("deployment_type") == F.lit(SUBSEQUENT)),
-        "customer_used": (F.col("src") == F.lit("A")) & (F.col("user_type") == F.lit("Customer")),
-    }
-
-
-def penetration_measures(rows: DataFrame, registry: DataFrame | None = None,
-                         rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Distinct-account measures per market, tool group and tool, from the penetration rows.
-
-    Markets are tested per row (unlike the snapshot, where an account belongs
-    if any row matches); the programme registry market is ``GO``. Denominator
-    rows carry no tool and so count under every tool (they pass any tool
-    filter). Rows without an account are not counted. A (market, tool scope)
-    group is reported when at least one row falls in it.
-
-    Rows are expanded by the markets they match only; each (market, account)
-    is then reduced to 0/1 flags per tool scope and measure in one
-    aggregation, summed per market, and the tool scopes are unpacked at the
-    end from that handful of rows. So the shuffle carries at most one row per
-    market and account, and no distinct count is planned per measure.
-    """
-    if registry is None:
-        registry = rows.sparkSession.createDataFrame([], "account_id string")
-    r = mark_membership(rows.where(F.col("sf_account_id").isNotNull()), "sf_account_id", registry, "account_id",
-                        "_go")
-    phase = F.upper(F.coalesce(F.col("deployment_phase"), F.lit("")))
-    markets = F.array(*[F.struct(F.lit(name).alias("market"), cond.alias("_in")) for name, cond in (
-        ("All", F.lit(True)),
-        ("LE", F.col("enterprise_size_group") == F.lit("LE")),
-        ("ME", F.col("enterprise_size_group") == F.lit("ME")),
-        ("Launch/Express", phase.contains("LAUNCH") | phase.contains("EXPRESS")),
-        ("GO Partners", contains_any("deployment_partner", rules.partner_keywords)),
-        ("GO", F.coalesce(F.col("_go"), F.lit(False))),
-    )])
-    scopes = []
-    for group, tool in MEASURE_SCOPES:
-        ok = F.col("tool_type").isNull()
-        if group == "All":
-            ok = F.lit(True)
-        elif tool == "All":
-            ok = ok | (F.col("tool_group") == F.lit(group))
-        else:
-            ok = ok | (F.col("tool_type") == F.lit(tool))
-        scopes.append((group, tool, F.coalesce(ok, F.lit(False))))
-    base_flags = measure_flags()
-    measures = {**base_flags, **{f"{k}_migrated": p & (F.col("customer_status") == F.lit("Migrated"))
-                                 for k, p in base_flags.items() if k.endswith("_used")}}
-    names = list(measures)
-    expanded = r.select("*", F.inline(markets)).where("_in")
-    # Per (market, account): does any row fall in scope i, and does any such row pass measure k?
-    flags = expanded.groupBy("market", "sf_account_id").agg(*[
-        F.max(F.when(ok & F.coalesce(p, F.lit(False)), F.lit(1)).otherwise(F.lit(0))).alias(f"_s{i}_{k}")
-        for i, (_, _, ok) in enumerate(scopes)
-        for k, p in [("present", F.lit(True)), *measures.items()]])
-    sums = flags.groupBy("market").agg(*[F.sum(c).alias(c) for c in flags.columns
-                                         if c not in ("market", "sf_account_id")])
-    per_scope = F.array(*[
-        F.struct(F.lit(group).alias("tool_group_scope"), F.lit(tool).alias("tool_scope"),
-                 F.col(f"_s{i}_present").alias("_present"),
-                 *[F.col(f"_s{i}_{k}").cast("bigint").alias(k) for k in names])
-        for i, (group, tool, _) in enumerate(scopes)])
-    out = sums.select("market", F.inline(per_scope)).where(F.col("_present") > 0).drop("_present")
-    for num, den in (("initial_used", "initial_deployments"), ("initial_used_migrated", "initial_deployments"),
-                     ("phase_x_used", "phase_x_deployments"), ("phase_x_used_migrated", "phase_x_deployments"),
-                     ("customer_used", "customers"), ("customer_used_migrated", "customers")):
-        out = out.withColumn(f"{num}_pct", safe_ratio(num, den, 100.0, 2))
-    for den in ("initial_deployments", "phase_x_deployments", "customers"):
-        out = out.withColumn(f"{den}_target", F.round(F.lit(rules.target_share) * F.col(den)).cast("bigint"))
-    return out
