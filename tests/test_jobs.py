@@ -43,7 +43,7 @@ def test_snapshot_day_is_replaced_not_duplicated(spark, source):
     ep.store_snapshot(spark, source, date(2024, 12, 19), computed_at=stamp)
     ep.store_snapshot(spark, source, date(2024, 12, 20), computed_at=stamp)
     again = ep.store_snapshot(spark, source, date(2024, 12, 20), computed_at=stamp)
-    stored = spark.read.parquet(ep.snapshot_table(spark, source))
+    stored = ep.snapshot_table(spark, source).read()
     per_day = {r[0]: r[1] for r in stored.groupBy("snapshot_date").count().collect()}
     assert per_day == {date(2024, 12, 19): 6, date(2024, 12, 20): 6}
     assert again.count() == 6

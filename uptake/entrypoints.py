@@ -9,7 +9,9 @@ folder named by ``spark.checkpoint.dir`` and return what they stored.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import uuid
+from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +33,11 @@ from .plans import performance as perf
 from .plans import registry as reg
 from .plans import snapshot_history as history
 from .sources import sinks
+from .sources.slices import SliceTable
 from .sources.store import table_location
-from .sources.tables import Tables, table_path
+from .sources.tables import Tables, scan_window, table_path
 from .streaming import jobs as streams
-from .functions.periods import ReportingWindow
+from .functions.periods import ReportingWindow, business_date
 from .config import DEFAULT_AS_OF
 
 REGISTRY_RUN_AT = datetime(2024, 12, 20, 23, 0, 0)
@@ -88,6 +91,29 @@ def migration_backfill_extract(spark: SparkSession, source_dir: str) -> DataFram
     return spark.read.parquet(path).select(*extract.columns)
 
 
+def log_backfill(spark: SparkSession, source_dir: str, lo: date = date(2023, 1, 1), hi: date = date(2025, 1, 1), grain: str = "weekly",
+                 slices_at_once: int = 120) -> DataFrame:
+    """Export the rows with plausible times of every log in slices of ``[lo, hi)``, and list what each slice holds.
+
+    Finished slices are in a ledger, so a run that was stopped goes on where it was: it writes ``slices_at_once`` slices of
+    a log, then records them.
+    """
+    t = Tables(spark, source_dir)
+    starts = logs.slice_starts(lo, hi, grain)
+    counts = []
+    for name in LOG_TABLES:
+        sliced = logs.sliced_log(t[name], lo, hi, grain)
+        table = SliceTable(spark, table_location(spark, source_dir, f"log_backfill/{grain}-{lo}-{hi}/{name}"), "slice_start")
+        missing = sorted(set(starts) - table.slices().keys())
+        for at in range(0, len(missing), slices_at_once):
+            batch = missing[at:at + slices_at_once]
+            ends = [*starts[1:], hi]
+            rows = scan_window(sliced, batch[0], ends[starts.index(batch[-1])]).where(F.col("plausible") & F.col("slice_start").isin(batch))
+            table.publish(rows.drop("plausible"), batch)
+        counts.append(logs.slice_contents(name, sliced, table.slices(), starts, hi))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def scope_log_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export 24 months of the scope log's reporting columns as a headed CSV folder."""
     w = ReportingWindow.of(DEFAULT_AS_OF)
@@ -347,29 +373,35 @@ def penetration_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     return measures.penetration_measures(_penetration_rows(Tables(spark, source_dir)), _registry(spark, source_dir))
 
 
-def snapshot_table(spark: SparkSession, source_dir: str) -> str:
-    """Location of the stored daily snapshots of one input dataset."""
-    return table_location(spark, source_dir, "penetration_snapshots")
+def snapshot_table(spark: SparkSession, source_dir: str) -> SliceTable:
+    """The stored daily snapshots of one input dataset."""
+    return SliceTable(spark, table_location(spark, source_dir, "penetration_snapshots"), "snapshot_date")
 
 
 def store_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, computed_at=None,
                    dry_run: bool = False) -> DataFrame:
-    """Compute one day's snapshot and replace that day in the stored table; raise if it is incomplete.
+    """Compute one day's snapshot and replace that day in the stored table, once it is known to be complete.
 
-    The day's partition is overwritten dynamically, so reruns are idempotent and
-    other days are untouched. With ``dry_run`` the snapshot is returned unstored.
+    Reruns are idempotent and other days are untouched. An incomplete snapshot raises, and readers never see it. With
+    ``dry_run`` the snapshot is returned unstored.
     """
     t = Tables(spark, source_dir)
     stamp = computed_at or datetime.now().replace(microsecond=0)
     day = pen.snapshot_day(_penetration_rows(t, as_of), as_of, stamp, _registry(spark, source_dir))
-    path = snapshot_table(spark, source_dir)
-    if not sinks.replace_snapshot(day, path, dry_run=dry_run):
-        return day
-    stored = spark.read.parquet(path)
-    check = pen.snapshot_validation(stored, as_of)
-    if not check.select("complete").first()[0]:
-        raise RuntimeError(f"snapshot of {as_of} is incomplete")
-    return stored.where(F.col("snapshot_date") == F.lit(ReportingWindow.of(as_of).as_of))
+    return day if dry_run else snapshot_table(spark, source_dir).publish(day, check=pen.require_complete)
+
+
+def _store_snapshots(table: SliceTable, source_dir: str, days: list[date], computed_at: datetime | None = None) -> None:
+    """Store the snapshots of ``days`` in one run, from one read of the logs."""
+    spark = table.spark
+    first, last = min(days), max(days)
+    wanted = spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in days])).alias("snapshot_date"))
+    rows = history.penetration_rows_between(*_penetration_inputs(Tables(spark, source_dir)), first, last)
+    if len(days) <= (last - first).days:
+        rows = rows.join(F.broadcast(wanted), "snapshot_date", "left_semi")
+    counts = pen.penetration_snapshot(rows, _registry(spark, source_dir), days=wanted)
+    snapshots = pen.stored_form(counts, computed_at or datetime.now().replace(microsecond=0))
+    table.publish(snapshots, check=pen.require_complete)
 
 
 def snapshot_backfill(spark: SparkSession, source_dir: str, first: date | None = None, last: date = DEFAULT_AS_OF,
@@ -380,13 +412,18 @@ def snapshot_backfill(spark: SparkSession, source_dir: str, first: date | None =
     read once for the whole range. Days stored before are replaced, others stay.
     """
     first = first or ReportingWindow.of(last).month(6)
-    t = Tables(spark, source_dir)
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("snapshot_date"))
-    rows = history.penetration_rows_between(*_penetration_inputs(t), first, last)
-    counts = pen.penetration_snapshot(rows, _registry(spark, source_dir), days=days)
-    path = snapshot_table(spark, source_dir)
-    sinks.replace_snapshot(pen.stored_form(counts, computed_at or datetime.now().replace(microsecond=0)), path, dry_run=False)
-    return spark.read.parquet(path).where(F.col("snapshot_date").between(F.lit(first), F.lit(last)))
+    table = snapshot_table(spark, source_dir)
+    _store_snapshots(table, source_dir, [first + timedelta(days=i) for i in range((last - first).days + 1)], computed_at)
+    return table.read(first=first, last=last)
+
+
+def snapshot_coverage(spark: SparkSession, source_dir: str, first: date = date(2024, 12, 1), now: datetime = datetime(2024, 12, 21, 5, 30)) -> DataFrame:
+    """Store the snapshots still missing from ``first`` up to the business day at ``now`` (UTC), then report which days each segment has."""
+    last = spark.range(1).select(business_date(F.lit(now.isoformat(" ")))).first()[0]
+    table = snapshot_table(spark, source_dir)
+    if missing := sorted({first + timedelta(days=i) for i in range((last - first).days + 1)} - table.slices().keys()):
+        _store_snapshots(table, source_dir, missing)
+    return pen.snapshot_coverage(table.read(first=first, last=last), first, last)
 
 
 def penetration_snapshot_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -452,17 +489,19 @@ def partner_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ performance refresh
 
-def _stored_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    path = table_location(spark, source_dir, "performance")
-    if sinks.exists(spark, path):
-        return sinks.read_newest(spark, path)
-    return spark.createDataFrame([], "month date")
+def _performance(spark: SparkSession, source_dir: str) -> SliceTable:
+    return SliceTable(spark, table_location(spark, source_dir, "performance"), "month")
+
+
+def _stored_months(table: SliceTable) -> DataFrame:
+    """The months of a stored table that have rows, from its ledger."""
+    return table.spark.createDataFrame([(month,) for month, n in table.slices().items() if n], "month date")
 
 
 def performance_incremental_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first month the next refresh rereads, and how many run rows that is."""
     runs = Tables(spark, source_dir).runs
-    start = perf.incremental_start(_stored_performance(spark, source_dir))
+    start = perf.incremental_start(_stored_months(_performance(spark, source_dir)))
     months = perf.monthly_runs(runs, perf.retention_floor()).groupBy("month").agg(F.count(F.lit(1)).alias("_n"))
     reread = months.join(start, F.col("month") >= F.col("start_month")).agg(F.sum("_n").alias("runs_to_read"))
     return start.join(reread, how="left").select(
@@ -473,30 +512,25 @@ def performance_incremental_scan(spark: SparkSession, source_dir: str) -> DataFr
 def performance_refresh(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Incrementally refresh the stored monthly performance table and keep 24 months.
 
-    Months from the start month on are recomputed (with module, composite flag
-    and per-unit statistics) and replace every stored month from there, present
-    in the new rows or not; months before the retention floor are dropped. The
-    table holds a row per type, tool, environment and month, so it is stored
-    whole, beside the copy it replaces. Nothing is written when the reread
-    yields no rows.
+    Months from the start month on are recomputed (with module, composite flag and per-unit statistics) and replace every
+    stored month from there, present in the new rows or not; months before the retention floor are dropped. Other
+    months aren't written again. Nothing changes when the reread yields no rows.
     """
-    path = table_location(spark, source_dir, "performance")
-    stored = _stored_performance(spark, source_dir)
-    start = perf.incremental_start(stored, as_of).first()["start_month"]
-    floor = perf.retention_floor(as_of)
+    table = _performance(spark, source_dir)
+    start = perf.incremental_start(_stored_months(table), as_of).first()["start_month"]
     fresh = perf.refreshed_rows(Tables(spark, source_dir).runs, type_catalog_refresh(spark, source_dir),
                                 composite_catalog_refresh(spark, source_dir), start)
-    fresh = fresh.where(F.col("month") >= F.lit(floor))
-    if fresh.isEmpty():
-        return stored
-    table = fresh
-    if "implementation_type_name" in stored.columns:
-        kept = stored.where((F.col("month") < F.lit(start)) & (F.col("month") >= F.lit(floor)))
-        table = kept.select(*perf.STORED_COLUMNS).unionByName(fresh)
     sinks.ensure_checkpoint_dir(spark)
-    table = table.checkpoint(eager=True)
-    sinks.replace_table(table, path)
-    return sinks.read_newest(spark, path).select(*perf.STORED_COLUMNS)
+    _replace_months(table, fresh.checkpoint(eager=True), start, perf.retention_floor(as_of))
+    return table.read(fresh.schema)
+
+
+def _replace_months(table: SliceTable, fresh: DataFrame, start: date, floor: date) -> None:
+    """Put ``fresh`` in place of all stored months from ``start`` on, unless it is empty, and drop those before ``floor``."""
+    stored = table.slices()
+    if not fresh.isEmpty():
+        table.publish(fresh.where(F.col("month") >= F.lit(floor)), [m for m in stored if m >= start])
+    table.drop([m for m in stored if m < floor])
 
 
 def performance_refresh_check(spark: SparkSession, source_dir: str, stored_on: date = date(2024, 9, 10), as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -505,18 +539,14 @@ def performance_refresh_check(spark: SparkSession, source_dir: str, stored_on: d
     Stores the table as of ``stored_on``, refreshes that copy as of ``as_of``, and compares it with a table computed
     from all runs of the retention period.
     """
-    runs, path = Tables(spark, source_dir).runs, table_location(spark, source_dir, "performance_refresh_check")
+    runs = Tables(spark, source_dir).runs
+    table = SliceTable(spark, table_location(spark, source_dir, f"performance_refresh_check/{uuid.uuid4().hex}"), "month")
+    table.publish(perf.performance_table(runs, perf.retention_floor(stored_on), stored_on))
     floor = perf.retention_floor(as_of)
-    first = perf.performance_table(runs, perf.retention_floor(stored_on), stored_on)
-    sinks.replace_table(first, path)
-    stored = sinks.read_newest(spark, path) if sinks.exists(spark, path) else first
-    start = perf.incremental_start(stored, as_of).first()["start_month"]
-    kept = stored.where((F.col("month") >= F.lit(floor)) & (F.col("month") < F.lit(start)))
-    refreshed = kept.unionByName(perf.performance_table(runs, start, as_of))
-    sinks.replace_table(refreshed, path)
-    if sinks.exists(spark, path):
-        refreshed = sinks.read_newest(spark, path)
-    return perf.compare_months(refreshed, perf.performance_table(runs, floor, as_of))
+    start = perf.incremental_start(_stored_months(table), as_of).first()["start_month"]
+    fresh = perf.performance_table(runs, start, as_of)
+    _replace_months(table, fresh, start, floor)
+    return perf.compare_months(table.read(fresh.schema), perf.performance_table(runs, floor, as_of))
 
 
 # ------------------------------------------------------------------ streaming

@@ -33,6 +33,16 @@ def day_of(c) -> Column:
     return F.try_to_date(_as_col(c), "yyyy-MM-dd")
 
 
+def business_date(utc, zone: str = "America/Los_Angeles", cutoff_hour: int = 22) -> Column:
+    """The last finished business day at a time in UTC (without zone): that day in ``zone`` from ``cutoff_hour`` on, else the day before.
+
+    The result doesn't depend on the session's time zone, and holds on days on which clocks change.
+    """
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), _as_col(utc).cast("timestamp_ntz"))
+    day = local.cast("date")
+    return F.when(F.hour(local) >= cutoff_hour, day).otherwise(F.date_sub(day, 1))
+
+
 def add_months(d: date, k: int) -> date:
     """Calendar month arithmetic on a Python date, clamping the day like SQL ``add_months``."""
     y, m = divmod(d.month - 1 + k, 12)

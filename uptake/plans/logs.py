@@ -7,13 +7,14 @@ aggregation is a partial (map-side) aggregate followed by one small shuffle.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Mapping
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_NOW, MATERIALIZED_SCOPE, PUSH_EVENT
-from ..functions.periods import day_of, half_month_end, month_start
+from ..functions.periods import add_months, day_of, half_month_end, month_start
 from ..functions.text import tenant_key
 from ..operators.windows import (global_sequence, linear_trend, period_change, running_total,
                                  series_position, trend_variance)
@@ -112,6 +113,44 @@ def migration_backfill_extract(migrations: DataFrame, lo: date = date(2023, 1, 1
     return scan_window(migrations, lo, hi).where(ok).withColumn("slice", month_start(day_of("wd_event_date")))
 
 
+SLICE_MONTHS = {"yearly": 12, "half-yearly": 6, "quarterly": 3, "monthly": 1}
+
+
+def slice_starts(lo: date, hi: date, grain: str) -> list[date]:
+    """First days of the slices of ``[lo, hi)``, where ``lo`` is the first day of a month.
+
+    ``weekly`` slices take 7 days and start anew with every month; ``grain`` may also be a key of ``SLICE_MONTHS``.
+    """
+    starts, month = [], lo
+    while month < hi:
+        starts += [month] if grain != "weekly" else [d for d in (month + timedelta(days=k) for k in range(0, 29, 7)) if d.month == month.month and d < hi]
+        month = add_months(month, SLICE_MONTHS.get(grain, 1))
+    return starts
+
+
+def sliced_log(log: DataFrame, lo: date, hi: date, grain: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """The log's rows of ``[lo, hi)`` with their ``slice_start`` and whether all their times are ``plausible``: present and not after ``now``."""
+    day = day_of("wd_event_date")
+    if grain == "weekly":
+        start = F.date_add(F.trunc(day, "MM"), (7 * F.floor((F.dayofmonth(day) - 1) / 7)).cast("int"))
+    else:
+        step, months = SLICE_MONTHS[grain], (F.year(day) - lo.year) * 12 + F.month(day) - lo.month
+        start = F.add_months(F.lit(lo), (months - months % step).cast("int"))
+    ok = F.lit(True)
+    for c in ("time", "time_start", "time_end"):
+        if c in log.columns:
+            ok = ok & F.coalesce(F.col(c) <= F.lit(now).cast("timestamp_ntz"), F.lit(False))
+    return scan_window(log, lo, hi).where((day >= F.lit(lo)) & (day < F.lit(hi))).withColumns({"slice_start": start, "plausible": ok})
+
+
+def slice_contents(source: str, sliced: DataFrame, stored: Mapping[date, int], starts: list[date], hi: date) -> DataFrame:
+    """Every slice of a log with the number of rows that are ``stored``, and of those that were left out."""
+    slices = sliced.sparkSession.createDataFrame([(a, b, stored.get(a, 0)) for a, b in zip(starts, [*starts[1:], hi])], "slice_start date, slice_end date, kept_rows long")
+    dropped = sliced.where(~F.col("plausible")).groupBy("slice_start").agg(F.count(F.lit(1)).alias("dropped_rows"))
+    return slices.join(dropped, "slice_start", "left").select(
+        F.lit(source).alias("source"), "slice_start", "slice_end", "kept_rows", F.coalesce("dropped_rows", F.lit(0)).cast("bigint").alias("dropped_rows"))
+
+
 SCOPE_EXTRACT_COLUMNS = ["wd_event_date", "wd_env", "tenant_name", "user_type", "scope_id",
                          "scope_external_id", "scope_selection_type", "time"]
 

@@ -190,10 +190,10 @@ def penetration_snapshot(rows: DataFrame, registry: DataFrame | None = None,
 
     Deployment rows (C) of accounts that are active customers (B) are dropped
     after the account-wide flags were set; an account belongs to a segment if
-    any of its rows matches. Rows without an account are not counted.
+    any of its rows matches. Rows without an account count as one account.
     """
     by = [] if days is None else ["snapshot_date"]
-    kept = rows.where(F.col("sf_account_id").isNotNull() & ~((F.col("src") == F.lit("C")) & (F.col("any_active_cust") == 1)))
+    kept = rows.where(~((F.col("src") == F.lit("C")) & (F.col("any_active_cust") == 1)))
     atoms = snapshot_predicates(rules)
     tests = kept.select(*by, "sf_account_id", *[p.alias(n) for n, p in atoms.items()])
     metrics = snapshot_metrics()
@@ -223,6 +223,15 @@ def snapshot_day(rows: DataFrame, as_of, computed_at: datetime, registry: DataFr
     return stored_form(penetration_snapshot(rows, registry, rules).withColumn("snapshot_date", F.lit(as_date(as_of))), computed_at)
 
 
+def require_complete(snapshots: DataFrame) -> None:
+    """Raise unless every day has exactly one row of each segment."""
+    days = snapshots.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("market_segment")).alias("segments"))
+    expected = F.array(*[F.lit(s) for s in sorted(SNAPSHOT_SEGMENTS)])
+    wrong = days.where((F.col("n") != len(SNAPSHOT_SEGMENTS)) | (F.col("segments") != expected)).agg(F.count(F.lit(1)), F.min("snapshot_date")).first()
+    if wrong[0]:
+        raise RuntimeError(f"{wrong[0]} incomplete snapshots, the first of {wrong[1]}")
+
+
 # ------------------------------------------------------- reports on snapshots
 
 DENOMINATORS = ["active_customer_count", "active_deployment_count_all", "active_deployment_count_initial",
@@ -309,6 +318,15 @@ def adoption_trend(snapshots: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
                .withColumn("change_down", F.when(F.col("change") < 0, F.abs(F.col("change"))))
 
 
+def snapshot_coverage(snapshots: DataFrame, first: date, last: date) -> DataFrame:
+    """Per segment the stored days from ``first`` to ``last``: how many, the first and last one, and how many are missing."""
+    found = snapshots.where(F.col("snapshot_date").between(F.lit(first), F.lit(last))).groupBy("market_segment").agg(
+        F.count(F.lit(1)).alias("total_days"), F.min("snapshot_date").alias("first_date"), F.max("snapshot_date").alias("last_date"),
+        F.count_distinct("snapshot_date").alias("_days"))
+    missing = F.lit((last - first).days + 1).cast("bigint") - F.col("_days")
+    return found.withColumn("missing_days", missing).drop("_days")
+
+
 DRIFT_METRICS = ["active_customer_count", "active_deployment_count_all", "activity_initial_tool_usage",
                  "activity_initial_migrated"]
 

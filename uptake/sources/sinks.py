@@ -72,17 +72,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
-def replace_snapshot(df: DataFrame, path: str, day_col: str = "snapshot_date", dry_run: bool = True) -> bool:
-    """Idempotently replace one day of a snapshot table (dynamic overwrite of that day's partition).
-
-    With ``dry_run`` nothing is written. Returns whether a write happened.
-    """
-    if dry_run:
-        return False
-    overwrite_partitions(df, path, [day_col])
-    return True
-
-
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     w = _clustered(df, partition_by).write.mode("append")
     if partition_by:
