@@ -544,7 +544,7 @@ def performance_refresh_check(spark: SparkSession, source_dir: str, stored_on: d
     table.publish(perf.performance_table(runs, perf.retention_floor(stored_on), stored_on))
     floor = perf.retention_floor(as_of)
     start = perf.incremental_start(_stored_months(table), as_of).first()["start_month"]
-    fresh = perf.performance_table(runs, start, as_of)
+    fresh = perf.performance_table(runs, start, as_of).checkpoint()
     _replace_months(table, fresh, start, floor)
     return perf.compare_months(table.read(fresh.schema), perf.performance_table(runs, floor, as_of))
 

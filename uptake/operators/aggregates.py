@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.sinks import ensure_checkpoint_dir
+
+RANGES_PER_E = 200  # value ranges each time that a value grows e-fold
+
 
 def entity_flags(df: DataFrame, key: Sequence[str] | str, predicates: Mapping[str, Column]) -> DataFrame:
     """One row per entity with a 0/1 "any row matches" flag per predicate.
@@ -84,47 +89,49 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], outputs: Mapping[str,
     position is ``(n - 1) * p``, and a group with no values gets NULL. One row
     per group present in ``df`` (a NULL key is a group of its own).
 
-    ``percentile`` merges a map of every distinct value of a group inside one
-    task, which a hot group with many distinct values cannot afford. Here the
-    rows are first counted per (group, measure, value), partially on every
-    executor, so a hot group is spread by value; running counts over the
-    sorted distinct values then give each value's rank range, computed by a
-    streaming window that spills rather than a map held in memory. Only the
-    (at most four) values around the wanted ranks reach the final aggregation.
+    ``percentile`` merges a map of every distinct value of a group inside one task, which a hot group with many distinct
+    values cannot afford. Here the wanted ranks are selected in two steps. Rows are counted per (group, measure,
+    value), so a hot group is spread by value. The counts of value ranges, each half a percent wide, tell which
+    range holds a wanted rank; only the values of those ranges are then sorted, each range on its own.
     """
     keys = list(keys)
     measures = list(dict.fromkeys(m for m, _ in outputs.values()))
     fractions = list(dict.fromkeys(p for _, p in outputs.values()))
     long = df.select(*keys, F.inline(F.array(*[
         F.struct(F.lit(m).alias("_m"), F.col(m).cast("double").alias("_v")) for m in measures])))
-    # One shuffle of the distinct values by group serves both the rank window and the final pick.
-    counted = long.groupBy(*keys, "_m", "_v").agg(F.count(F.lit(1)).alias("_c")).repartition(*keys)
-    group = Window.partitionBy(*keys, "_m")
-    running = group.orderBy(F.col("_v").asc_nulls_last()).rowsBetween(Window.unboundedPreceding,
-                                                                      Window.currentRow)
-    valued = F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(F.lit(0))
-    ranked = counted.select(*keys, "_m", "_v", "_c", F.sum(valued).over(running).alias("_cum"),
-                            F.sum(valued).over(group).alias("_n"))
-    ranked = ranked.withColumn("_start", F.col("_cum") - F.col("_c"))
-    for j, p in enumerate(fractions):
-        pos = (F.col("_n") - F.lit(1)).cast("double") * F.lit(p)
-        ranked = ranked.withColumn(f"_pos{j}", pos) \
-                       .withColumn(f"_lo{j}", F.floor(pos)).withColumn(f"_hi{j}", F.ceil(pos))
-
-    def covers(rank: str) -> Column:
-        return F.col("_v").isNotNull() & (F.col("_start") <= F.col(rank)) & (F.col(rank) < F.col("_cum"))
-
-    needed = F.col("_v").isNull()
-    for j in range(len(fractions)):
-        needed = needed | covers(f"_lo{j}") | covers(f"_hi{j}")
+    # The logarithm never falls when the value rises, so neither does the range.
+    value_range = F.floor(F.signum("_v") * F.log1p(F.abs("_v")) * RANGES_PER_E)
+    ensure_checkpoint_dir(df.sparkSession)
+    counted = long.groupBy(*keys, "_m", "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_range", value_range).checkpoint()
+
+    def running(rows: DataFrame, part: Sequence[str], order: str, count: Column, before: Column) -> DataFrame:
+        """Add the ranks ``_start`` (included) and ``_end`` (excluded) that each row's values take."""
+        upto = Window.partitionBy(*part).orderBy(F.col(order).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn("_end", before + F.sum(count).over(upto)).withColumn("_start", F.col("_end") - count)
+
+    def covers(rank: Column) -> Column:
+        return (F.col("_start") <= rank) & (rank < F.col("_end"))
+
+    def ranks(p: float) -> tuple[Column, Column, Column]:
+        at = (F.col("_n") - F.lit(1)).cast("double") * F.lit(p)
+        return at, F.floor(at), F.ceil(at)
+
+    sizes = counted.groupBy(*keys, "_m", "_range").agg(F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0)).alias("_size"))
+    sizes = running(sizes, [*keys, "_m"], "_range", F.col("_size"), F.lit(0)).withColumn("_n", F.sum("_size").over(Window.partitionBy(*keys, "_m")))
+    holds = F.col("_range").isNull()  # keeps groups without values
+    for p in fractions:
+        holds = holds | covers(ranks(p)[1]) | covers(ranks(p)[2])
+    chosen = sizes.where(holds).select(*[F.col(k).alias(f"_{k}") for k in (*keys, "_m", "_range")], F.col("_start").alias("_before"), "_n")
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in (*keys, "_m", "_range")])
+    few = counted.join(chosen, same).drop(*[f"_{k}" for k in (*keys, "_m", "_range")])
+    ranked = running(few, [*keys, "_m", "_range"], "_v", F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0), F.col("_before"))
     aggs = []
     for out, (m, p) in outputs.items():
-        j = fractions.index(p)
-        this = F.col("_m") == F.lit(m)
-        aggs += [F.max(F.when(this & covers(f"_lo{j}"), F.col("_v"))).alias(f"{out}__lo"),
-                 F.max(F.when(this & covers(f"_hi{j}"), F.col("_v"))).alias(f"{out}__hi"),
-                 F.max(F.when(this, F.col(f"_pos{j}"))).alias(f"{out}__pos")]
-    picked = ranked.where(needed).groupBy(*keys).agg(*aggs)
+        this, (at, low, high) = F.col("_m") == F.lit(m), ranks(p)
+        aggs += [F.max(F.when(this & covers(low), F.col("_v"))).alias(f"{out}__lo"),
+                 F.max(F.when(this & covers(high), F.col("_v"))).alias(f"{out}__hi"),
+                 F.max(F.when(this, at)).alias(f"{out}__pos")]
+    picked = ranked.groupBy(*keys).agg(*aggs)
     cols = []
     for out in outputs:
         lo, hi, pos = F.col(f"{out}__lo"), F.col(f"{out}__hi"), F.col(f"{out}__pos")
