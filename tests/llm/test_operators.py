@@ -367,3 +367,26 @@ def test_network_gradients():
         assert abs((losses[0] - losses[1]) / 0.02 - g[name][at]) < 1e-2 * abs(g[name][at]) + 1e-5
 
 
+
+
+def test_large_group_needs_few_pairs(spark, monkeypatch):
+    """Made-up copies of one text, each with edits of its own, so that most pairs of copies differ too much and many don't."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(400):
+        copy = list(base)
+        for at in rng.sample(range(120), rng.randint(2, 5)):
+            copy[at] = f"x{i}_{at}"
+        texts.append(" ".join(copy))
+    compared = []
+    confirm = near_duplicates._confirmed
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    got = {r[0]: r[1] for r in near_duplicates.near_duplicates(documents(spark, texts), shingle_words=2).select("row.doc_id", "component_id").collect()}
+    assert list(dict(sorted(got.items())).values()) == groups(texts, 2, 80)[1]
+    assert sum(compared) < 8 * len(texts)

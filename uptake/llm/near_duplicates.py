@@ -5,11 +5,13 @@ are folded into a parity bitmap, an odd sketch: a sample flips one bit, so the X
 and its population count estimates a high similarity far more precisely than shared bands do. Sets of up to
 ``SAMPLES`` shingles are sampled whole, so that hardly a pair below the wanted similarity passes.
 
-Links are found in two passes, so that a large group of near-copies never becomes all of its pairs:
+Links are found in three passes, so that a large group of near-copies never becomes all of its pairs:
 
 1. Each node is compared with one hub, the first node of the band bucket it shares most often. Confirmed links form
    components.
-2. Buckets that still hold several components are searched completely: nodes outside the bucket's largest component
+2. In buckets that hold several components, one node of each is compared with one of the largest. Confirmed links
+   merge components. This repeats, with other nodes, until a round finds no link.
+3. Buckets that still hold several components are searched completely: nodes outside the bucket's largest component
    meet all its other nodes, the sketches are compared inside the join, and what passes is confirmed on full sets.
    Pairs within one component need no further link.
 """
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -161,6 +164,35 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _place(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The component of every node in every bucket; a node without links is one of its own."""
+    return buckets.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+
+
+def _merge_components(buckets: DataFrame, roots: DataFrame, tried: DataFrame, sketches: DataFrame, signed: DataFrame, text_col: str, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Link the components of each bucket through one node each, as long as that finds links; returns the roots and all pairs tried.
+
+    A round compares a node of every component with one of the bucket's largest, so it has fewer pairs than the
+    buckets have nodes. Each round takes other nodes.
+    """
+    for turn in count():
+        parts = _place(buckets, roots).groupBy("band", "root").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("speaker"), F.count(F.lit(1)).alias("n"))
+        main = (parts.groupBy("band").agg(F.max(F.struct("n", "root", "speaker")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+                .select("band", F.col("main.root").alias("main"), F.col("main.speaker").alias("of_main")))
+        pairs = (parts.join(main, "band").where(F.col("root") != F.col("main"))
+                 .select(F.least("speaker", "of_main").alias("a"), F.greatest("speaker", "of_main").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
+        pairs = staged(pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("of_a")), "a")
+                       .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("of_b")), "b")
+                       .where(_look_alike("of_a", "of_b", percent)).select("a", "b"))
+        if pairs.isEmpty():
+            return roots, tried
+        tried = tried.union(pairs)
+        links = _confirmed(pairs, signed, text_col, size, percent)
+        if links.isEmpty():
+            return roots, tried
+        roots = connected(links.union(roots.select(F.col("root").alias("a"), F.col("node").alias("b"))))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` by near-equal text.
 
@@ -186,9 +218,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    .join(sketches.select(F.col("node").alias("hub"), F.col("sketch").alias("of_b")), "hub")
                    .where(_look_alike("of_a", "of_b", percent)).select(F.col("hub").alias("a"), F.col("node").alias("b")))
     links = _confirmed(first, signed, text_col, shingle_words, percent)
-    roots = connected(links)
+    roots, tried = _merge_components(buckets, connected(links), first, sketches, signed, text_col, shingle_words, percent)
 
-    placed = buckets.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    placed = _place(buckets, roots)
     parts = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
     mixed = (parts.groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("parts"))
              .where("parts > 1").drop("parts"))
@@ -198,11 +230,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rest = (outside.join(inside, (outside.band == inside.band) & (F.col("root_a") != F.col("root_b"))
                          & (F.col("in_main") | (F.col("a") < F.col("b"))) & _look_alike("of_a", "of_b", percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    rest = staged(rest.join(first, ["a", "b"], "left_anti"))
+    rest = staged(rest.join(tried, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         more = _confirmed(rest, signed, text_col, shingle_words, percent)
         if not more.isEmpty():
-            roots = connected(links.union(more))
+            roots = connected(more.union(roots.select(F.col("root").alias("a"), F.col("node").alias("b"))))
 
     rows = signed.select("node", F.col("row")[id_col].alias("id"), "set_a", "set_b")
     found = (rows.join(groups, ["set_a", "set_b"], "left").select("node", "id", F.coalesce("first", "node").alias("first"))
