@@ -8,6 +8,7 @@ import itertools
 import json
 import math
 import random
+import time
 import zlib
 
 import numpy as np
@@ -182,7 +183,7 @@ def test_batches_are_packed_by_tokens(spark, scratch_dir):
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     want = {i: len(plain.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
     assert {r.doc_id: r.n_tokens for r in queries.length_packing(spark, scratch_dir).collect()} == want
-    packed = corpus_pipeline.pack(spark, docs.withColumn("position", F.col("doc_id")), "")
+    packed = corpus_pipeline.pack(spark, docs.withColumn(corpus_pipeline.POSITION, F.col("doc_id")), "")
     assert {r.doc_id: r.n_tokens for r in packed.collect()} == want
 
 
@@ -190,7 +191,7 @@ def test_batches_follow_the_mixed_order(spark):
     sources = ["big"] * 3000 + ["small"] * 300
     docs = documents(spark, ["w " * (i % 7 * 20) for i in range(3300)], sources=sources).drop("row", "kept", "node")
     mixed = staged(corpus_pipeline.mix_sources(spark, docs, ""))
-    position = {r.doc_id: r.position for r in mixed.select("doc_id", "position").collect()}
+    position = {r[0]: r[1] for r in mixed.select("doc_id", corpus_pipeline.POSITION).collect()}
     rows = corpus_pipeline.pack(spark, mixed.repartition(5), "").orderBy("padded_length", "batch", "slot").collect()
     assert len(rows) == 3300
     for _, bucket in itertools.groupby(rows, key=lambda r: r.padded_length):
@@ -198,6 +199,20 @@ def test_batches_follow_the_mixed_order(spark):
         assert at == sorted(at)
 
 
+def test_pipeline_keeps_one_of_each_text(spark, sf0001, scratch_dir):
+    """From start to end, on the smallest documents with further columns and some made-up rows."""
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("*", F.lit("x").alias("position"), F.lit("y").alias("row"), F.lit(0).alias(corpus_pipeline.POSITION))
+    text = " ".join(f"word{i}" for i in range(300))
+    made_up = [(10**6, text), (10**6 + 1, text), (10**6 + 2, text + " more"), (10**6 + 3, None), (10**6 + 4, "")]
+    docs = docs.unionByName(spark.createDataFrame(made_up, "doc_id long, text string"), allowMissingColumns=True)
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.read.parquet(f"{sf0001}/labels.parquet").write.parquet(f"{scratch_dir}/labels.parquet")
+    packed = [r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()]
+    assert len(packed) == len(set(packed)) and set(packed) <= {r[0] for r in docs.select("doc_id").collect()}
+    assert {10**6, 10**6 + 1, 10**6 + 2} & set(packed) == {10**6}
+    assert len(packed) > docs.count() / 2
+
+
 def test_shards_are_even_and_move_few_rows(spark):
     rows = spark.range(4001).select(F.col("id").alias("doc_id"))
     at = {}
@@ -251,6 +266,9 @@ PAGES = {
     "<body><div id=header>Site</div><div id=main-col><h2>Head</h2><div class=text><p>" + "Long text here. " * 20 + "<p>" + "More of it. " * 20 + "</div></div><div id=comments><p>" + "A reader's remark. " * 60 + "</div><script>var a='<p>no</p>'</script></body>": "Head " + ("Long text here. " * 20 + "More of it. " * 20).strip(),
     "<p>Only a paragraph": "Only a paragraph", "plain &lt;text&gt;": "plain <text>", "<div><a href=x": "", "": "",
     "<body><h1>Title</h1><article>" + "<p>First part, with more to say." * 5 + "</article><article><p>Second part.</article><div><a href=/a>More</a> <a href=/b>pages</a></div></body>": "Title " + "First part, with more to say. " * 5 + "Second part.",
+    "<html><head><title>T</title><body><p title=it's>The head isn't closed.</p><p title = \"a>b\">A quote isn't either.</p>": "The head isn't closed. A quote isn't either.",
+    "<title>T</title>No tags": "No tags",
+    "<body><article class=card><h2>Teaser</h2><p>Short.</p><a href=/x>more of it</a></article><div><p>" + "A long story goes on here. " * 20 + "<p>" + "It ends here. " * 20 + "</div>": ("A long story goes on here. " * 20 + "It ends here. " * 20).strip(),
     "<!-- no --><main><ul><li>one<li>two</ul><form>Name</form><div hidden>h</div></main>": "one two",
 }
 
@@ -263,6 +281,10 @@ def test_page_text(spark):
     assert page_text.page_texts(pages.limit(0)).count() == 0
     deep = "<div>" * 50_000 + "deep" + "</div>" * 50_000
     assert page_text.main_text(deep) == "deep"
+    started = time.process_time()
+    for broken in ("<div>" * 30_000 + "</b>" * 30_000, "<b>" * 30_000 + "<li>" * 30_000, "<p a='" * 30_000):
+        page_text.main_text(broken)
+    assert time.process_time() - started < 20  # in proportion to the length, not to its square
 
 
 def test_tool_calls_are_linked_ordered_and_checked(spark):
@@ -287,6 +309,28 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert {r.status for r in tool_calls.linked_tool_calls(calls.limit(0), results, schemas).collect()} == {"unmatched_result"}
 
 
+def test_odd_arguments_make_invalid_calls(spark):
+    """Made-up arguments that aren't JSON, or can't be written as text."""
+    odd = {"half": '{"a": "\\ud800"}', "deep": '{"a":' * 100_000, "closed": "[" * 50_000 + "]" * 50_000, "nan": '{"a": NaN}', "huge": '{"a": 1e999}', "none": None, "fine": '{"a": "\\ud83d\\ude42"}'}
+    calls = spark.createDataFrame([(1, i, c, "t", a, []) for i, (c, a) in enumerate(odd.items())], "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    found = {r.call_id: r for r in tool_calls.linked_tool_calls(calls, results, {"t": {"type": "object"}}).collect()}
+    assert {c for c, r in found.items() if r.valid} == {"fine"}
+    assert found["half"].problems == ["$: holds half a surrogate pair"] and '"a":"\\ud800"' in found["half"].json
+    assert all(json.loads(r.json, parse_constant=lambda c: pytest.fail(c)) for r in found.values())
+
+
+@pytest.mark.parametrize("at_once", [500_000, 50])
+def test_long_chains_are_ordered(spark, monkeypatch, at_once):
+    """Made-up chains: each call needs the one before, some also an earlier one; one pair is a circle."""
+    monkeypatch.setattr(tool_calls, "LOCAL_LINKS", at_once)
+    n = 1000 if at_once > 50 else 6
+    calls = [(1, f"c{i}", [f"c{i - 1}", f"c{i // 2}"] if i else []) for i in range(n)] + [(2, "c0", ["c1"]), (2, "c1", ["c0"]), (2, "c2", ["c1"]), (2, "c3", ["gone"])]
+    calls += [(3, f"d{i}", ["d0"] if i else []) for i in range(60)]
+    got = {tuple(r)[:2]: r.level for r in tool_calls._levels(spark.createDataFrame(calls, "conv_id long, call_id string, needs array<string>")).collect()}
+    assert got == {(1, f"c{i}"): i for i in range(n)} | {(2, "c3"): 0} | {(3, f"d{i}"): min(i, 1) for i in range(60)}
+
+
 def test_schema_keywords_are_checked_or_refused():
     for schema, good, bad in (({"maxLength": 2}, "ab", "abc"), ({"maxItems": 1}, [1], [1, 2]), ({"pattern": "^a"}, "ab", "ba"), ({"const": 1}, 1, True),
                               ({"anyOf": [{"type": "string"}, {"type": "null"}]}, None, 3), ({"exclusiveMinimum": 0}, 1, 0), ({"exclusiveMaximum": 5}, 4, 5)):

@@ -3,9 +3,9 @@
 Every element gets the text density of its subtree: characters per tag, lowered where much of the text is link text.
 The element whose children have the largest summed density holds the article; if that is a paragraph or lies in one, the
 element around the paragraph does. The least density on the way from the body to it is the threshold for what else
-belongs to the article; headings beside it belong to it too. Short passages miss that threshold, so markup adds to what
-the densities choose: the rest of an article or main element around it, and other article elements that aren't mostly
-links. Elements that name themselves as menus, notices, adverts, forms or comments are left out first, for in short
+belongs to the article; headings beside it belong to it too. Short passages miss that threshold, so markup may add to
+what the densities choose, but only where they agree: an article or main element around it counts whole, and another
+article element counts too, if it is at least half as dense as the chosen text or the threshold. Elements that name themselves as menus, notices, adverts, forms or comments are left out first, for in short
 articles they can be the denser ones.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-NOT_TEXT = frozenset("head script style noscript template svg math canvas iframe object audio video map nav header footer aside form button select textarea input menu dialog".split())
+NOT_TEXT = frozenset("head title script style noscript template svg math canvas iframe object audio video map nav header footer aside form button select textarea input menu dialog".split())
 BLOCK = frozenset("address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Starting one of these ends an open element of the given names.
@@ -33,8 +34,11 @@ _BOILERPLATE = re.compile(
     r"nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|widget\w*|header|masthead|footer|copyright|social|share|sharing|related|recommended|"
     r"comments?|comment-\w+|disqus\w*|respond|replies|pagination|pager|toolbar|login|search\w*|skip-link)(?:$|[\s_-])", re.I)
 _ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar".split())
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/a-zA-Z][^>]*(?:>|$)", re.S)
-_ATTRIBUTE = re.compile(r"([^\s=\"'>/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+#: A quote only starts a quoted value directly after "=".
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?/a-zA-Z][^>]*(?:>|$)", re.S)
+_ATTRIBUTE = re.compile(r"([^\s=>/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+IN_HEAD = frozenset("head title meta link base basefont bgsound style script noscript template noframes".split())
+AGREES = 0.5
 
 
 class Element:
@@ -57,40 +61,53 @@ def _names_itself_boilerplate(attributes: str) -> bool:
 def parse(page: str) -> Element:
     """The element tree of a page; broken markup is mended the way browsers do in the common cases."""
     root = top = Element("html", None)
+    open_tags: Counter[str] = Counter()  # elements between the root and ``top``, so that nothing is searched for in vain
+
+    def leave(node: Element) -> None:
+        """Close ``node`` and all that is open in it."""
+        nonlocal top
+        while top is not node.parent:
+            open_tags[top.tag] -= 1
+            top = top.parent
+
+    def innermost(tags: set[str] | frozenset[str], stop: frozenset[str] = frozenset()) -> Element | None:
+        """The innermost open element with one of ``tags``, unless one of ``stop`` lies in between."""
+        node = top if any(open_tags[t] for t in tags) else root
+        while node is not root and node.tag not in tags:
+            if node.tag in stop:
+                return None
+            node = node.parent
+        return None if node is root else node
+
+    def text(part: str) -> None:
+        if top.tag == "head" and part.strip():
+            leave(top)
+        top.parts.append(part)
+
     at, end = 0, len(page)
     while at < end:
         m = _TOKEN.search(page, at)
         if m is None:
-            top.parts.append(page[at:])
+            text(page[at:])
             break
         if m.start() > at:
-            top.parts.append(page[at:m.start()])
+            text(page[at:m.start()])
         at = m.end()
         if not m[2]:
             continue
         tag = m[2].lower()
         if m[1]:
-            node = top
-            while node is not None and node.tag != tag:
-                node = node.parent
-            if node is not None and node is not root:
-                top = node.parent
+            if (node := innermost({tag})) is not None:
+                leave(node)
+            continue
+        if tag == "html" and top is root:
             continue
-        if tag in ("html", "body") and root.tag == "html" and top is root:
-            if tag == "html":
-                continue
-        if tag in BLOCK:  # an open paragraph ends where a block starts
-            node = top
-            while node is not root and node.tag != "p" and node.tag not in SCOPE:
-                node = node.parent
-            if node.tag == "p" and tag != "br":
-                top = node.parent
-        if tag in ENDS:
-            node = top
-            while node is not root and node.tag not in SCOPE - ENDS[tag]:
-                if node.tag in ENDS[tag]:
-                    top = node.parent
-                node = node.parent
+        if tag not in IN_HEAD and (node := innermost({"head"})) is not None:  # its end tag may be missing
+            leave(node)
+        if tag in BLOCK and tag != "br" and (node := innermost({"p"}, SCOPE)) is not None:  # a block ends an open paragraph
+            leave(node)
+        while tag in ENDS and (node := innermost(ENDS[tag], SCOPE - ENDS[tag])) is not None:
+            leave(node)
         node = Element(tag, top, tag in NOT_TEXT or (tag not in ("body", "article", "main") and _names_itself_boilerplate(m[3])))
         top.parts.append(node)
         if tag in RAW:
@@ -100,6 +117,7 @@ def parse(page: str) -> Element:
             at = close.end() if close else end
         elif tag not in VOID:
             top = node
+            open_tags[tag] += 1
     return root
 
 
@@ -153,7 +171,7 @@ def main_text(page: str | None) -> str:
     paragraphs = [i for i, n in enumerate(path) if n.tag == "p" or n.tag in HEADINGS]
     if paragraphs:  # formatted words make a paragraph look dense, but it is a part of an article
         path = path[paragraphs[-1] + 1:]
-    article = [n for n in path if n.tag in ("article", "main")]
+    article = [n for n in path if n.tag in ("article", "main") and n.density >= AGREES * path[0].density]
     whole = article[-1] if article else path[0]
     above = set(path[path.index(whole) + 1:])
     titled = whole.parent if article else None  # a heading beside an article element is the article's, not the site's
@@ -165,7 +183,7 @@ def main_text(page: str | None) -> str:
                 out.append(html.unescape(node))
             continue
         heading = node.tag in HEADINGS and (node.parent is titled or node.parent.tag not in ("html", "body"))
-        another = node.tag == "article" and 2 * node.link_chars < node.chars
+        another = node.tag == "article" and 2 * node.link_chars < node.chars and node.density >= AGREES * least
         inside = inside or node is whole or (node not in above and (node.density >= least or heading or another))
         around = " " if node.tag in BLOCK else ""
         out.append(around)

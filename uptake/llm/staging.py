@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.sinks import shared_folder
@@ -16,6 +16,12 @@ def staging_path(df_or_spark) -> str:
     return f"{shared_folder(spark)}/uptake-llm/{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` as a URI: without a scheme it lies in the cluster's default file system, not on each machine's disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back."""
     path = staging_path(df)

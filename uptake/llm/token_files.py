@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .staging import qualified
+
 BLOCK_IDS = 65_536
 MARK = b"BPIDS001"
 CACHED_WORDS = 600_000
@@ -209,9 +211,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     The tokenizer must split at white space before anything else, as word-level byte-pair encodings do.
     """
+    target = qualified(docs.sparkSession, folder)
+
     def write(batches):
         encoder = _encoders.get(tokenizer_file) or _encoders.setdefault(tokenizer_file, WordEncoder(tokenizer_file))
-        store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+        store, root = fs.FileSystem.from_uri(target)
         path, writer, first = f"{root}/{uuid.uuid4().hex}.ids", None, None
         for b in _text_slices(batches):
             if not b.num_rows:
@@ -235,8 +239,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
 def read_token_files(spark, folder: str, files: list[tuple[str, int, int]]) -> DataFrame:
     """A row per document of the listed files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32``."""
+    target = qualified(spark, folder)
+
     def read(batches):
-        store = fs.FileSystem.from_uri(folder)[0] if "://" in folder or folder.startswith("file:") else fs.LocalFileSystem()
+        store = fs.FileSystem.from_uri(target)[0]
         for b in batches:
             for path, start in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
                 with store.open_input_file(path) as source:

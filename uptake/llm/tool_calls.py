@@ -4,22 +4,45 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .staging import staged
 
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
+LOCAL_LINKS = 500_000  # links between calls that one task orders at once
 _TYPES = {"string": str, "boolean": bool, "array": list, "object": dict, "null": type(None)}
 _CHECKED = frozenset("type enum const minimum maximum exclusiveMinimum exclusiveMaximum minLength maxLength pattern minItems maxItems items properties required additionalProperties anyOf".split())
 _REMARKS = frozenset("$schema $id $comment title description default examples deprecated".split())
 
 
 def canonical(value) -> str:
-    """JSON with sorted keys, no spaces and characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spaces and characters as they are; half of a surrogate pair, which is no character, is escaped."""
+    return _HALF_PAIR.sub(lambda m: f"\\u{ord(m[0]):04x}", json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def _no_number(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def read_arguments(text: str | None, schema: Mapping | None) -> tuple[object, list[str]]:
+    """The arguments and what is wrong with them; those that aren't a JSON object, or are nested too deeply to check, stay text."""
+    try:
+        value = json.loads(text, parse_constant=_no_number)
+        canonical(value)
+        wrong = ["$: unknown tool"] if schema is None else problems(value, schema) if isinstance(value, dict) else ["$: not a JSON object"]
+    except (TypeError, ValueError, RecursionError):
+        return text, ["$: unknown tool" if schema is None else "$: not a JSON object"]
+    if _HALF_PAIR.search(json.dumps(value, ensure_ascii=False)):
+        wrong.append("$: holds half a surrogate pair")
+    return value, [canonical(p)[1:-1] if _HALF_PAIR.search(p) else p for p in wrong]
 
 
 def require_supported(schema: Mapping, path: str = "$") -> None:
@@ -77,14 +100,20 @@ def problems(value, schema: Mapping, path: str = "$") -> list[str]:
 def _levels(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, level): 0 for calls that need no other, else one more than the highest that they need.
 
-    Every round settles the calls whose needed calls all are settled. What never settles is part of a circle, or needs
-    one, and gets no row. Needed calls that don't exist are ignored.
+    What never settles is part of a circle, or needs one, and gets no row. Needed calls that don't exist are ignored.
+    A task orders the calls of a conversation by their links; a conversation with more than ``LOCAL_LINKS`` is spread over
+    tasks instead, one level at a time.
     """
     known = calls.select("conv_id", "call_id").distinct()
     waits = calls.select("conv_id", "call_id", F.explode("needs").alias("needed")).distinct()
     waits = staged(waits.join(known.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"]))
     settled = staged(known.join(waits, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(0)))
-    out, level = settled, 0
+    large = staged(waits.groupBy("conv_id").count().where(F.col("count") > LOCAL_LINKS).select("conv_id"))
+    schema = T.StructType([*known.schema.fields, T.StructField("level", T.IntegerType())])
+    out = settled.union(waits.join(large, "conv_id", "left_anti").groupBy("conv_id").applyInPandas(_settle, schema))
+    if large.isEmpty():
+        return out
+    waits, level = staged(waits.join(large, "conv_id", "left_semi")), 0
     while not waits.isEmpty() and not settled.isEmpty():
         level += 1
         left = staged(waits.join(settled.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_anti"))
@@ -93,6 +122,22 @@ def _levels(calls: DataFrame) -> DataFrame:
     return out
 
 
+def _settle(links: pd.DataFrame) -> pd.DataFrame:
+    """Levels of the calls of one conversation that need others, from its links (call_id, needed)."""
+    open_, needed_by, level = Counter(links["call_id"]), defaultdict(list), {}
+    for call, needed in zip(links["call_id"], links["needed"]):
+        needed_by[needed].append(call)
+    ready = deque((call, 0) for call in needed_by if call not in open_)
+    while ready:
+        done, at = ready.popleft()
+        for call in needed_by.get(done, ()):
+            open_[call] -= 1
+            if not open_[call]:  # calls are done in order of level, so the last one needed is the highest
+                level[call] = at + 1
+                ready.append((call, at + 1))
+    return pd.DataFrame({"conv_id": links["conv_id"].iloc[0], "call_id": pd.Series(list(level), dtype=object), "level": np.array(list(level.values()), dtype="int32")})
+
+
 def linked_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     """Link calls with results by identifier and write each as canonical JSON.
 
@@ -127,16 +172,7 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str
                 if r["status"].endswith("_result"):
                     out.append({**r, "valid": None, "problems": [], "json": canonical({"id": r["call_id"], "result": r["content"]})})
                     continue
-                try:
-                    arguments = json.loads(r["arguments"])
-                except (TypeError, ValueError):
-                    arguments = r["arguments"]
-                if r["name"] not in schemas:
-                    wrong = ["$: unknown tool"]
-                elif not isinstance(arguments, dict):
-                    wrong = ["$: not a JSON object"]
-                else:
-                    wrong = problems(arguments, schemas[r["name"]])
+                arguments, wrong = read_arguments(r["arguments"], schemas.get(r["name"]))
                 line = {"id": r["call_id"], "name": r["name"], "arguments": arguments}
                 if r["status"] == "answered":
                     line["result"] = r["content"]
