@@ -10,7 +10,7 @@ Links are found in three passes, so that a large group of near-copies never beco
 1. Each node is compared with one hub, the first node of the band bucket it shares most often. Confirmed links form
    components.
 2. In buckets that hold several components, one node of each is compared with one of the largest. Confirmed links
-   merge components. This repeats, with other nodes, until a round finds no link.
+   merge components. This repeats, with other nodes, while a round finds more than a few links.
 3. Buckets that still hold several components are searched completely: nodes outside the bucket's largest component
    meet all its other nodes, the sketches are compared inside the join, and what passes is confirmed on full sets.
    Pairs within one component need no further link.
@@ -33,6 +33,7 @@ from .staging import small_side, staged
 
 BANDS, ROWS = 36, 5  # a pair at similarity 0.8 shares no band with probability 6e-7
 SAMPLES, SKETCH_BITS = 512, 1024
+WORTH_A_ROUND = 0.1
 BROADCAST_ROWS = 500_000  # node numbers of 8 bytes each
 
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -170,11 +171,13 @@ def _place(buckets: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _merge_components(buckets: DataFrame, roots: DataFrame, tried: DataFrame, sketches: DataFrame, signed: DataFrame, text_col: str, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Link the components of each bucket through one node each, as long as that finds links; returns the roots and all pairs tried.
+    """Link the components of each bucket through one node each; returns the roots and all pairs tried.
 
     A round compares a node of every component with one of the bucket's largest, so it has fewer pairs than the
-    buckets have nodes. Each round takes other nodes.
+    buckets have nodes. Another one, with other nodes, follows while the last found more than ``WORTH_A_ROUND`` of the pairs
+    tried so far; what it misses is left to the complete search.
     """
+    n_tried = tried.count()
     for turn in count():
         parts = _place(buckets, roots).groupBy("band", "root").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("speaker"), F.count(F.lit(1)).alias("n"))
         main = (parts.groupBy("band").agg(F.max(F.struct("n", "root", "speaker")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
@@ -184,13 +187,16 @@ def _merge_components(buckets: DataFrame, roots: DataFrame, tried: DataFrame, sk
         pairs = staged(pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("of_a")), "a")
                        .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("of_b")), "b")
                        .where(_look_alike("of_a", "of_b", percent)).select("a", "b"))
-        if pairs.isEmpty():
+        n_pairs = pairs.count()
+        if not n_pairs:
             return roots, tried
-        tried = tried.union(pairs)
+        tried, n_tried = tried.union(pairs), n_tried + n_pairs
         links = _confirmed(pairs, signed, text_col, size, percent)
-        if links.isEmpty():
+        n_links = links.count()
+        if n_links:
+            roots = connected(links.union(roots.select(F.col("root").alias("a"), F.col("node").alias("b"))))
+        if n_links <= WORTH_A_ROUND * n_tried:
             return roots, tried
-        roots = connected(links.union(roots.select(F.col("root").alias("a"), F.col("node").alias("b"))))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
