@@ -15,7 +15,7 @@ from ..operators.aggregates import safe_ratio
 from ..operators.bitmaps import count_entities, entity_bitmaps, numbered
 from ..operators.joins import mark_membership
 from ..sources.sinks import ensure_checkpoint_dir
-from .penetration import SUBSEQUENT, TOOL_NAMES, real_deployment
+from .penetration import SUBSEQUENT, real_deployment
 
 # (tool group, tool) of the reported rows; "All" means any.
 SCOPES = [("All", "All"), ("CT_TC_AS", "All"), ("FR_MR", "All"),
