@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import shutil
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +28,26 @@ def test_backfilled_days_equal_the_daily_job(spark, request, which, scratch_dir)
         assert sorted(of_range.collect()) == sorted(alone.collect())
 
 
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_each_new_day_reads_one_day_of_logs(spark, request, which, scratch_dir):
+    """Days in a row over the end of a month, against the job that reads six months of logs for a day."""
+    source, stamp = f"{scratch_dir}/src", datetime(2024, 12, 20, 23)
+    shutil.copytree(request.getfixturevalue(which), source)
+    folders = lambda: {day: entry.folder for day, entry in ep.log_use_table(spark, source).entries().items()}
+    ep.stored_log_uses(spark, source, date(2024, 4, 1), date(2024, 10, 30))
+    for day in (date(2024, 11, 1), date(2024, 11, 2)):
+        if day.day == 1:
+            ep.stored_log_uses(spark, source, date(2024, 10, 31), date(2024, 10, 31))
+        before = folders()
+        rolled = ep.store_snapshot(spark, source, day, stamp)
+        assert folders().keys() - before.keys() == ({date(2024, 11, 1)} if day.day == 2 else set()) and before.items() <= folders().items()
+        alone = pen.snapshot_day(ep._penetration_rows(Tables(spark, source), day), day, stamp, ep._registry(spark, source))
+        assert sorted(rolled.select(*alone.columns).collect()) == sorted(alone.collect())
+    before = folders()
+    ep.stored_log_uses(spark, source, date(2024, 10, 1), date(2024, 11, 1), reread=2)
+    assert {day for day, folder in folders().items() if folder != before[day]} == {date(2024, 10, 31), date(2024, 11, 1)}
+
+
 def test_missing_snapshot_is_reported_as_incomplete(spark, sf0001, scratch_dir):
     source = f"{scratch_dir}/src"
     shutil.copytree(sf0001, source)

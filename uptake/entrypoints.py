@@ -37,7 +37,7 @@ from .sources.slices import SliceTable
 from .sources.store import table_location
 from .sources.tables import Tables, scan_window, table_path
 from .streaming import jobs as streams
-from .functions.periods import ReportingWindow, business_date
+from .functions.periods import ReportingWindow, as_date, business_date
 from .config import DEFAULT_AS_OF
 
 REGISTRY_RUN_AT = datetime(2024, 12, 20, 23, 0, 0)
@@ -357,12 +357,9 @@ def qualifying_tenants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- penetration
 
-def _penetration_inputs(t: Tables) -> list[DataFrame]:
-    return [t.tracker_events, t.compare_events, t.scopes, t.scope_inputs, t.migrations, t.builds, t.tenants, t.accounts, t.deployments]
-
-
 def _penetration_rows(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return pen.penetration_rows(*_penetration_inputs(t), as_of)
+    return pen.penetration_rows(t.tracker_events, t.compare_events, t.scopes, t.scope_inputs, t.migrations, t.builds,
+                                t.tenants, t.accounts, t.deployments, as_of)
 
 
 def penetration_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -378,30 +375,55 @@ def snapshot_table(spark: SparkSession, source_dir: str) -> SliceTable:
     return SliceTable(spark, table_location(spark, source_dir, "penetration_snapshots"), "snapshot_date")
 
 
-def store_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, computed_at=None,
-                   dry_run: bool = False) -> DataFrame:
+def log_use_table(spark: SparkSession, source_dir: str) -> SliceTable:
+    """What the snapshots need of each day of logs, one slice a day."""
+    return SliceTable(spark, table_location(spark, source_dir, "log_uses"), "log_day")
+
+
+def _log_uses(t: Tables, keep, by: str | None = None) -> DataFrame:
+    """The reduced rows of the part of each log that ``keep`` selects."""
+    return history.log_uses(*[keep(log) for log in (t.tracker_events, t.compare_events, t.scopes, t.scope_inputs, t.migrations, t.builds)], by=by)
+
+
+def stored_log_uses(spark: SparkSession, source_dir: str, first: date, last: date, reread: int = 0) -> DataFrame:
+    """The reduced logs of the days from ``first`` to ``last``; only days not reduced before are read from the logs.
+
+    A day's rows are taken to be complete once the day is over. If a log is filled later, ``reread`` tells how many of the
+    latest days to reduce again.
+    """
+    table = log_use_table(spark, source_dir)
+    days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
+    done = table.slices().keys() - set(days[len(days) - reread:])
+    if missing := [d for d in days if d not in done]:
+        uses = _log_uses(Tables(spark, source_dir), lambda log: log.where(F.col("wd_event_date").isin([str(d) for d in missing])), by="log_day")
+        table.publish(uses, slices=missing)
+    return table.read(first=first, last=last)
+
+
+def store_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, computed_at=None, reread: int = 0) -> DataFrame:
     """Compute one day's snapshot and replace that day in the stored table, once it is known to be complete.
 
-    Reruns are idempotent and other days are untouched. An incomplete snapshot raises, and readers never see it. With
-    ``dry_run`` the snapshot is returned unstored.
+    Reruns are idempotent and other days are untouched. An incomplete snapshot raises, and readers never see it. From the
+    second day on one day of logs is read; see ``stored_log_uses`` for ``reread``.
     """
-    t = Tables(spark, source_dir)
-    stamp = computed_at or datetime.now().replace(microsecond=0)
-    day = pen.snapshot_day(_penetration_rows(t, as_of), as_of, stamp, _registry(spark, source_dir))
-    return day if dry_run else snapshot_table(spark, source_dir).publish(day, check=pen.require_complete)
+    day = as_date(as_of)
+    uses = stored_log_uses(spark, source_dir, ReportingWindow.of(day).month(6), day - timedelta(days=1), reread)
+    return _store_snapshots(snapshot_table(spark, source_dir), source_dir, [day], uses, computed_at)
 
 
-def _store_snapshots(table: SliceTable, source_dir: str, days: list[date], computed_at: datetime | None = None) -> None:
-    """Store the snapshots of ``days`` in one run, from one read of the logs."""
-    spark = table.spark
+def _store_snapshots(table: SliceTable, source_dir: str, days: list[date], uses: DataFrame | None = None, computed_at: datetime | None = None) -> DataFrame:
+    """Store the snapshots of ``days`` in one run, from ``uses`` or else from one read of the logs."""
+    spark, t = table.spark, Tables(table.spark, source_dir)
     first, last = min(days), max(days)
+    if uses is None:
+        uses = _log_uses(t, lambda log: scan_window(log, ReportingWindow.of(first).month(6), last))
     wanted = spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in days])).alias("snapshot_date"))
-    rows = history.penetration_rows_between(*_penetration_inputs(Tables(spark, source_dir)), first, last)
+    rows = history.penetration_rows_between(uses, t.tenants, t.accounts, t.deployments, first, last)
     if len(days) <= (last - first).days:
         rows = rows.join(F.broadcast(wanted), "snapshot_date", "left_semi")
     counts = pen.penetration_snapshot(rows, _registry(spark, source_dir), days=wanted)
     snapshots = pen.stored_form(counts, computed_at or datetime.now().replace(microsecond=0))
-    table.publish(snapshots, check=pen.require_complete)
+    return table.publish(snapshots, check=pen.require_complete)
 
 
 def snapshot_backfill(spark: SparkSession, source_dir: str, first: date | None = None, last: date = DEFAULT_AS_OF,
@@ -413,7 +435,7 @@ def snapshot_backfill(spark: SparkSession, source_dir: str, first: date | None =
     """
     first = first or ReportingWindow.of(last).month(6)
     table = snapshot_table(spark, source_dir)
-    _store_snapshots(table, source_dir, [first + timedelta(days=i) for i in range((last - first).days + 1)], computed_at)
+    _store_snapshots(table, source_dir, [first + timedelta(days=i) for i in range((last - first).days + 1)], computed_at=computed_at)
     return table.read(first=first, last=last)
 
 

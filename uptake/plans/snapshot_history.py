@@ -2,22 +2,26 @@
 
 All days of a month look back to the same first day, so within a month a log row counts from the day after it was
 logged until the month ends. Rows are therefore reduced to the first day from which they count, per key and month, and
-only those few rows are repeated for every day.
+only those few rows are repeated for every day. The reduced rows of a day of logs never change afterwards, so they can be
+stored: a new day's snapshot then needs one day of logs.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_RULES, INITIAL, LAUNCH_EXPRESS, PUSH_EVENT, USER_TYPES, Rules
 from ..functions.periods import add_months, day_of
-from ..sources.tables import scan_window
 from .deployments import ACTIVE_OR_COMPLETE, eligible_accounts, excluded_scope, production_tenants
 from .penetration import deployment_attrs, recipe_code, sections
 
+#: What tells log uses apart; those that a kind of use lacks are NULL.
+USE_KEYS = ["kind", "user_type", "owner", "instance", "scope"]
+
 
 def _each_day(df: DataFrame, since: Column, until: Column, first: date, last: date) -> DataFrame:
     """A row per day from ``since`` to ``until`` inside the range, as ``snapshot_date``; none where either is NULL."""
@@ -26,42 +30,66 @@ def _each_day(df: DataFrame, since: Column, until: Column, first: date, last: da
     return df.where(since <= until).withColumn("snapshot_date", F.explode(F.sequence(since, until)))
 
 
-def _counting(log: DataFrame, first: date, last: date, check_time: bool = False) -> DataFrame:
-    """Log rows once per month that they count in, with the first day (``since``) from which they do."""
+def log_uses(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, scope_inputs: DataFrame, migrations: DataFrame,
+             builds: DataFrame, by: str | None = None) -> DataFrame:
+    """The logs reduced to what the snapshots need: each key once per month in which it was logged.
+
+    ``kind`` is a tool or recipe code, ``feed`` (an input instance feeds a scope) or ``push`` (a scope was pushed). A row
+    counts from the day ``since`` on, as long as a report looks back to ``month``. With ``by``, a name for the day on which
+    rows were logged, keys are reduced within each such day.
+    """
+    def reduced(log: DataFrame, kind, check_time: bool = False, **keys) -> DataFrame:
+        day = day_of("wd_event_date")
+        logged = [day, F.col("time").cast("date") if check_time else day]
+        known = day.isNotNull() & (F.col("time").isNotNull() if check_time else F.lit(True))
+        values = [F.col(c) if isinstance(c, str) else c for c in (keys.get(k, F.lit(None).cast("string")) for k in USE_KEYS[1:])]
+        return log.where(known).select(kind.alias("kind"), *[v.alias(k) for k, v in zip(USE_KEYS[1:], values)], F.trunc(F.least(*logged), "MM").alias("month"),
+                                       F.date_add(F.greatest(*logged), 1).alias("since"), *([day.alias(by)] if by else []))
+
+    users = F.col("user_type").isin(*USER_TYPES)
+    pushes = migrations.where((F.col("event_type") == F.lit(PUSH_EVENT)) & F.col("event_id").isNotNull())
+    recipes = builds.where(recipe_code().isNotNull() & F.col("customer_billing_id").isNotNull())
+    parts = [
+        reduced(tracker.where(users), F.lit("CT"), True, user_type="user_type", owner=F.lower("tenant"), instance="change_tracker_wid"),
+        reduced(compare.where(users), F.lit("TC"), True, user_type="user_type", owner=F.lower("tenant"), instance="tenant_compare_scope_wid"),
+        reduced(scopes.where(users), F.lit("AS"), True, user_type="user_type", owner=F.lower("tenant_name"), instance="scope_external_id"),
+        reduced(scope_inputs, F.lit("feed"), instance="input_id", scope="scope_external_id"),
+        reduced(pushes, F.lit("push"), scope="source_object_id"),
+        reduced(recipes, recipe_code(), owner="customer_billing_id"),
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy(*USE_KEYS, "month", *([by] if by else [])).agg(F.min("since").alias("since"))
+
+
+def _counting(uses: DataFrame, first: date, last: date) -> DataFrame:
+    """Log uses once per month of the range that they count in, with the first day (``since``) from which they do."""
     months = [first.replace(day=1)]
     while add_months(months[-1], 1) <= last:
         months.append(add_months(months[-1], 1))
-    rows = scan_window(log, add_months(months[0], -6), last, check_time).withColumn("_day", day_of("wd_event_date"))
-    logged = [F.col("_day"), F.col("time").cast("date") if check_time else F.col("_day")]
-    early, late = F.least(*logged), F.greatest(*logged)
-    counts = lambda m: (early >= F.add_months(m, -6)) & (late < F.last_day(m))
-    return rows.withColumn("month", F.explode(F.filter(F.array(*[F.lit(m) for m in months]), counts))) \
-               .withColumn("since", F.greatest("month", F.date_add(late, 1)))
+    counts = lambda m: (F.col("month") >= F.add_months(m, -6)) & (F.col("since") <= F.last_day(m))
+    return uses.withColumn("_of", F.explode(F.filter(F.array(*[F.lit(m) for m in months]), counts))) \
+               .select(*USE_KEYS, F.col("_of").alias("month"), F.greatest("_of", "since").alias("since"))
 
 
-def daily_tool_use(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, scope_inputs: DataFrame, migrations: DataFrame,
-                   tenants: DataFrame, first: date, last: date) -> DataFrame:
+def daily_tool_use(uses: DataFrame, tenants: DataFrame, first: date, last: date) -> DataFrame:
     """Tools that each billing id and user type used in the six months before each day, and whether it had migrated."""
-    bridge = _counting(scope_inputs, first, last).groupBy("scope_external_id", "input_id", "month").agg(F.min("since").alias("since"))
-    pushes = migrations.where((F.col("event_type") == F.lit(PUSH_EVENT)) & F.col("event_id").isNotNull())
-    pushed = _counting(pushes, first, last).groupBy(F.col("source_object_id").alias("scope_external_id"), "month").agg(F.min("since").alias("migrated"))
-    fed = bridge.join(pushed, ["scope_external_id", "month"]) \
-        .groupBy(F.col("input_id").alias("instance"), "month").agg(F.min(F.greatest("since", "migrated")).alias("migrated"))
+    counting = _counting(uses, first, last)
+    of_kind = lambda *kinds: counting.where(F.col("kind").isin(*kinds))
+    bridge = of_kind("feed").groupBy("scope", "instance", "month").agg(F.min("since").alias("since"))
+    pushed = of_kind("push").groupBy("scope", "month").agg(F.min("since").alias("migrated"))
+    fed = bridge.join(pushed, ["scope", "month"]) \
+        .groupBy("instance", "month").agg(F.min(F.greatest("since", "migrated")).alias("migrated"))
 
-    def events(log, code, tenant, instance):
-        rows = _counting(log.where(F.col("user_type").isin(*USER_TYPES)), first, last, check_time=True)
-        return rows.groupBy(F.lit(code).alias("_code"), "user_type", F.lower(tenant).alias("_tkey"), F.col(instance).alias("instance"), "month") \
-                   .agg(F.min("since").alias("since"))
+    def events(*kinds):
+        return of_kind(*kinds).groupBy("kind", "user_type", "owner", "instance", "month").agg(F.min("since").alias("since"))
 
-    tools = events(tracker, "CT", "tenant", "change_tracker_wid").unionByName(events(compare, "TC", "tenant", "tenant_compare_scope_wid"))
-    tools = tools.join(fed, ["instance", "month"], "left").withColumn("until", F.last_day("month"))
+    tools = events("CT", "TC").join(fed, ["instance", "month"], "left").withColumn("until", F.last_day("month"))
     # A scope is ad hoc until the first day on which a tool input feeds it.
-    covered = bridge.groupBy(F.col("scope_external_id").alias("instance"), "month").agg(F.date_sub(F.min("since"), 1).alias("until"))
-    adhoc = events(scopes, "AS", "tenant_name", "scope_external_id").join(covered, ["instance", "month"], "left") \
-        .join(pushed.withColumnRenamed("scope_external_id", "instance"), ["instance", "month"], "left") \
+    covered = bridge.groupBy(F.col("scope").alias("instance"), "month").agg(F.date_sub(F.min("since"), 1).alias("until"))
+    adhoc = events("AS").join(covered, ["instance", "month"], "left") \
+        .join(pushed.withColumnRenamed("scope", "instance"), ["instance", "month"], "left") \
         .withColumn("until", F.coalesce("until", F.last_day("month"))).where(F.col("since") <= F.col("until"))
     migrated = F.when(F.col("migrated").isNotNull(), F.greatest("since", "migrated"))
-    cells = tools.unionByName(adhoc).groupBy("_code", "user_type", "_tkey", "month", "until") \
+    cells = tools.unionByName(adhoc).groupBy(F.col("kind").alias("_code"), "user_type", F.col("owner").alias("_tkey"), "month", "until") \
         .agg(F.min("since").alias("since"), F.min(F.when(migrated <= F.col("until"), migrated)).alias("migrated"))
     names = tenants.where(F.col("billing_id").isNotNull()).select(F.lower("tenant_name").alias("_tkey"), "billing_id").distinct()
     days = _each_day(cells.join(names, "_tkey"), F.col("since"), F.col("until"), first, last)
@@ -70,10 +98,10 @@ def daily_tool_use(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, sc
                .agg(F.when(has_migrated, F.lit("Migrated")).otherwise(F.lit("Created Only")).alias("customer_status"))
 
 
-def daily_builds(builds: DataFrame, first: date, last: date) -> DataFrame:
+def daily_builds(uses: DataFrame, first: date, last: date) -> DataFrame:
     """Recipes that each billing id built with in the six months before each day."""
-    rows = _counting(builds.where(recipe_code().isNotNull() & F.col("customer_billing_id").isNotNull()), first, last)
-    cells = rows.groupBy(F.col("customer_billing_id").alias("billing_id"), recipe_code().alias("_code"), "month").agg(F.min("since").alias("since"))
+    cells = _counting(uses, first, last).where(F.col("kind").isin("FR", "MR")) \
+        .groupBy(F.col("owner").alias("billing_id"), F.col("kind").alias("_code"), "month").agg(F.min("since").alias("since"))
     return _each_day(cells, F.col("since"), F.last_day("month"), first, last).select(
         "snapshot_date", "billing_id", F.lit("Implementer").alias("user_type"), "_code", F.lit("Migrated").alias("customer_status"))
 
@@ -104,11 +132,12 @@ def daily_customers(accounts: DataFrame, tenants: DataFrame, deployments: DataFr
     return eligible_accounts(accounts, deployments, rules).join(live, "sf_account_id")
 
 
-def penetration_rows_between(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, scope_inputs: DataFrame, migrations: DataFrame,
-                             builds: DataFrame, tenants: DataFrame, accounts: DataFrame, deployments: DataFrame,
+def penetration_rows_between(uses: DataFrame, tenants: DataFrame, accounts: DataFrame, deployments: DataFrame,
                              first: date, last: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows of ``penetration_rows`` for every day from ``first`` to ``last``, both included."""
-    used = daily_tool_use(tracker, compare, scopes, scope_inputs, migrations, tenants, first, last) \
-        .unionByName(daily_builds(builds, first, last))
+    """The rows of ``penetration_rows`` for every day from ``first`` to ``last``, both included.
+
+    ``uses`` holds the ``log_uses`` of the logs from six months before ``first``'s month up to the day before ``last``.
+    """
+    used = daily_tool_use(uses, tenants, first, last).unionByName(daily_builds(uses, first, last))
     return sections(used, deployment_attrs(daily_deployments(deployments, first, last, rules)),
                     daily_customers(accounts, tenants, deployments, first, last, rules), tenants, accounts, rules)
