@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from uptake import entrypoints as ep
 from uptake.plans import penetration as pen
+from uptake.plans import snapshot_history as history
 from uptake.sources import sinks
+from uptake.sources.schemas import SCHEMAS
 from uptake.sources.tables import Tables
 
 from .oracle import assert_matches
@@ -48,6 +50,26 @@ def test_each_new_day_reads_one_day_of_logs(spark, request, which, scratch_dir):
     assert {day for day, folder in folders().items() if folder != before[day]} == {date(2024, 10, 31), date(2024, 11, 1)}
 
 
+USES = "kind string, user_type string, owner string, instance string, scope string, month date, since date"
+
+
+def _history_of_one_account(spark):
+    """The rows of 84 days for an account that starts to use a tool on one of them."""
+    tables = {
+        "tenants": [("t1", "a1", "b1", "One", "one", "Production", "Active", datetime(2020, 1, 1), None)],
+        "accounts": [("a1", "b1", "One", "ME", "Mid Market", None, None, None, date(2021, 1, 1))],
+        "deployments": [("d1", "a1", "Subsequent Deployment", "Phase 2", "Active", "Payroll", None, date(2024, 8, 5), None)],
+    }
+    tables = {name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in tables.items()}
+    uses = spark.createDataFrame([("CT", "Customer", "one", "i1", None, date(2024, 12, 1), date(2024, 12, 10))], USES)
+    return history.penetration_rows_between(uses, **tables, first=date(2024, 9, 28), last=date(2024, 12, 20))
+
+
+def test_days_without_a_change_share_their_rows(spark):
+    found = _history_of_one_account(spark).groupBy("snapshot_date", "through").agg(F.sort_array(F.collect_list("src"))).collect()
+    assert sorted(map(tuple, found)) == [(date(2024, 9, 28), date(2024, 12, 9), ["B", "C"]), (date(2024, 12, 10), date(2024, 12, 20), ["A", "B", "C"])]
+
+
 def test_missing_snapshot_is_reported_as_incomplete(spark, sf0001, scratch_dir):
     source = f"{scratch_dir}/src"
     shutil.copytree(sf0001, source)

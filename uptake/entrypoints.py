@@ -419,8 +419,6 @@ def _store_snapshots(table: SliceTable, source_dir: str, days: list[date], uses:
         uses = _log_uses(t, lambda log: scan_window(log, ReportingWindow.of(first).month(6), last))
     wanted = spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in days])).alias("snapshot_date"))
     rows = history.penetration_rows_between(uses, t.tenants, t.accounts, t.deployments, first, last)
-    if len(days) <= (last - first).days:
-        rows = rows.join(F.broadcast(wanted), "snapshot_date", "left_semi")
     counts = pen.penetration_snapshot(rows, _registry(spark, source_dir), days=wanted)
     snapshots = pen.stored_form(counts, computed_at or datetime.now().replace(microsecond=0))
     return table.publish(snapshots, check=pen.require_complete)

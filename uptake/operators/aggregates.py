@@ -25,10 +25,11 @@ def entity_flags(df: DataFrame, key: Sequence[str] | str, predicates: Mapping[st
 
 
 def segment_counts(flags: DataFrame, segments: Sequence[tuple[str, str]], counts: Sequence[str],
-                   label: str = "market_segment", groups: DataFrame | None = None) -> DataFrame:
+                   label: str = "market_segment", groups: DataFrame | None = None, through: str | None = None) -> DataFrame:
     """Sum 0/1 flags per overlapping segment; a segment with no members still gets a row of zeros.
 
-    With ``groups`` (a row per group, its columns also in ``flags``) that holds for each group, say for every day.
+    With ``groups`` (a row per group, its columns also in ``flags``) that holds for each group, say for every day. If groups
+    are days, ``through`` may name the column with the last day on which a row of ``flags`` counts, after its first.
 
     ``segments`` pairs a segment label with the 0/1 membership column in ``flags``.
     The entity table is expanded to one row per (entity, segment) it belongs to by
@@ -40,9 +41,13 @@ def segment_counts(flags: DataFrame, segments: Sequence[tuple[str, str]], counts
         for i, (name, member) in enumerate(segments)
     ])
     by = [] if groups is None else groups.columns
-    exploded = flags.select(*by, F.inline(seg_structs), *[F.col(c) for c in counts]) \
+    spans = [through] if through else []
+    exploded = flags.select(*by, *spans, F.inline(seg_structs), *[F.col(c) for c in counts]) \
                     .where(F.col("_member") == 1)
-    summed = exploded.groupBy(*by, label).agg(*[F.sum(F.col(c)).cast("bigint").alias(c) for c in counts])
+    sums = [F.sum(F.col(c)).cast("bigint").alias(c) for c in counts]
+    summed = exploded.groupBy(*by, *spans, label).agg(*sums)
+    if through:  # only the few sums are repeated for every day
+        summed = summed.withColumn(by[0], F.explode(F.sequence(by[0], through))).groupBy(*by, label).agg(*sums)
     names = F.array(*[F.struct(F.lit(n).alias(label), F.lit(i).alias("_order")) for i, (n, _) in enumerate(segments)])
     wanted = (flags.sparkSession.range(1) if groups is None else groups).select(*by, F.inline(names))
     out = wanted.join(summed, [*by, label], "left")

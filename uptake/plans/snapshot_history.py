@@ -1,33 +1,33 @@
 """Penetration rows for every day of a range, from one read of the logs.
 
 All days of a month look back to the same first day, so within a month a log row counts from the day after it was
-logged until the month ends. Rows are therefore reduced to the first day from which they count, per key and month, and
-only those few rows are repeated for every day. The reduced rows of a day of logs never change afterwards, so they can be
+logged until the month ends. Rows are therefore reduced to the first day from which they count, per key and month. What
+is known of an account changes on few days, and only for the periods between them its rows are repeated. The reduced rows of a day of logs never change afterwards, so they can be
 stored: a new day's snapshot then needs one day of logs.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_RULES, INITIAL, LAUNCH_EXPRESS, PUSH_EVENT, USER_TYPES, Rules
 from ..functions.periods import add_months, day_of
+from ..functions.text import fill_label
 from .deployments import ACTIVE_OR_COMPLETE, eligible_accounts, excluded_scope, production_tenants
-from .penetration import deployment_attrs, recipe_code, sections
+from .penetration import deployment_attrs, recipe_code, tool_group, tool_name
 
 #: What tells log uses apart; those that a kind of use lacks are NULL.
 USE_KEYS = ["kind", "user_type", "owner", "instance", "scope"]
 
 
-def _each_day(df: DataFrame, since: Column, until: Column, first: date, last: date) -> DataFrame:
-    """A row per day from ``since`` to ``until`` inside the range, as ``snapshot_date``; none where either is NULL."""
+def _inside(df: DataFrame, since: Column, until: Column, first: date, last: date) -> DataFrame:
+    """Rows with the part of their days that lies inside the range, as ``since`` and ``until``; none where either is NULL."""
     df = df.where(since.isNotNull() & until.isNotNull())
-    since, until = F.greatest(since, F.lit(first)), F.least(until, F.lit(last))
-    return df.where(since <= until).withColumn("snapshot_date", F.explode(F.sequence(since, until)))
+    return df.withColumns({"since": F.greatest(since, F.lit(first)), "until": F.least(until, F.lit(last))}).where(F.col("since") <= F.col("until"))
 
 
 def log_uses(tracker: DataFrame, compare: DataFrame, scopes: DataFrame, scope_inputs: DataFrame, migrations: DataFrame,
@@ -70,8 +70,8 @@ def _counting(uses: DataFrame, first: date, last: date) -> DataFrame:
                .select(*USE_KEYS, F.col("_of").alias("month"), F.greatest("_of", "since").alias("since"))
 
 
-def daily_tool_use(uses: DataFrame, tenants: DataFrame, first: date, last: date) -> DataFrame:
-    """Tools that each billing id and user type used in the six months before each day, and whether it had migrated."""
+def tool_use_spans(uses: DataFrame, tenants: DataFrame, first: date, last: date) -> DataFrame:
+    """Days on which each billing id and user type had used a tool in the six months before, and since when it had migrated."""
     counting = _counting(uses, first, last)
     of_kind = lambda *kinds: counting.where(F.col("kind").isin(*kinds))
     bridge = of_kind("feed").groupBy("scope", "instance", "month").agg(F.min("since").alias("since"))
@@ -92,22 +92,20 @@ def daily_tool_use(uses: DataFrame, tenants: DataFrame, first: date, last: date)
     cells = tools.unionByName(adhoc).groupBy(F.col("kind").alias("_code"), "user_type", F.col("owner").alias("_tkey"), "month", "until") \
         .agg(F.min("since").alias("since"), F.min(F.when(migrated <= F.col("until"), migrated)).alias("migrated"))
     names = tenants.where(F.col("billing_id").isNotNull()).select(F.lower("tenant_name").alias("_tkey"), "billing_id").distinct()
-    days = _each_day(cells.join(names, "_tkey"), F.col("since"), F.col("until"), first, last)
-    has_migrated = F.bool_or(F.coalesce(F.col("snapshot_date") >= F.col("migrated"), F.lit(False)))
-    return days.groupBy("snapshot_date", "billing_id", "user_type", "_code") \
-               .agg(F.when(has_migrated, F.lit("Migrated")).otherwise(F.lit("Created Only")).alias("customer_status"))
+    return _inside(cells.join(names, "_tkey"), F.col("since"), F.col("until"), first, last) \
+        .select("billing_id", "user_type", "_code", "since", "until", "migrated")
 
 
-def daily_builds(uses: DataFrame, first: date, last: date) -> DataFrame:
-    """Recipes that each billing id built with in the six months before each day."""
+def build_spans(uses: DataFrame, first: date, last: date) -> DataFrame:
+    """Days on which each billing id had built with a recipe in the six months before."""
     cells = _counting(uses, first, last).where(F.col("kind").isin("FR", "MR")) \
         .groupBy(F.col("owner").alias("billing_id"), F.col("kind").alias("_code"), "month").agg(F.min("since").alias("since"))
-    return _each_day(cells, F.col("since"), F.last_day("month"), first, last).select(
-        "snapshot_date", "billing_id", F.lit("Implementer").alias("user_type"), "_code", F.lit("Migrated").alias("customer_status"))
+    return _inside(cells, F.col("since"), F.last_day("month"), first, last) \
+        .select("billing_id", F.lit("Implementer").alias("user_type"), "_code", "since", "until", F.col("since").alias("migrated"))
 
 
-def daily_deployments(deployments: DataFrame, first: date, last: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Deployments in the snapshot's window of each day, without excluded phases and products.
+def deployment_spans(deployments: DataFrame, first: date, last: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Deployments with the days on which they are in the snapshot's window, without excluded phases and products.
 
     Initial ones, Launch Express aside, count from the sixth to the twelfth month after their start; others that are
     active count for the first six.
@@ -119,25 +117,61 @@ def daily_deployments(deployments: DataFrame, first: date, last: date, rules: Ru
     kept = deployments.where(F.col("overall_status").isin(*ACTIVE_OR_COMPLETE) & counted & ~excluded_scope(rules))
     since = F.when(later, start).otherwise(F.add_months(next_month, 6))
     until = F.last_day(F.add_months(start, F.when(later, F.lit(6)).otherwise(F.lit(12))))
-    return _each_day(kept, since, until, first, last)
+    return _inside(kept, since, until, first, last)
 
 
-def daily_customers(accounts: DataFrame, tenants: DataFrame, deployments: DataFrame, first: date, last: date,
-                    rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Accounts in the customer denominator on each day: those with a production tenant alive at its midnight."""
+def customer_spans(accounts: DataFrame, tenants: DataFrame, deployments: DataFrame, first: date, last: date,
+                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Accounts in the customer denominator with the days at whose midnight a production tenant of theirs is alive."""
     start = F.col("tenant_start_date")
     since = F.when(start == start.cast("date").cast("timestamp_ntz"), start.cast("date")).otherwise(F.date_add(start.cast("date"), 1))
     until = F.coalesce(F.col("tenant_expire_date").cast("date"), F.lit(last))
-    live = _each_day(production_tenants(tenants), since, until, first, last).select("sf_account_id", "snapshot_date").distinct()
-    return eligible_accounts(accounts, deployments, rules).join(live, "sf_account_id")
+    live = _inside(production_tenants(tenants), since, until, first, last).select("sf_account_id", "since", "until").distinct()
+    return eligible_accounts(accounts, deployments, rules).select("sf_account_id").join(live, "sf_account_id")
 
 
 def penetration_rows_between(uses: DataFrame, tenants: DataFrame, accounts: DataFrame, deployments: DataFrame,
                              first: date, last: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows of ``penetration_rows`` for every day from ``first`` to ``last``, both included.
+    """What ``penetration_rows`` has for the snapshots of every day from ``first`` to ``last``, both included.
 
-    ``uses`` holds the ``log_uses`` of the logs from six months before ``first``'s month up to the day before ``last``.
+    Little changes about an account from one day to the next. A row therefore stands for all days from ``snapshot_date``
+    through ``through``, between two changes of its account. A tool may have a row of either status, as for several billing
+    ids. ``uses`` holds the ``log_uses`` of the logs from six months before ``first``'s month up to the day before ``last``.
     """
-    used = daily_tool_use(uses, tenants, first, last).unionByName(daily_builds(uses, first, last))
-    return sections(used, deployment_attrs(daily_deployments(deployments, first, last, rules)),
-                    daily_customers(accounts, tenants, deployments, first, last, rules), tenants, accounts, rules)
+    about = accounts.select("sf_account_id", F.struct("enterprise_size_group", "segment").alias("about")).where(F.col("sf_account_id").isNotNull())
+    owners = tenants.where(F.col("billing_id").isNotNull()).select("billing_id", "sf_account_id").distinct()
+    used = tool_use_spans(uses, tenants, first, last).unionByName(build_spans(uses, first, last)).join(owners, "billing_id", "left")
+    deployed = deployment_attrs(deployment_spans(deployments, first, last, rules), days=("since", "until"))
+    customers = customer_spans(accounts, tenants, deployments, first, last, rules).withColumn("customer", F.lit(True))
+    facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [used, deployed, customers, about])
+
+    # Rows without an account have nothing to do with each other; what else they hold keeps them from meeting in one task.
+    no_account = F.col("sf_account_id").isNull()
+    facts = facts.withColumn("_alone", F.when(no_account, F.struct("billing_id", "deployment_partner")))
+    account = Window.partitionBy("sf_account_id", "_alone")
+    changes = F.flatten(F.collect_set(F.array("since", F.date_add("until", 1), "migrated")).over(account))
+    every_day = F.sequence(F.lit(first), F.lit(last + timedelta(days=1)))
+    facts = facts.withColumns({"_changes": changes, "_about": F.collect_set("about").over(account)}) \
+                 .where(F.col("since").isNotNull()) \
+                 .withColumn("_changes", F.when(no_account, every_day).otherwise(F.sort_array(F.array_distinct(F.array_compact("_changes")))))
+    periods = F.transform("_changes", lambda day, i: F.struct(day.alias("snapshot_date"), F.date_sub(F.get("_changes", i + 1), 1).alias("through")))
+    names = [c for c in deployed.columns if c.startswith("deployment_")]
+    status = F.when(F.col("migrated") <= F.col("snapshot_date"), F.lit("Migrated")).otherwise(F.lit("Created Only"))
+    states = facts.select("*", F.inline(F.filter(periods, lambda p: p["snapshot_date"].between(F.col("since"), F.col("until"))))) \
+        .groupBy("sf_account_id", "_alone", "snapshot_date", "through").agg(
+            F.first("_about").alias("_about"), F.count("customer").alias("_customer"),
+            F.collect_set(F.when(F.col("_code").isNotNull(), F.struct("user_type", "_code", status.alias("customer_status")))).alias("_used"),
+            F.collect_set(F.when(F.col(names[0]).isNotNull(), F.struct(*names))).alias("_deployed"))
+
+    # Deployments count outside the excluded segments (a NULL segment stays).
+    counts = lambda about: F.coalesce(~about["segment"].isin(*rules.excluded_segments), F.lit(True))
+    deploys = (F.size("_deployed") > 0) & ((F.size("_about") == 0) | F.exists("_about", counts))
+    source = lambda src, holds: F.when(holds, F.array(F.struct(F.lit(src).alias("src"), *[F.lit(None).cast("string").alias(c) for c in ("user_type", "_code", "customer_status")]))) \
+        .otherwise(F.array())
+    return (states.withColumns({"any_active_cust": (F.col("_customer") > 0).cast("int"), "any_active_deploy": deploys.cast("int")})
+            .withColumn("_of", F.explode_outer("_about")).withColumn("_to", F.explode_outer("_deployed"))
+            .select("snapshot_date", "through", "sf_account_id", "_of.*", *[fill_label(F.col("_to")[c], "No Deployment").alias(c) for c in names],
+                    "any_active_cust", "any_active_deploy", F.inline(F.concat(
+                        F.transform("_used", lambda u: F.struct(F.lit("A").alias("src"), u["user_type"].alias("user_type"), u["_code"].alias("_code"), u["customer_status"].alias("customer_status"))),
+                        source("B", F.col("any_active_cust") == 1), source("C", F.col("_to").isNotNull() & counts(F.col("_of"))))))
+            .withColumns({"tool_type": tool_name(F.col("_code")), "tool_group": tool_group(F.col("_code"))}).drop("_code"))
