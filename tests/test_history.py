@@ -70,6 +70,12 @@ def test_days_without_a_change_share_their_rows(spark):
     assert sorted(map(tuple, found)) == [(date(2024, 9, 28), date(2024, 12, 9), ["B", "C"]), (date(2024, 12, 10), date(2024, 12, 20), ["A", "B", "C"])]
 
 
+def test_history_broadcasts_no_table(spark, capsys):
+    _history_of_one_account(spark).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_missing_snapshot_is_reported_as_incomplete(spark, sf0001, scratch_dir):
     source = f"{scratch_dir}/src"
     shutil.copytree(sf0001, source)

@@ -139,6 +139,8 @@ def penetration_rows_between(uses: DataFrame, tenants: DataFrame, accounts: Data
     ids. ``uses`` holds the ``log_uses`` of the logs from six months before ``first``'s month up to the day before ``last``.
     """
     about = accounts.select("sf_account_id", F.struct("enterprise_size_group", "segment").alias("about")).where(F.col("sf_account_id").isNotNull())
+    # The files of these tables are far smaller than their rows, so Spark would take them to fit into a broadcast.
+    uses, tenants, accounts, deployments = (df.hint("merge") for df in (uses, tenants, accounts, deployments))
     owners = tenants.where(F.col("billing_id").isNotNull()).select("billing_id", "sf_account_id").distinct()
     used = tool_use_spans(uses, tenants, first, last).unionByName(build_spans(uses, first, last)).join(owners, "billing_id", "left")
     deployed = deployment_attrs(deployment_spans(deployments, first, last, rules), days=("since", "until"))
