@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.periods import ReportingWindow, half_month_end
 from uptake.functions.text import param_filter, strip_marker
-from uptake.operators.aggregates import exact_percentiles
+from uptake.operators.aggregates import exact_percentiles, segment_counts
 from uptake.operators.joins import mark_membership
 from uptake.operators.windows import (fixed_grain_label, global_sequence, linear_trend, nth_qualifying,
                                       period_change, series_position)
@@ -155,3 +155,11 @@ def test_lower_case_columns(spark):
 def test_partitioned_external_read_needs_bounds(spark):
     with pytest.raises(ValueError):
         read_external(spark, "jdbc:none://unused", "SELECT 1", partition_column="id", num_partitions=4)
+
+
+def test_segment_counts_of_spans_cover_each_of_their_days(spark):
+    d = lambda n: date(2024, 2, n)
+    flags = spark.createDataFrame([(d(27), d(29), 1, 1), (d(28), d(28), 1, 0), (d(29), d(29), 0, 1)], "day date, through date, member int, used int")
+    days = spark.createDataFrame([(d(26),), (d(28),), (d(29),)], "day date")
+    counts = segment_counts(flags, [("All", "member")], ["member", "used"], groups=days, through="through")
+    assert [tuple(r) for r in counts.collect()] == [(d(26), "All", 0, 0), (d(28), "All", 2, 1), (d(29), "All", 1, 1)]
