@@ -434,3 +434,14 @@ def test_large_group_needs_few_pairs(spark, monkeypatch):
     got = {r[0]: r[1] for r in near_duplicates.near_duplicates(documents(spark, texts), shingle_words=2).select("row.doc_id", "component_id").collect()}
     assert list(dict(sorted(got.items())).values()) == groups(texts, 2, 80)[1]
     assert sum(compared) < 8 * len(texts)
+
+
+def test_toxicity_holds_few_windows_at_once(monkeypatch):
+    """Made-up texts, one of them longer than what is scored at once."""
+    texts = __import__("pyarrow").array(["a b bad c " * 30] * 50 + ["d e " * 900, None, ""])
+    net, sizes, windows = toxicity.new_network(), [], toxicity.windows_of
+    whole = toxicity.text_features(net, texts)
+    monkeypatch.setattr(toxicity, "BYTES_AT_ONCE", 1000)
+    monkeypatch.setattr(toxicity, "windows_of", lambda some: sizes.append(len(some)) or windows(some))
+    assert np.allclose(toxicity.text_features(net, texts), whole, atol=1e-5)
+    assert sum(sizes) == len(texts) and max(sizes) <= 3

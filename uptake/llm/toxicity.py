@@ -23,6 +23,7 @@ from .staging import staged
 WINDOW, STRIDE = 64, 48
 WORD_ROWS, GRAM_ROWS, WIDTH, HIDDEN = 1 << 14, 1 << 15, 8, 8
 GRAMS = (4, 7)  # bytes
+BYTES_AT_ONCE = 600_000
 SAMPLE_DOCS = 3_000  # labelled documents learned from, of each label
 EDGES = ".,;:!?\"'()[]{}<>*_-"
 
@@ -216,12 +217,16 @@ def windows_of(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def text_features(net: dict[str, np.ndarray], texts: pa.Array) -> np.ndarray:
-    """Mean and highest window output of every text."""
-    words, codes, counts = windows_of(texts)
-    if not len(texts):
-        return np.zeros((0, 2))
-    outputs, starts = window_outputs(net, words, codes), np.cumsum(counts) - counts
-    return np.stack([np.add.reduceat(outputs, starts) / counts, np.maximum.reduceat(outputs, starts)], axis=1)
+    """Mean and highest window output of every text; memory holds the windows of ``BYTES_AT_ONCE`` of text, or of one text."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+    found, at = [np.zeros((0, 2))], 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BYTES_AT_ONCE, side="right")))
+        words, codes, counts = windows_of(texts.slice(at, to - at))
+        outputs, starts = window_outputs(net, words, codes), np.cumsum(counts) - counts
+        found.append(np.stack([np.add.reduceat(outputs, starts) / counts, np.maximum.reduceat(outputs, starts)], axis=1))
+        at = to
+    return np.concatenate(found)
 
 
 def fit_logistic(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
