@@ -445,3 +445,15 @@ def test_toxicity_holds_few_windows_at_once(monkeypatch):
     monkeypatch.setattr(toxicity, "windows_of", lambda some: sizes.append(len(some)) or windows(some))
     assert np.allclose(toxicity.text_features(net, texts), whole, atol=1e-5)
     assert sum(sizes) == len(texts) and max(sizes) <= 3
+
+
+def test_large_components_merge_through_few_links(spark, monkeypatch):
+    """Two components of 200 nodes each in one bucket, where each node is like ten of the other component's."""
+    alike = lambda a, b, percent: F.pmod(F.col(b) - F.col(a), F.lit(200)) < 10
+    monkeypatch.setattr(near_duplicates, "_look_alike", alike)
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *rest: pairs)
+    nodes = spark.range(400).select(F.col("id").alias("node"), F.lit(7).cast("long").alias("band"))
+    roots = nodes.select("node", (F.floor(F.col("node") / 200) * 200).alias("root"))
+    merged, tried = near_duplicates._merge_components(nodes, roots, spark.createDataFrame([], "a long, b long"), nodes.select("node", F.col("node").alias("sketch")), None, "text", 2, 80)
+    assert [r.root for r in merged.select("root").distinct().collect()] == [0]
+    assert tried.count() == 10

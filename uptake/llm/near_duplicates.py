@@ -9,8 +9,8 @@ Links are found in three passes, so that a large group of near-copies never beco
 
 1. Each node is compared with one hub, the first node of the band bucket it shares most often. Confirmed links form
    components.
-2. In buckets that hold several components, one node of each is compared with one of the largest. Confirmed links
-   merge components. This repeats, with other nodes, while a round finds more than a few links.
+2. In buckets that hold several components, one node is compared with those of the other components. Confirmed links
+   merge components. This repeats, with other nodes, until a complete search has few pairs left to find.
 3. Buckets that still hold several components are searched completely: nodes outside the bucket's largest component
    meet all its other nodes, the sketches are compared inside the join, and what passes is confirmed on full sets.
    Pairs within one component need no further link.
@@ -171,31 +171,33 @@ def _place(buckets: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _merge_components(buckets: DataFrame, roots: DataFrame, tried: DataFrame, sketches: DataFrame, signed: DataFrame, text_col: str, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Link the components of each bucket through one node each; returns the roots and all pairs tried.
+    """Link the components of each bucket through one of its nodes; returns the roots and all pairs tried.
 
-    A round compares a node of every component with one of the bucket's largest, so it has fewer pairs than the
-    buckets have nodes. Another one, with other nodes, follows while the last found more than ``WORTH_A_ROUND`` of the pairs
-    tried so far; what it misses is left to the complete search.
+    A round compares one node of every bucket, chosen by hash, with the bucket's nodes in other components, so it has fewer
+    pairs than the buckets have nodes. The share of them that look alike tells how many pairs a complete search would find.
+    Another round, with other nodes, follows while components merge and that number is above ``WORTH_A_ROUND`` of the nodes in
+    all buckets; what the rounds miss is left to the complete search.
     """
-    n_tried = tried.count()
+    few = WORTH_A_ROUND * buckets.count()
     for turn in count():
-        parts = _place(buckets, roots).groupBy("band", "root").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("speaker"), F.count(F.lit(1)).alias("n"))
-        main = (parts.groupBy("band").agg(F.max(F.struct("n", "root", "speaker")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-                .select("band", F.col("main.root").alias("main"), F.col("main.speaker").alias("of_main")))
-        pairs = (parts.join(main, "band").where(F.col("root") != F.col("main"))
-                 .select(F.least("speaker", "of_main").alias("a"), F.greatest("speaker", "of_main").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
+        placed, chance = _place(buckets, roots), F.xxhash64("node", F.lit(turn))
+        speakers = placed.groupBy("band").agg(F.min_by("node", chance).alias("speaker"), F.min_by("root", chance).alias("of_speaker"), F.count(F.lit(1)).alias("n"))
+        pairs = (placed.join(speakers, "band").where(F.col("root") != F.col("of_speaker"))
+                 .groupBy(F.least("node", "speaker").alias("a"), F.greatest("node", "speaker").alias("b")).agg(F.sum("n").alias("n")).join(tried, ["a", "b"], "left_anti"))
         pairs = staged(pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("of_a")), "a")
                        .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("of_b")), "b")
-                       .where(_look_alike("of_a", "of_b", percent)).select("a", "b"))
-        n_pairs = pairs.count()
-        if not n_pairs:
+                       .where(_look_alike("of_a", "of_b", percent)).select("a", "b", "n"))
+        # Each pair of a bucket's nodes is met by chance, in two of n rounds, and so stands for n / 2 pairs.
+        expected = (pairs.agg(F.sum("n")).first()[0] or 0) / 2
+        if not expected:
             return roots, tried
-        tried, n_tried = tried.union(pairs), n_tried + n_pairs
+        pairs = pairs.select("a", "b")
+        tried = tried.union(pairs)
         links = _confirmed(pairs, signed, text_col, size, percent)
-        n_links = links.count()
-        if n_links:
+        merged = not links.isEmpty()
+        if merged:
             roots = connected(links.union(roots.select(F.col("root").alias("a"), F.col("node").alias("b"))))
-        if n_links <= WORTH_A_ROUND * n_tried:
+        if not merged or expected <= few:
             return roots, tried
 
 
