@@ -12,6 +12,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -457,3 +458,17 @@ def test_large_components_merge_through_few_links(spark, monkeypatch):
     merged, tried = near_duplicates._merge_components(nodes, roots, spark.createDataFrame([], "a long, b long"), nodes.select("node", F.col("node").alias("sketch")), None, "text", 2, 80)
     assert [r.root for r in merged.select("root").distinct().collect()] == [0]
     assert tried.count() == 10
+
+
+def test_words_that_differ_in_case_or_punctuation_are_encoded_once(monkeypatch):
+    from tokenizers import Tokenizer
+    path = token_files.default_tokenizer("word_bpe_49k.json")
+    encoder, plain = token_files.WordEncoder(path), Tokenizer.from_file(path)
+    encoder.encode(pa.array(["Tree tree, TREE. tree"]))  # made-up texts, here and below
+    assert set(encoder.places) == {"tree", ",", "."}
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 8)
+    texts = ["H̱at T̈.", "<|ENDOFTEXT|> A <|endoftext|>", "a.B,c", "IT'S. it's,", "x ½ a½b", None, "", " A  b. ", "Ünü, K. 1,5.", "Tree. ½,"]
+    for some in [texts[1:], texts, *([t] for t in texts), texts]:
+        ids, lengths = encoder.encode(pa.array(some, pa.string()))
+        expected = [plain.encode(t or "", add_special_tokens=False).ids for t in some]
+        assert ids.tolist() == [i for each in expected for i in each] and lengths.tolist() == [len(each) for each in expected]

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +31,26 @@ from .staging import qualified
 BLOCK_IDS = 65_536
 MARK = b"BPIDS001"
 CACHED_WORDS = 600_000
+WORDS_A_CALL = 100
+MARK_BETWEEN = "½"  # rare in texts
 _DOCUMENT_COLUMNS = (("id", "<i8"), ("has_id", "u1"), ("n_tokens", "<i8"))
 
 
 def pack_block(ids: np.ndarray) -> list[bytes]:
     """The compressed bit planes of a block, lowest bit first."""
-    bits = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
+    used = (int(ids.max(initial=0)).bit_length() + 7) // 8
+    columns = np.ascontiguousarray(ids.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :used].T)
     press = zstandard.ZstdCompressor(level=3).compress
-    return [press(np.packbits(plane).tobytes()) if plane.any() else b"" for plane in np.ascontiguousarray(bits.T)]
+    planes = [np.packbits(column & np.uint8(1 << bit)) for column in columns for bit in range(8)]
+    return [press(plane.tobytes()) if plane.any() else b"" for plane in planes] + [b""] * (32 - len(planes))
 
 
 def unpack_block(planes: list[bytes], n_ids: int) -> np.ndarray:
-    bits = np.zeros((32, n_ids), dtype=np.uint8)
+    columns, unpress = np.zeros((4, n_ids), dtype=np.uint8), zstandard.ZstdDecompressor().decompress
     for bit, plane in enumerate(planes):
         if plane:
-            bits[bit] = np.unpackbits(np.frombuffer(zstandard.ZstdDecompressor().decompress(plane), np.uint8), count=n_ids)
-    return np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").view("<u4").ravel()
+            columns[bit // 8] |= np.unpackbits(np.frombuffer(unpress(plane), np.uint8), count=n_ids) << np.uint8(bit % 8)
+    return np.ascontiguousarray(columns.T).view("<u4").ravel()
 
 
 class IdWriter:
@@ -119,39 +124,88 @@ class IdReader:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins characters across white space, each different word once."""
+    """Encodes texts with a tokenizer that never joins characters across white space, each different word once.
+
+    If the tokenizer also ignores the case of A-Z and cuts words before punctuation, texts are folded and cut that way
+    first, which leaves fewer different words. Texts with one of its special strings or with combining marks stay as they are.
+    """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._forget()
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.as_is = "|".join([r"[\x{0300}-\x{036F}]", *special])
+        probes = [f"{word}{mark}{end}" for word in ("Ab", "NASA", "it's", "x1y") for mark in ".,;:!?" for end in ("", "c", "7", ".)", "'s")]
+        self.plain = self._ids(probes) == self._ids(self._plainer(pa.array(probes, pa.large_string())).to_pylist())
+        self.mark_id = self._ids([MARK_BETWEEN])[0]
+        self.places: dict[str, int] = {}
+        self.starts, self.lengths, self.uses = (np.zeros(0, np.int64) for _ in range(3))
+        self.ids = np.zeros(0, np.uint32)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _plainer(self, texts: pa.Array) -> pa.Array:
+        cut = pc.replace_substring_regex(texts, "([A-Za-z])([.,;:!?])", r"\1 \2")  # first: ascii_lower garbles slices
+        return pc.if_else(pc.match_substring_regex(texts, self.as_is, ignore_case=True), texts, pc.ascii_lower(cut))
 
     def _forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
-        self.starts = np.zeros(0, np.int64)
+        """Keep the words that came up again since the last time, half of ``CACHED_WORDS`` at most."""
+        often = np.argsort(-self.uses, kind="stable")[:CACHED_WORDS // 2]
+        kept = np.sort(often[self.uses[often] > 1])
+        words, lengths = list(self.places), self.lengths[kept]
+        self.places = {words[i]: n for n, i in enumerate(kept)}
+        starts = np.cumsum(lengths) - lengths
+        self.ids = self.ids[np.repeat(self.starts[kept] - starts, lengths) + np.arange(lengths.sum())]
+        self.starts, self.lengths, self.uses = starts, lengths, np.ones(len(kept), np.int64)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and the number of ids of each.
+
+        A call of the tokenizer takes many words with a mark behind each. Where its id doesn't come up exactly once for
+        each word, those words are encoded one by one.
+        """
+        groups = [words[at:at + WORDS_A_CALL] for at in range(0, len(words), WORDS_A_CALL)]
+        ids, lengths = [], []
+        for some, found in zip(groups, self._ids([f" {MARK_BETWEEN} ".join([*some, ""]) for some in groups])):
+            found = np.array(found, np.uint32)
+            ends = np.flatnonzero(found == self.mark_id[0]) if len(self.mark_id) == 1 else []
+            if len(ends) == len(some):
+                ids.append(np.delete(found, ends))
+                lengths.append(np.diff(ends, prepend=-1) - 1)
+            else:
+                each = self._ids(some)
+                ids.append(np.fromiter(chain.from_iterable(each), np.uint32))
+                lengths.append(np.fromiter(map(len, each), np.int64))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        ids, lengths = self._encode_words(words)
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
+        self.ids = np.concatenate([self.ids, ids])
 
     def _find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The place of every word among the known ones, and each text's bounds in that list."""
-        words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
+        texts = texts.fill_null("").cast(pa.large_string())
+        words = pc.ascii_split_whitespace(self._plainer(texts) if self.plain else texts)
         per_text = words.value_lengths().to_numpy()
         coded = words.flatten().dictionary_encode()
-        known = coded.dictionary.to_pylist()
+        size = len(coded.dictionary)
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, size], coded.dictionary), pa.scalar("\n", pa.large_string()))
+        known = lines[0].as_py().split("\n")[:size]  # much faster than to_pylist
         if len(self.places) > CACHED_WORDS:
             self._forget()
-        if new := [w for w in known if w not in self.places]:
-            self._learn(new)
-        places = np.fromiter((self.places[w] for w in known), np.int64, len(known))[coded.indices.to_numpy()]
-        return places, np.append(0, np.cumsum(per_text))
+        places = np.fromiter(map(self.places.get, known, repeat(-1)), np.int64, size)
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = np.arange(len(self.places), len(self.places) + len(new))
+            self._learn([known[i] for i in new])
+        self.uses[places] += 1
+        return places[coded.indices.to_numpy()], np.append(0, np.cumsum(per_text))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of every text."""
