@@ -472,3 +472,12 @@ def test_words_that_differ_in_case_or_punctuation_are_encoded_once(monkeypatch):
         ids, lengths = encoder.encode(pa.array(some, pa.string()))
         expected = [plain.encode(t or "", add_special_tokens=False).ids for t in some]
         assert ids.tolist() == [i for each in expected for i in each] and lengths.tolist() == [len(each) for each in expected]
+
+
+def test_memory_of_finished_batches_goes_back_to_the_system(monkeypatch):
+    released = []
+    pool = type("Pool", (), {"release_unused": lambda self: released.append(1)})()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    texts = pa.array(["made-up text"] * 4001)
+    assert token_files._token_counts(texts, token_files.default_tokenizer("word_bpe_49k.json")).to_pylist() == [4] * 4001
+    assert len(released) == 3

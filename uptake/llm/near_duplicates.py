@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .shingles import mix, shingle_sets
-from .staging import small_side, staged
+from .staging import returning_memory, small_side, staged
 
 BANDS, ROWS = 36, 5  # a pair at similarity 0.8 shares no band with probability 6e-7
 SAMPLES, SKETCH_BITS = 512, 1024
@@ -98,7 +98,7 @@ def _sign(docs: DataFrame, text_col: str, size: int) -> DataFrame:
     place = docs.columns.index(text_col)
 
     def sign(batches):
-        for b in _slices(batches):
+        for b in _slices(returning_memory(batches)):
             shingles, bounds = shingle_sets(b.column(0).field(place), size)
             counts = np.diff(bounds)
             full = counts > 0
@@ -128,7 +128,7 @@ def _look_alike(a: str, b: str, percent: int) -> Column:
 def _confirmed(pairs: DataFrame, signed: DataFrame, text_col: str, size: int, percent: int) -> DataFrame:
     """The staged pairs (a, b) whose full shingle sets overlap in at least ``percent`` of their union."""
     def sets(batches):
-        for b in _slices(batches, 200):
+        for b in _slices(returning_memory(batches), 200):
             shingles, bounds = shingle_sets(b.column(1), size)
             yield pa.RecordBatch.from_arrays([b.column(0), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))], names=["node", "shingles"])
 

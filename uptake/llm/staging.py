@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,17 @@ def staged(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def returning_memory(batches: Iterator) -> Iterator:
+    """The Arrow batches or arrays of a task; after each, Arrow gives freed memory back to the system.
+
+    Spark keeps Python workers for later tasks, whose memory would otherwise add to what earlier steps left behind.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast of a staged table only if it has at most ``max_rows`` rows; else leave the join to Spark."""
     return F.broadcast(df) if df.count() <= max_rows else df

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .staging import qualified
+from .staging import qualified, returning_memory
 
 BLOCK_IDS = 65_536
 MARK = b"BPIDS001"
@@ -227,7 +227,8 @@ _encoders: dict[str, WordEncoder] = {}
 def _token_counts(texts: pa.Array, tokenizer_file: str) -> pa.Array:
     """Found by name in a worker process, so that its later tasks know the words of earlier ones."""
     encoder = _encoders.get(tokenizer_file) or _encoders.setdefault(tokenizer_file, WordEncoder(tokenizer_file))
-    return pa.array(np.concatenate([np.zeros(0, np.int64), *(encoder.count(texts.slice(at, 2000)) for at in range(0, len(texts), 2000))]))
+    slices = returning_memory(texts.slice(at, 2000) for at in range(0, len(texts), 2000))
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *map(encoder.count, slices)]))
 
 
 def token_count(text: Column, tokenizer_file: str) -> Column:
@@ -271,7 +272,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         encoder = _encoders.get(tokenizer_file) or _encoders.setdefault(tokenizer_file, WordEncoder(tokenizer_file))
         store, root = fs.FileSystem.from_uri(target)
         path, writer, first = f"{root}/{uuid.uuid4().hex}.ids", None, None
-        for b in _text_slices(batches):
+        for b in _text_slices(returning_memory(batches)):
             if not b.num_rows:
                 continue
             if writer is None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .shingles import mix, text_bytes, word_hashes
-from .staging import staged
+from .staging import returning_memory, staged
 
 WINDOW, STRIDE = 64, 48
 WORD_ROWS, GRAM_ROWS, WIDTH, HIDDEN = 1 << 14, 1 << 15, 8, 8
@@ -282,7 +282,7 @@ def scored(docs: DataFrame, model: tuple[dict[str, np.ndarray], np.ndarray], tex
     place = docs.columns.index(text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in returning_memory(batches):
             for at in range(0, b.num_rows, 2000):
                 rows = b.column(0).slice(at, 2000)
                 x = text_features(net, rows.field(place))
