@@ -481,3 +481,24 @@ def test_memory_of_finished_batches_goes_back_to_the_system(monkeypatch):
     texts = pa.array(["made-up text"] * 4001)
     assert token_files._token_counts(texts, token_files.default_tokenizer("word_bpe_49k.json")).to_pylist() == [4] * 4001
     assert len(released) == 3
+
+
+def test_copies_of_one_text_meet_it_first(spark, monkeypatch):
+    """Made-up texts: every copy changes other words of the last text, so copies resemble it but not each other."""
+    rng, base = random.Random(4), [f"w{i}" for i in range(300)]
+    texts = []
+    for _ in range(60):
+        places = set(rng.sample(range(300), 14))
+        texts.append(" ".join(f"x{rng.random()}" if i in places else w for i, w in enumerate(base)))
+    texts.append(" ".join(base))
+    linked, confirm = [], near_duplicates._confirmed
+
+    def counting(pairs, *rest):
+        found = confirm(pairs, *rest)
+        linked.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    got = near_duplicates.near_duplicates(documents(spark, texts), shingle_words=2).select("row.doc_id", "component_id").collect()
+    assert [r.component_id for r in sorted(got)] == groups(texts, 2, 80)[1] == [0] * 61
+    assert linked[0] == 60

@@ -7,7 +7,8 @@ and its population count estimates a high similarity far more precisely than sha
 
 Links are found in three passes, so that a large group of near-copies never becomes all of its pairs:
 
-1. Each node is compared with one hub, the first node of the band bucket it shares most often. Confirmed links form
+1. Each node is compared with one hub, that of the band buckets it shares most often. A bucket's hub is its node with the
+   most company over all buckets: copies of one text resemble that text more than each other. Confirmed links form
    components.
 2. In buckets that hold several components, one node is compared with those of the other components. Confirmed links
    merge components. This repeats, with other nodes, until a complete search has few pairs left to find.
@@ -24,7 +25,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,24 +166,31 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
-def _place(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """The component of every node in every bucket; a node without links is one of its own."""
-    return buckets.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+def _mixed(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The buckets that hold several components, with the component of every node; a node without links is one of its own.
+
+    Components only ever merge, so a bucket that is left out here needs no further look.
+    """
+    bucket = Window.partitionBy("band")
+    placed = buckets.select("band", "node").join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    return staged(placed.withColumn("mixed", F.min("root").over(bucket) != F.max("root").over(bucket)).where("mixed").drop("mixed"))
 
 
 def _merge_components(buckets: DataFrame, roots: DataFrame, tried: DataFrame, sketches: DataFrame, signed: DataFrame, text_col: str, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Link the components of each bucket through one of its nodes; returns the roots and all pairs tried.
 
-    A round compares one node of every bucket, chosen by hash, with the bucket's nodes in other components, so it has fewer
+    A round compares one node of every mixed bucket, chosen by hash, with the bucket's nodes in other components, so it has fewer
     pairs than the buckets have nodes. The share of them that look alike tells how many pairs a complete search would find.
-    Another round, with other nodes, follows while components merge and that number is above ``WORTH_A_ROUND`` of the nodes in
-    all buckets; what the rounds miss is left to the complete search.
+    Another round, with other nodes, follows while that number is above ``WORTH_A_ROUND`` of the nodes in all buckets and at
+    least that share of the pairs that look alike are linked; further rounds would hardly merge the others. What the rounds
+    miss is left to the complete search.
     """
     few = WORTH_A_ROUND * buckets.count()
+    mixed = _mixed(buckets, roots)
     for turn in count():
-        placed, chance = _place(buckets, roots), F.xxhash64("node", F.lit(turn))
-        speakers = placed.groupBy("band").agg(F.min_by("node", chance).alias("speaker"), F.min_by("root", chance).alias("of_speaker"), F.count(F.lit(1)).alias("n"))
-        pairs = (placed.join(speakers, "band").where(F.col("root") != F.col("of_speaker"))
+        chance = F.xxhash64("node", F.lit(turn))
+        speakers = mixed.groupBy("band").agg(F.min_by("node", chance).alias("speaker"), F.min_by("root", chance).alias("of_speaker"), F.count(F.lit(1)).alias("n"))
+        pairs = (mixed.join(speakers, "band").where(F.col("root") != F.col("of_speaker"))
                  .groupBy(F.least("node", "speaker").alias("a"), F.greatest("node", "speaker").alias("b")).agg(F.sum("n").alias("n")).join(tried, ["a", "b"], "left_anti"))
         pairs = staged(pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("of_a")), "a")
                        .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("of_b")), "b")
@@ -194,11 +202,13 @@ def _merge_components(buckets: DataFrame, roots: DataFrame, tried: DataFrame, sk
         pairs = pairs.select("a", "b")
         tried = tried.union(pairs)
         links = _confirmed(pairs, signed, text_col, size, percent)
-        merged = not links.isEmpty()
-        if merged:
-            roots = connected(links.union(roots.select(F.col("root").alias("a"), F.col("node").alias("b"))))
-        if not merged or expected <= few:
+        linked = links.count()
+        if not linked:
+            return roots, tried
+        roots = connected(links.union(roots.select(F.col("root").alias("a"), F.col("node").alias("b"))))
+        if expected <= few or linked < WORTH_A_ROUND * pairs.count():
             return roots, tried
+        mixed = _mixed(mixed, roots)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -216,23 +226,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("node").alias("first"))
     nodes = signed.join(groups.select(F.col("first").alias("node")), "node", "left_semi")
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    buckets = staged(banded.join(shared, "band"))
+    buckets = staged(banded.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("band"))).where("n > 1"))
     sketches = signed.select("node", F.struct(F.col("n_shingles").alias("size"), F.col("sketch").alias("bits")).alias("sketch"))
 
-    hubs = (buckets.where("node <> hub").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n"))
+    company = buckets.groupBy("node").agg(F.sum("n").alias("company"))
+    centres = buckets.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
+    hubs = (buckets.join(centres, "band").where("node <> hub").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("node").agg(F.max(F.struct("n", "hub"))["hub"].alias("hub")))
     first = staged(hubs.join(sketches, "node").withColumnRenamed("sketch", "of_a")
                    .join(sketches.select(F.col("node").alias("hub"), F.col("sketch").alias("of_b")), "hub")
-                   .where(_look_alike("of_a", "of_b", percent)).select(F.col("hub").alias("a"), F.col("node").alias("b")))
+                   .where(_look_alike("of_a", "of_b", percent)).select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct())
     links = _confirmed(first, signed, text_col, shingle_words, percent)
     roots, tried = _merge_components(buckets, connected(links), first, sketches, signed, text_col, shingle_words, percent)
 
-    placed = _place(buckets, roots)
-    parts = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (parts.groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("parts"))
-             .where("parts > 1").drop("parts"))
-    open_ = staged(placed.join(mixed, "band").join(sketches, "node"))
+    mixed = _mixed(buckets, roots)
+    parts = mixed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("main"))
+    open_ = staged(mixed.join(largest, "band").join(sketches, "node"))
     outside = open_.where("root <> main").select("band", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("sketch").alias("of_a"))
     inside = open_.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("sketch").alias("of_b"), (F.col("root") == F.col("main")).alias("in_main"))
     rest = (outside.join(inside, (outside.band == inside.band) & (F.col("root_a") != F.col("root_b"))
