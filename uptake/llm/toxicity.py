@@ -260,6 +260,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, np.ndarray], np
     words, windows, parts = windows_of(pa.concat_arrays(learned["text"].chunks))
     even = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
     net = train(windows, words, np.repeat(labels, parts), np.repeat(even / parts, parts))
+    del learned, words, windows
+    pa.default_memory_pool().release_unused()  # the calling process lives on, and its later steps need the memory
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Two numbers for each text, so a very long one is no burden outside its task."""
